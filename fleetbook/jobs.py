@@ -12,8 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetbook.plans import costs
-from fleetbook.tables import read_table
+from fleetbook.plans import costs, sync
+from fleetbook.sources import snapshot
+from fleetbook.tables import CAR_CHILDREN, read_table
 
 # Reference instant of the warranty report: the last day covered by the data.
 WARRANTY_ASOF = dt.datetime(2016, 12, 31, 23, 59, 59)
@@ -98,5 +99,79 @@ def tire_warranty_status(spark, folder):
                                       _ledger(spark, folder), WARRANTY_ASOF)
 
 
+# ---------------------------------------------------------------- snapshots and sync
+
+def _children(spark, folder):
+    return {t: read_table(spark, folder, t) for t in CAR_CHILDREN}
+
+
+def conform_car_snapshot(spark, folder):
+    return sync.conform_car_snapshot(read_table(spark, folder, "snapshot_records"))
+
+
 def cars_change_feed(spark, folder):
-    raise NotImplementedError
+    t = _reader(spark, folder)
+    return sync.cars_change_feed(t("cars"), t("snapshot_records"))
+
+
+def cars_change_feed_sql_compare(spark, folder):
+    t = _reader(spark, folder)
+    return sync.cars_change_feed(t("cars"), t("snapshot_records"), compare="sql")
+
+
+def update_changed_cars(spark, folder):
+    t = _reader(spark, folder)
+    return sync.update_changed_cars(t("cars"), t("snapshot_records"))
+
+
+def insert_missing_cars(spark, folder):
+    t = _reader(spark, folder)
+    return sync.insert_missing_cars(t("cars"), t("snapshot_records"))
+
+
+def delete_absent_cars(spark, folder):
+    t = _reader(spark, folder)
+    return sync.delete_absent_cars(t("cars"), t("snapshot_records"))
+
+
+def assign_car_ids(spark, folder):
+    t = _reader(spark, folder)
+    return sync.assign_car_ids(t("cars"), t("snapshot_records"))
+
+
+def merge_cars_on_natural_key(spark, folder):
+    t = _reader(spark, folder)
+    return sync.merge_cars_on_natural_key(t("cars"), t("snapshot_records"))
+
+
+def drivers_change_feed(spark, folder):
+    t = _reader(spark, folder)
+    return sync.drivers_change_feed(t("drivers"), t("snapshot_records"))
+
+
+def overlay_driver_snapshot(spark, folder):
+    t = _reader(spark, folder)
+    return sync.overlay_driver_snapshot(t("drivers"), t("snapshot_records"))
+
+
+def orphan_car_references(spark, folder):
+    return sync.orphan_car_references(read_table(spark, folder, "cars"), _children(spark, folder))
+
+
+def orphan_car_drivers(spark, folder):
+    t = _reader(spark, folder)
+    return sync.orphan_car_drivers(t("cars"), t("drivers"), t("snapshot_records"))
+
+
+def car_delete_blockers(spark, folder):
+    t = _reader(spark, folder)
+    return sync.car_delete_blockers(t("cars"), t("snapshot_records"), _children(spark, folder))
+
+
+def route_snapshot_files(spark, folder):
+    return snapshot.route_files(read_table(spark, folder, "snapshot_records"))
+
+
+def snapshot_duplicate_keys(spark, folder):
+    records = read_table(spark, folder, "snapshot_records")
+    return sync.snapshot_duplicate_keys(records, snapshot.route_files(records))
