@@ -12,7 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetbook.plans import costs, sync
+from fleetbook.plans import costs, hours, loans, sync
+from fleetbook.session import fresh_folder
 from fleetbook.sources import snapshot
 from fleetbook.tables import CAR_CHILDREN, read_table
 
@@ -175,3 +176,70 @@ def route_snapshot_files(spark, folder):
 def snapshot_duplicate_keys(spark, folder):
     records = read_table(spark, folder, "snapshot_records")
     return sync.snapshot_duplicate_keys(records, snapshot.route_files(records))
+
+
+# ---------------------------------------------------------------- time logs
+
+def time_log_hours(spark, folder):
+    return hours.time_log_hours(read_table(spark, folder, "time_logs"))
+
+
+def time_log_calendar(spark, folder):
+    return hours.time_log_calendar(read_table(spark, folder, "time_logs"))
+
+
+def weekly_timesheets(spark, folder):
+    return hours.weekly_timesheets(read_table(spark, folder, "time_logs"))
+
+
+def project_monthly_hours(spark, folder):
+    return hours.project_monthly_hours(read_table(spark, folder, "time_logs"))
+
+
+def invoice_time_summary(spark, folder):
+    return hours.invoice_time_summary(read_table(spark, folder, "time_logs"))
+
+
+def new_period_headers(spark, folder):
+    return hours.new_period_headers(read_table(spark, folder, "time_logs"))
+
+
+def link_late_logs(spark, folder):
+    return hours.link_late_logs(read_table(spark, folder, "time_logs"))
+
+
+def post_time_periods(spark, folder):
+    """Posts into a fresh folder below the checkpoint root and returns the
+    posted (time_log_id, reported_time_log_id) pairs read back from it."""
+    out = fresh_folder(spark, "posted-periods")
+    posted = hours.post_periods(spark, read_table(spark, folder, "time_logs"), out)
+    return posted.select("time_log_id", "reported_time_log_id")
+
+
+# ---------------------------------------------------------------- loans
+
+# Instant of the point-in-time balance report and the fill-in time for
+# missing transaction times: both fixed so that reruns agree.
+LOAN_ASOF = dt.datetime(2016, 6, 30, 0, 0, 0)
+LOAN_DEFAULT_NOW = dt.datetime(2017, 1, 1, 0, 0, 0)
+
+
+def loan_running_balance(spark, folder):
+    return loans.loan_running_balance(read_table(spark, folder, "loan_transactions"))
+
+
+def loan_balances_asof(spark, folder):
+    return loans.loan_balances_asof(read_table(spark, folder, "loan_transactions"), LOAN_ASOF)
+
+
+def loan_monthly_statement(spark, folder):
+    return loans.loan_monthly_statement(read_table(spark, folder, "loan_transactions"))
+
+
+def fill_loan_defaults(spark, folder):
+    return loans.fill_loan_defaults(read_table(spark, folder, "loan_transactions"),
+                                    LOAN_DEFAULT_NOW)
+
+
+def loan_transaction_chains(spark, folder):
+    return loans.loan_transaction_chains(read_table(spark, folder, "loan_transactions"))
