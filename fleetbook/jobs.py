@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetbook.plans import costs, hours, loans, sync
+from fleetbook.plans import costs, fleet, fuel, hours, loans, sync
 from fleetbook.session import fresh_folder
 from fleetbook.sources import snapshot
 from fleetbook.tables import CAR_CHILDREN, read_table
@@ -243,3 +243,57 @@ def fill_loan_defaults(spark, folder):
 
 def loan_transaction_chains(spark, folder):
     return loans.loan_transaction_chains(read_table(spark, folder, "loan_transactions"))
+
+
+# ---------------------------------------------------------------- fuel and fleet
+
+def fuel_economy_by_month(spark, folder):
+    return fuel.fuel_economy_by_month(read_table(spark, folder, "fill_ups"))
+
+
+def station_price_summary(spark, folder):
+    t = _reader(spark, folder)
+    return fuel.station_price_summary(t("fill_ups"), t("stations"))
+
+
+def top_stations_by_volume(spark, folder):
+    t = _reader(spark, folder)
+    return fuel.top_stations_by_volume(t("fill_ups"), t("stations"))
+
+
+def fill_up_locations(spark, folder):
+    t = _reader(spark, folder)
+    return fuel.fill_up_locations(t("fill_ups"), t("stations"), t("cars"))
+
+
+def odometer_regressions(spark, folder):
+    return fuel.odometer_regressions(read_table(spark, folder, "fill_ups"))
+
+
+def duplicate_fill_up_entries(spark, folder):
+    return fuel.duplicate_fill_up_entries(read_table(spark, folder, "fill_ups"))
+
+
+def approx_distinct_stations_per_car(spark, folder):
+    return fuel.approx_distinct_stations_per_car(read_table(spark, folder, "fill_ups"))
+
+
+def approx_fuel_price_quantiles(spark, folder):
+    return fuel.approx_fuel_price_quantiles(read_table(spark, folder, "fill_ups"))
+
+
+def station_alias_groups(spark, folder):
+    return fuel.station_alias_groups(read_table(spark, folder, "stations"))
+
+
+def car_service_history_text(spark, folder):
+    return fleet.car_service_history_text(read_table(spark, folder, "other_services"))
+
+
+def driver_car_purchase_rank(spark, folder):
+    return fleet.driver_car_purchase_rank(read_table(spark, folder, "cars"))
+
+
+def expected_fuel_economy_model(spark, folder):
+    t = _reader(spark, folder)
+    return fleet.expected_fuel_economy_model(t("fill_ups"), t("cars"))

@@ -3,8 +3,11 @@
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Instead the rows are range-partitioned on the full sort order (Spark samples
 the keys, so a hot value of a leading column is still split across tasks),
-sorted within each partition and given a local index. The per-partition
-counts, one row per partition, are summed into offsets and broadcast back.
+sorted within each partition and given a local index. The tagged rows are
+written once to the session's checkpoint folder, so the per-partition counts
+and the numbering read the very same partitions (a second evaluation could
+sample different range bounds). The counts, one row per partition, are
+summed into offsets and broadcast back.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetbook.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
@@ -29,6 +34,8 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str,
     tagged = (ranged.withColumn("_fb_mid", mid)
               .withColumn("_fb_part", F.shiftright("_fb_mid", _LOCAL_BITS))
               .withColumn("_fb_local", F.col("_fb_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
+    checkpoint_root(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_fb_part").agg(F.count(F.lit(1)).alias("_fb_n"))
     # One row per partition: a window over it is small by construction.
     before = Window.orderBy("_fb_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -198,3 +198,68 @@ SELECT invoice_id, count(*) AS logs, sum({_HOURS_SQL}) AS hours, sum(miles) AS m
        list_sort(list(DISTINCT project_id)) AS projects
 FROM time_logs WHERE invoice_id IS NOT NULL GROUP BY invoice_id
 """
+
+WEEKLY_TIMESHEETS_SQL = f"""
+WITH cal AS (
+  SELECT *, year(date) AS y, month(date) AS m, {_WEEK_SQL} AS w,
+         CAST(dayofweek(date) + 1 AS INTEGER) AS dow, {_HOURS_SQL} AS h
+  FROM time_logs),
+fx AS (
+  SELECT invoice_id, project_id, y AS year, m AS month,
+         CASE WHEN project_id IN (1) AND dow = 7 THEN w - 1 ELSE w END AS week,
+         CASE WHEN project_id IN (1) THEN date - dow ELSE date - (dow - 1) END AS first_of_week,
+         dow, miles, h
+  FROM cal),
+sheet AS (
+  SELECT invoice_id, project_id, year, month, week, first_of_week,
+         sum(h) FILTER (WHERE dow = 7) AS saturday, sum(h) FILTER (WHERE dow = 1) AS sunday,
+         sum(h) FILTER (WHERE dow = 2) AS monday, sum(h) FILTER (WHERE dow = 3) AS tuesday,
+         sum(h) FILTER (WHERE dow = 4) AS wednesday, sum(h) FILTER (WHERE dow = 5) AS thursday,
+         sum(h) FILTER (WHERE dow = 6) AS friday
+  FROM fx GROUP BY 1, 2, 3, 4, 5, 6),
+tot AS (SELECT project_id, year, month, week, sum(miles) AS miles, sum(h) AS total_hours
+        FROM fx GROUP BY 1, 2, 3, 4)
+SELECT s.invoice_id, s.project_id, s.year, s.month, s.week, CAST(s.first_of_week AS DATE) AS first_of_week,
+       t.miles, t.total_hours, s.saturday, s.sunday, s.monday, s.tuesday, s.wednesday,
+       s.thursday, s.friday,
+       row_number() OVER (ORDER BY s.year, s.month, s.week, s.project_id,
+                          s.invoice_id NULLS FIRST, s.first_of_week NULLS FIRST) AS row_order
+FROM sheet s JOIN tot t USING (project_id, year, month, week)
+"""
+
+_KEYED_SQL = f"SELECT *, year(date) AS year, month(date) AS month, {_WEEK_SQL} AS week FROM time_logs"
+
+NEW_PERIOD_HEADERS_SQL = f"""
+WITH k AS ({_KEYED_SQL}),
+existing AS (SELECT DISTINCT project_id, year, month, week FROM k
+             WHERE reported_time_log_id IS NOT NULL),
+missing AS (
+  SELECT project_id, year, month, week, min(date) AS first_date FROM k
+  WHERE reported_time_log_id IS NULL GROUP BY 1, 2, 3, 4),
+todo AS (SELECT m.* FROM missing m ANTI JOIN existing e USING (project_id, year, month, week))
+SELECT (SELECT coalesce(max(reported_time_log_id), 0) FROM time_logs)
+         + row_number() OVER (ORDER BY project_id, year, month, week) AS reported_time_log_id,
+       project_id, year, month, week,
+       CAST(first_date - CAST(dayofweek(first_date) + CASE WHEN project_id IN (1) THEN 1 ELSE 0 END
+                              AS INTEGER) AS DATE) AS first_of_week
+FROM todo
+"""
+
+POST_TIME_PERIODS_SQL = f"""
+WITH k AS ({_KEYED_SQL}),
+existing AS (SELECT DISTINCT reported_time_log_id, project_id, year, month, week FROM k
+             WHERE reported_time_log_id IS NOT NULL),
+todo AS (
+  SELECT project_id, year, month, week FROM k WHERE reported_time_log_id IS NULL
+  GROUP BY 1, 2, 3, 4),
+fresh AS (
+  SELECT t.*, (SELECT coalesce(max(reported_time_log_id), 0) FROM time_logs)
+              + row_number() OVER (ORDER BY project_id, year, month, week) AS reported_time_log_id
+  FROM todo t ANTI JOIN existing e USING (project_id, year, month, week)),
+headers AS (SELECT reported_time_log_id, project_id, year, month, week FROM existing
+            UNION ALL SELECT reported_time_log_id, project_id, year, month, week FROM fresh)
+SELECT k.time_log_id, coalesce(k.reported_time_log_id, h.reported_time_log_id) AS reported_time_log_id
+FROM k LEFT JOIN headers h
+  ON k.reported_time_log_id IS NULL AND h.project_id = k.project_id AND h.year = k.year
+ AND h.month = k.month AND h.week = k.week
+"""
