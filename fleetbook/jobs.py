@@ -12,10 +12,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetbook.plans import costs, fleet, fuel, hours, loans, sync
+from fleetbook.plans import costs, documents, fleet, fuel, hours, loans, sync
 from fleetbook.session import fresh_folder
-from fleetbook.sources import snapshot
-from fleetbook.tables import CAR_CHILDREN, read_table
+from fleetbook.sources import export, snapshot
+from fleetbook.tables import BUSINESS_TABLES, CAR_CHILDREN, read_table
 
 # Reference instant of the warranty report: the last day covered by the data.
 WARRANTY_ASOF = dt.datetime(2016, 12, 31, 23, 59, 59)
@@ -297,3 +297,61 @@ def driver_car_purchase_rank(spark, folder):
 def expected_fuel_economy_model(spark, folder):
     t = _reader(spark, folder)
     return fleet.expected_fuel_economy_model(t("fill_ups"), t("cars"))
+
+
+# ---------------------------------------------------------------- documents and exports
+
+def fleet_documents(spark, folder):
+    t = _reader(spark, folder)
+    return documents.fleet_document_elements(t("drivers"), t("cars"), t("fill_ups"),
+                                             t("oil_changes"), t("other_services"), t("tires"))
+
+
+def invoice_documents(spark, folder):
+    return documents.invoice_document_elements(read_table(spark, folder, "time_logs"))
+
+
+def driver_cars_json(spark, folder):
+    t = _reader(spark, folder)
+    return documents.driver_cars_json(t("drivers"), t("cars"))
+
+
+def cars_snapshot_json(spark, folder):
+    return export.snapshot_json(read_table(spark, folder, "cars"), "car_id")
+
+
+def export_cars_xml_rows(spark, folder):
+    """Writes the XML rows to a fresh folder and returns them as written."""
+    rows = export.xml_rows(read_table(spark, folder, "cars"), "car_id")
+    out = fresh_folder(spark, "cars-xml-rows")
+    rows.select("car_id", "xml").write.parquet(out + "/rows")
+    export.write_xml_rows(spark.read.parquet(out + "/rows"), out + "/xml")
+    return spark.read.parquet(out + "/rows")
+
+
+def export_table_snapshots(spark, folder):
+    tables = {name: read_table(spark, folder, name) for name in BUSINESS_TABLES}
+    return export.export_tables(spark, tables, fresh_folder(spark, "table-snapshots"))
+
+
+def validate_terms_rules_xml(spark, folder):
+    records = read_table(spark, folder, "snapshot_records")
+    return sync.validate_terms_rules(records)
+
+
+def sync_cars_from_snapshot(spark, folder):
+    return sync.apply_sync(spark, f"{folder.rstrip('/')}/snapshot_records.parquet",
+                           f"{folder.rstrip('/')}/cars.parquet",
+                           fresh_folder(spark, "cars-sync"), "cars")
+
+
+def sync_drivers_from_snapshot(spark, folder):
+    return sync.apply_sync(spark, f"{folder.rstrip('/')}/snapshot_records.parquet",
+                           f"{folder.rstrip('/')}/drivers.parquet",
+                           fresh_folder(spark, "drivers-sync"), "drivers")
+
+
+def sync_vehicle_tables(spark, folder):
+    t = _reader(spark, folder)
+    return sync.sync_vehicle_tables(spark, t("drivers"), t("cars"), t("snapshot_records"),
+                                    _children(spark, folder), fresh_folder(spark, "vehicle-sync"))

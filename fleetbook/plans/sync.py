@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetbook.functions.text import name_key
+from fleetbook.functions.xmlcheck import well_formed
 from fleetbook.operators import merge
 from fleetbook.operators.integrity import duplicate_keys, orphans, typed_value
 from fleetbook.operators.relational import override_union
-from fleetbook.sources.snapshot import conformed_snapshot, snapshot_key_values
+from fleetbook.sources.snapshot import (conformed_snapshot, read_snapshot_files,
+                                       snapshot_key_values)
 from fleetbook.tables import CAR_CHILDREN, CARS, DRIVERS, TERMS
 
 CAR_COLUMNS = CARS.columns
@@ -299,3 +301,114 @@ def duplicate_id_counts(table: DataFrame, key: str) -> DataFrame:
     """Surplus rows per repeated key value (and NULL keys), summed."""
     return duplicate_keys(table, [key]).agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0))
                                             .alias("surplus"))
+
+
+# ---------------------------------------------------------------- applying a sync
+
+def load_snapshot_records(spark, snapshot: str) -> DataFrame:
+    """Snapshot objects as ``(file_name, line_no, record)`` from either a
+    Parquet table of records or a folder of single-array JSON files."""
+    if snapshot.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(snapshot)
+    return read_snapshot_files(spark, snapshot)
+
+
+def quarantined_cars(records: DataFrame) -> DataFrame:
+    return car_snapshot(records).quarantine
+
+
+def quarantined_drivers(records: DataFrame) -> DataFrame:
+    return driver_snapshot(records).quarantine
+
+
+def apply_sync(spark, snapshot: str, table: str, out: str, kind: str = "cars") -> DataFrame:
+    """Sync the table at ``table`` (Parquet) with the snapshot at ``snapshot``
+    and write ``out/<kind>`` (the new table) and ``out/quarantine`` (held-back
+    objects with reasons). ``out`` must be a new folder; the sync is a pure
+    function of its inputs, so a rerun with the same snapshot rewrites the
+    same rows. Returns the new table as written."""
+    records = load_snapshot_records(spark, snapshot)
+    current = spark.read.parquet(table)
+    if kind == "cars":
+        new, held = sync_cars(current, records), quarantined_cars(records)
+    elif kind == "drivers":
+        new, held = sync_drivers(current, records), quarantined_drivers(records)
+    else:
+        raise ValueError(f"no sync for {kind!r}")
+    held.write.mode("overwrite").parquet(f"{out}/quarantine")
+    new.write.mode("overwrite").parquet(f"{out}/{kind}")
+    return spark.read.parquet(f"{out}/{kind}")
+
+
+ACTIONS = (merge.INSERT, merge.UPDATE, merge.DELETE, "QUARANTINE")
+
+
+def _action_counts(spark, table: str, feed: DataFrame, quarantine: DataFrame) -> DataFrame:
+    actions = spark.createDataFrame([(a,) for a in ACTIONS], "action string")
+    counted = feed.groupBy("action").agg(F.count(F.lit(1)).alias("count")).unionByName(
+        quarantine.agg(F.count(F.lit(1)).alias("count")).withColumn("action",
+                                                                     F.lit("QUARANTINE")))
+    return actions.join(counted, "action", "left").select(
+        F.lit(table).alias("table_name"), "action",
+        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
+
+
+def sync_vehicle_tables(spark, drivers: DataFrame, cars: DataFrame, records: DataFrame,
+                        children: dict[str, DataFrame], out: str) -> DataFrame:
+    """Sync drivers and cars together and publish them only if the final
+    state is clean.
+
+    Both merged tables are first written to ``out/staging`` so every check
+    reads the final state once. Keys must be unique and non-NULL, every car's
+    driver must exist and every child row's car must exist. Only then are
+    ``out/drivers`` and ``out/cars`` written; on a violation nothing is
+    published and the inputs are never touched. Returns
+    ``(table_name, action, count)`` rows.
+    """
+    staging = f"{out}/staging"
+    sync_drivers(drivers, records).write.mode("overwrite").parquet(f"{staging}/drivers")
+    sync_cars(cars, records).write.mode("overwrite").parquet(f"{staging}/cars")
+    new_drivers = spark.read.parquet(f"{staging}/drivers")
+    new_cars = spark.read.parquet(f"{staging}/cars")
+
+    counts = _action_counts(spark, "drivers", drivers_change_feed(drivers, records),
+                            quarantined_drivers(records)).unionByName(
+        _action_counts(spark, "cars", cars_change_feed(cars, records), quarantined_cars(records)))
+
+    def count_row(table, action, df):
+        return df.agg(F.count(F.lit(1)).alias("count")).select(
+            F.lit(table).alias("table_name"), F.lit(action).alias("action"), "count")
+
+    def surplus_row(table, df, key):
+        dup = duplicate_keys(df, [key]).agg(
+            F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("count"))
+        nulls = df.where(F.col(key).isNull()).agg(F.count(F.lit(1))).scalar()
+        return dup.select(F.lit(table).alias("table_name"), F.lit("DUPLICATE").alias("action"),
+                          (F.col("count") + nulls).cast("bigint").alias("count"))
+
+    checks = [surplus_row("drivers", new_drivers, "driver_id"),
+              surplus_row("cars", new_cars, "car_id"),
+              count_row("cars", "ORPHAN", orphans(new_cars, new_drivers,
+                                                  {"driver_id": "driver_id"}))]
+    for table in CAR_CHILDREN:
+        if table in children:
+            checks.append(count_row(table, "ORPHAN",
+                                    orphans(children[table], new_cars, {"car_id": "car_id"})))
+    problems = checks[0]
+    for c in checks[1:]:
+        problems = problems.unionByName(c)
+    problems = problems.checkpoint(eager=True)
+    clean = problems.agg(F.sum("count")).first()[0] == 0
+    if clean:
+        new_drivers.write.mode("overwrite").parquet(f"{out}/drivers")
+        new_cars.write.mode("overwrite").parquet(f"{out}/cars")
+    published = spark.createDataFrame([("all", "PUBLISHED", 1 if clean else 0)],
+                                      "table_name string, action string, count bigint")
+    return counts.unionByName(problems).unionByName(published)
+
+
+def validate_terms_rules(records: DataFrame) -> DataFrame:
+    """Whether each terms object's ``rules`` text is one well-formed XML document."""
+    terms = conformed_snapshot(records, TERMS, file_name=None)
+    with_rules = terms.where(F.col("rules").isNotNull())
+    return with_rules.select("line_no", "term_id", well_formed("rules").alias("is_valid"))
