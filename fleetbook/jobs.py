@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetbook.plans import costs, documents, fleet, fuel, hours, loans, sync
 from fleetbook.session import fresh_folder
 from fleetbook.sources import export, snapshot
+from fleetbook.streaming import jobs as streams
 from fleetbook.tables import BUSINESS_TABLES, CAR_CHILDREN, read_table
 
 # Reference instant of the warranty report: the last day covered by the data.
@@ -355,3 +356,23 @@ def sync_vehicle_tables(spark, folder):
     t = _reader(spark, folder)
     return sync.sync_vehicle_tables(spark, t("drivers"), t("cars"), t("snapshot_records"),
                                     _children(spark, folder), fresh_folder(spark, "vehicle-sync"))
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_fill_up_ingest(spark, folder):
+    return streams.stream_fill_up_ingest(spark, folder, read_table(spark, folder, "cars"),
+                                         fresh_folder(spark, "fill-up-ingest"))
+
+
+def stream_loan_balances(spark, folder):
+    return streams.stream_loan_balances(spark, folder, fresh_folder(spark, "loan-balances"))
+
+
+def stream_monthly_car_costs(spark, folder):
+    return streams.stream_monthly_car_costs(spark, folder, fresh_folder(spark, "monthly-costs"))
+
+
+def stream_snapshot_validation(spark, folder):
+    return streams.stream_snapshot_validation(spark, folder,
+                                              fresh_folder(spark, "snapshot-validation"))

@@ -139,16 +139,17 @@ def invoice_document_elements(time_logs: DataFrame, projects: DataFrame | None =
     else:
         billed = billed.withColumn("hourly_rate", F.lit(None).cast("double"))
     billed = billed.withColumn("cost", F.col("hours") * F.col("hourly_rate"))
+    amount = f"decimal(18,{scale})"
     shown = billed.select("invoice_id", "time_log_id", "date",
-                          F.round("hours", scale).alias("hours"), "project_id",
-                          F.round("hourly_rate", scale).alias("hourly_rate"),
-                          F.round("cost", scale).alias("cost"))
+                          F.col("hours").cast(amount).alias("hours"), "project_id",
+                          F.col("hourly_rate").cast(amount).alias("hourly_rate"),
+                          F.col("cost").cast(amount).alias("cost"))
     tracked = _element_rows(shown, F.col("invoice_id"), BODY, F.lit(5), 1, F.col("time_log_id"),
                             xml_element("tracked-time",
                                         attributes(shown.select(*[c for c, _ in TRACKED_ATTRS]),
                                                    TRACKED_ATTRS)))
-    totals = billed.groupBy("invoice_id").agg(F.round(F.sum("hours"), scale).alias("hours"),
-                                              F.round(F.sum("cost"), scale).alias("cost"))
+    totals = billed.groupBy("invoice_id").agg(F.sum("hours").cast(amount).alias("hours"),
+                                              F.sum("cost").cast(amount).alias("cost"))
     total_el = _element_rows(totals, F.col("invoice_id"), BODY, F.lit(6), 0, F.lit(None),
                              xml_element("tracked-time-total",
                                          attributes(totals.select("hours", "cost"))))

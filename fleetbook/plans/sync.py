@@ -23,6 +23,7 @@ from fleetbook.operators.integrity import duplicate_keys, orphans, typed_value
 from fleetbook.operators.relational import override_union
 from fleetbook.sources.snapshot import (conformed_snapshot, read_snapshot_files,
                                        snapshot_key_values)
+from fleetbook.session import checkpoint_root
 from fleetbook.tables import CAR_CHILDREN, CARS, DRIVERS, TERMS
 
 CAR_COLUMNS = CARS.columns
@@ -47,7 +48,14 @@ def conform_car_snapshot(records: DataFrame) -> DataFrame:
 
 
 def _validated(rows: DataFrame, columns, key: str, identity=None) -> SnapshotSource:
+    """Split typed snapshot rows into keyed, unkeyed and held-back objects.
+
+    The typed rows feed five branches, so they are written once to the
+    checkpoint folder instead of parsing every object's JSON five times.
+    """
     identity = identity or {}
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
     valid = rows.where(F.size("reasons") == 0).drop("reasons")
     for c, fn in identity.items():
         valid = valid.withColumn(c, fn(F.col(c)))
