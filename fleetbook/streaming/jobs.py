@@ -17,12 +17,15 @@ BATCH = "batch_id"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema,
-                 files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder``: ``name.parquet``
-    or the parts of a ``name/`` directory's files named ``*.parquet``."""
+                 files_per_batch: int | None = None, table_dirs: bool = False) -> DataFrame:
+    """Stream the Parquet files of table ``name`` in ``folder``: the file
+    ``name.parquet``, or with ``table_dirs`` every part file of the ``name/``
+    directory, where new files keep arriving."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if table_dirs:
+        return reader.parquet(f"{folder.rstrip('/')}/{name}")
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
@@ -77,11 +80,13 @@ ACCEPTED_COLUMNS = ["fill_up_id", "car_id", "date", "station", "extended_cost",
 
 
 def stream_fill_up_ingest(spark: SparkSession, source: str, cars: DataFrame, out: str,
-                          files_per_batch: int | None = None) -> DataFrame:
+                          files_per_batch: int | None = None,
+                          table_dirs: bool = False) -> DataFrame:
     """Append accepted fill-ups to ``out/accepted`` and rejected ones with
     their reason to ``out/quarantine``; progress in ``out/checkpoint``."""
-    stream = table_stream(spark, source, "fill_ups", _schema_of(spark, source, "fill_ups"),
-                          files_per_batch)
+    stream = table_stream(spark, source, "fill_ups",
+                          _schema_of(spark, source, "fill_ups", table_dirs),
+                          files_per_batch, table_dirs)
     checked = ingest_fill_ups(stream, cars)
     run_until_caught_up(checked, f"{out}/checkpoint", [
         (f"{out}/accepted", lambda b: b.where(F.col("reason").isNull()).select(*ACCEPTED_COLUMNS)),
@@ -90,7 +95,9 @@ def stream_fill_up_ingest(spark: SparkSession, source: str, cars: DataFrame, out
     return spark.read.parquet(f"{out}/accepted").select(*ACCEPTED_COLUMNS)
 
 
-def _schema_of(spark: SparkSession, folder: str, name: str):
+def _schema_of(spark: SparkSession, folder: str, name: str, table_dirs: bool = False):
+    if table_dirs:
+        return spark.read.parquet(f"{folder.rstrip('/')}/{name}").schema
     return spark.read.option("pathGlobFilter", f"{name}.parquet").parquet(folder).schema
 
 
@@ -108,9 +115,11 @@ def loan_balance_state(transactions: DataFrame) -> DataFrame:
 
 
 def stream_loan_balances(spark: SparkSession, source: str, out: str,
-                         files_per_batch: int | None = None) -> DataFrame:
+                         files_per_batch: int | None = None,
+                         table_dirs: bool = False) -> DataFrame:
     stream = table_stream(spark, source, "loan_transactions",
-                          _schema_of(spark, source, "loan_transactions"), files_per_batch)
+                          _schema_of(spark, source, "loan_transactions", table_dirs),
+                          files_per_batch, table_dirs)
     state = loan_balance_state(stream).select(
         "customer_id", "currency", "balance", "transactions",
         F.col("_fb_latest.id").alias("last_transaction_id"))
@@ -131,8 +140,10 @@ def monthly_cost_state(ledger: DataFrame) -> DataFrame:
 
 
 def stream_monthly_car_costs(spark: SparkSession, source: str, out: str,
-                             files_per_batch: int | None = None) -> DataFrame:
-    streams = {t: table_stream(spark, source, t, _schema_of(spark, source, t), files_per_batch)
+                             files_per_batch: int | None = None,
+                             table_dirs: bool = False) -> DataFrame:
+    streams = {t: table_stream(spark, source, t, _schema_of(spark, source, t, table_dirs),
+                               files_per_batch, table_dirs)
                for t in COST_TABLES}
     ledger = cost_ledger(*[streams[t] for t in COST_TABLES])
     run_until_caught_up(monthly_cost_state(ledger), f"{out}/checkpoint",
@@ -152,9 +163,11 @@ def validate_car_objects(records: DataFrame) -> DataFrame:
 
 
 def stream_snapshot_validation(spark: SparkSession, source: str, out: str,
-                               files_per_batch: int | None = None) -> DataFrame:
+                               files_per_batch: int | None = None,
+                               table_dirs: bool = False) -> DataFrame:
     stream = table_stream(spark, source, "snapshot_records",
-                          _schema_of(spark, source, "snapshot_records"), files_per_batch)
+                          _schema_of(spark, source, "snapshot_records", table_dirs),
+                          files_per_batch, table_dirs)
     checked = validate_car_objects(stream)
     run_until_caught_up(checked, f"{out}/checkpoint", [
         (f"{out}/staging", lambda b: b.where("valid").drop("valid", "reasons")),
