@@ -16,6 +16,7 @@ from fleetbook.functions import money
 from fleetbook.functions.text import folded, name_key
 from fleetbook.operators.graph import connected_components
 from fleetbook.operators.numbering import global_row_number
+from fleetbook.operators.scan import previous_row
 
 
 def _matched(fill_ups: DataFrame, stations: DataFrame, how: str = "inner") -> DataFrame:
@@ -72,13 +73,18 @@ def fill_up_locations(fill_ups: DataFrame, stations: DataFrame, cars: DataFrame)
 
 
 def odometer_regressions(fill_ups: DataFrame) -> DataFrame:
-    """Fill-ups reading lower than the car's previous fill-up (by date, id)."""
-    w = Window.partitionBy("car_id").orderBy("date", "fill_up_id")
-    prev = fill_ups.select("fill_up_id", "car_id", "date", "total_miles",
-                           F.lag("fill_up_id").over(w).alias("previous_fill_up_id"),
-                           F.lag("total_miles").over(w).alias("previous_miles"))
-    return prev.where(F.col("total_miles") < F.col("previous_miles")).withColumn(
-        "miles_drop", (F.col("previous_miles") - F.col("total_miles")).cast("decimal(15,4)"))
+    """Fill-ups reading lower than the car's previous fill-up (by date, id).
+
+    One car holds about a tenth of all fill-ups, so the predecessor comes from
+    a lag over range partitions rather than a window per car."""
+    base = fill_ups.select("fill_up_id", "car_id", "date", "total_miles")
+    prev = previous_row(base, ["car_id"], [F.col("date"), F.col("fill_up_id")],
+                        ["fill_up_id", "total_miles"])
+    prev = prev.withColumnRenamed("previous_total_miles", "previous_miles")
+    return prev.where(F.col("total_miles") < F.col("previous_miles")).select(
+        "fill_up_id", "car_id", "date", "total_miles", "previous_fill_up_id", "previous_miles",
+        (F.col("previous_miles") - F.col("total_miles")).cast("decimal(15,4)")
+        .alias("miles_drop"))
 
 
 def duplicate_fill_up_entries(fill_ups: DataFrame) -> DataFrame:

@@ -81,8 +81,17 @@ def car_snapshot(records: DataFrame) -> SnapshotSource:
 
 
 def _highest_car_id(cars: DataFrame, rows: DataFrame):
-    return F.greatest(cars.agg(F.max("car_id")).scalar(),
-                      rows.agg(F.max("car_id")).scalar(), F.lit(0))
+    """The highest car id in the table and the snapshot (0 if none), as a
+    literal: one small aggregate job instead of a subquery that each plan
+    branch would evaluate again."""
+    both = cars.select("car_id").unionByName(rows.select("car_id"))
+    return F.lit(both.agg(F.coalesce(F.max("car_id"), F.lit(0))).first()[0]).cast("bigint")
+
+
+def _materialized(df: DataFrame) -> DataFrame:
+    """Write a result that several branches read once to the checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _new_cars(cars: DataFrame, src: SnapshotSource) -> DataFrame:
@@ -115,8 +124,8 @@ def _as_inserts(rows: DataFrame, columns) -> DataFrame:
 
 def classify_cars(cars: DataFrame, records: DataFrame, compare: str = "exact",
                   add_missing: bool = True, cleanup: bool = True,
-                  update: bool = True) -> DataFrame:
-    src = car_snapshot(records)
+                  update: bool = True, src: SnapshotSource | None = None) -> DataFrame:
+    src = src or car_snapshot(records)
     protected = src.mentioned.unionByName(_known_unkeyed(cars, src))
     classified = merge.classify(cars, src.keyed, ["car_id"], CAR_COLUMNS, protected=protected,
                                 compare=compare, add_missing=add_missing, cleanup=cleanup,
@@ -165,7 +174,7 @@ def assign_car_ids(cars: DataFrame, records: DataFrame) -> DataFrame:
 def merge_cars_on_natural_key(cars: DataFrame, records: DataFrame) -> DataFrame:
     """Sync cars matching on (driver_id, make, model, year); make and model
     compare under the case-insensitive collation; car_id is kept on a match."""
-    rows = conform_car_snapshot(records)
+    rows = _materialized(conform_car_snapshot(records))
     valid = rows.where(F.size("reasons") == 0).drop("reasons")
     distinct = valid.groupBy(*CAR_COLUMNS).agg(F.min("line_no").alias("line_no"))
     keyed = distinct.withColumns({"_fb_make": name_key("make"), "_fb_model": name_key("model")})
@@ -177,10 +186,10 @@ def merge_cars_on_natural_key(cars: DataFrame, records: DataFrame) -> DataFrame:
     quarantined = (rows.where(F.size("reasons") > 0).select(*NATURAL_KEY)
                    .unionByName(keyed.join(conflict_keys, kcols, "left_semi")
                                 .select(*NATURAL_KEY)))
-    classified = merge.classify(cars, good, list(NATURAL_KEY), CAR_COLUMNS,
-                                compare_columns=[c for c in CAR_COLUMNS if c != "car_id"],
-                                protected=quarantined, text_keys=("make", "model"),
-                                keep_target=("car_id",))
+    classified = _materialized(merge.classify(
+        cars, good, list(NATURAL_KEY), CAR_COLUMNS,
+        compare_columns=[c for c in CAR_COLUMNS if c != "car_id"],
+        protected=quarantined, text_keys=("make", "model"), keep_target=("car_id",)))
     kept = classified.where(F.col("_action").isNull() | (F.col("_action") == merge.UPDATE)) \
         .where(F.col("_new").isNotNull()).select("_new.*")
     inserts = classified.where(F.col("_action") == merge.INSERT).select("_new.*") \
@@ -216,8 +225,9 @@ def driver_snapshot(records: DataFrame) -> SnapshotSource:
                       identity={"user_id": _upper})
 
 
-def classify_drivers(drivers: DataFrame, records: DataFrame) -> DataFrame:
-    src = driver_snapshot(records)
+def classify_drivers(drivers: DataFrame, records: DataFrame,
+                     src: SnapshotSource | None = None) -> DataFrame:
+    src = src or driver_snapshot(records)
     return merge.classify(drivers, src.keyed, ["driver_id"], DRIVER_COLUMNS,
                           protected=src.mentioned, compare_as={"user_id": _upper})
 
@@ -374,14 +384,18 @@ def sync_vehicle_tables(spark, drivers: DataFrame, cars: DataFrame, records: Dat
     ``(table_name, action, count)`` rows.
     """
     staging = f"{out}/staging"
-    sync_drivers(drivers, records).write.mode("overwrite").parquet(f"{staging}/drivers")
-    sync_cars(cars, records).write.mode("overwrite").parquet(f"{staging}/cars")
+    driver_src, car_src = driver_snapshot(records), car_snapshot(records)
+    driver_classes = _materialized(classify_drivers(drivers, records, src=driver_src))
+    car_classes = _materialized(classify_cars(cars, records, src=car_src))
+    merge.merged_rows(driver_classes).write.mode("overwrite").parquet(f"{staging}/drivers")
+    merge.merged_rows(car_classes).write.mode("overwrite").parquet(f"{staging}/cars")
     new_drivers = spark.read.parquet(f"{staging}/drivers")
     new_cars = spark.read.parquet(f"{staging}/cars")
 
-    counts = _action_counts(spark, "drivers", drivers_change_feed(drivers, records),
-                            quarantined_drivers(records)).unionByName(
-        _action_counts(spark, "cars", cars_change_feed(cars, records), quarantined_cars(records)))
+    counts = _action_counts(spark, "drivers", merge.change_feed(driver_classes, "driver_id"),
+                            driver_src.quarantine).unionByName(
+        _action_counts(spark, "cars", merge.change_feed(car_classes, "car_id"),
+                       car_src.quarantine))
 
     def count_row(table, action, df):
         return df.agg(F.count(F.lit(1)).alias("count")).select(
