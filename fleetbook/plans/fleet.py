@@ -3,6 +3,8 @@ order of a driver's cars, and the expected fuel economy model."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,28 +33,51 @@ def _economy(fill_ups: DataFrame) -> DataFrame:
                          money.fuel_economy("tank_miles", "gallons").cast("double").alias("mpg"))
 
 
-def fit_expected_economy(fill_ups: DataFrame, cars: DataFrame, prior_weight: float = 5.0,
+def shrinkage_weight(econ: DataFrame, group: str = "car_id") -> float:
+    """Empirical-Bayes prior weight: within-group variance over the variance of
+    true group means (between-group variance less sampling noise). Large
+    when groups hardly differ, small when they clearly do."""
+    per = econ.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.avg("mpg").alias("m"),
+                                  F.var_samp("mpg").alias("v"))
+    stats = per.where(F.col("n") > 1).agg(
+        (F.sum((F.col("n") - 1) * F.col("v")) / F.sum(F.col("n") - 1)).alias("within"),
+        F.var_samp("m").alias("spread"), F.avg(1.0 / F.col("n")).alias("inv_n")).first()
+    if stats is None or stats.within is None or stats.spread is None:
+        return 0.0
+    between = stats.spread - stats.within * stats.inv_n
+    if between <= 0:
+        return float("inf")
+    return stats.within / between
+
+
+def fit_expected_economy(fill_ups: DataFrame, cars: DataFrame, prior_weight: float | None = None,
                          accuracy: int = 1000) -> DataFrame:
     """Expected miles per gallon per car.
 
     The car's median economy, shrunk towards the median of its make and
-    model with the weight of ``prior_weight`` fill-ups, so that cars with a
-    short history lean on similar cars. Medians come from mergeable
-    quantile sketches, so a car with a tenth of all fill-ups costs no more
-    than any other group.
+    model with the weight of ``prior_weight`` fill-ups; by default the
+    weight is estimated from the data (see ``shrinkage_weight``), so cars
+    with a short or noisy history lean on similar cars. Medians come from
+    mergeable quantile sketches, so a car with a tenth of all fill-ups costs
+    no more than any other group.
     """
     econ = _economy(fill_ups).join(cars.select("car_id", "make", "model"), "car_id", "left")
+    k = shrinkage_weight(econ) if prior_weight is None else prior_weight
     per_car = econ.groupBy("car_id", "make", "model").agg(
         F.percentile_approx("mpg", 0.5, accuracy).alias("car_median"),
         F.count(F.lit(1)).alias("n"))
     per_model = econ.groupBy("make", "model").agg(
         F.percentile_approx("mpg", 0.5, accuracy).alias("model_median"))
-    overall = econ.agg(F.percentile_approx("mpg", 0.5, accuracy)).scalar()
+    overall = econ.agg(F.percentile_approx("mpg", 0.5, accuracy)).first()[0]
     j = per_car.join(per_model, ["make", "model"], "left")
-    prior = F.coalesce(F.col("model_median"), overall)
-    expected = (F.col("n") * F.col("car_median") + F.lit(prior_weight) * prior) / \
-        (F.col("n") + F.lit(prior_weight))
-    return j.select("car_id", expected.alias("expected_mpg"), F.col("n").alias("history"))
+    prior = F.coalesce(F.col("model_median"), F.lit(overall))
+    if math.isinf(k):
+        expected = prior
+    else:
+        expected = (F.col("n") * F.col("car_median") + F.lit(k) * prior) / \
+            (F.col("n") + F.lit(k))
+    return j.select("car_id", expected.cast("double").alias("expected_mpg"),
+                    F.col("n").alias("history"))
 
 
 def flag_low_economy(fill_ups: DataFrame, model: DataFrame, tolerance: float = 0.25) -> DataFrame:

@@ -99,10 +99,12 @@ def read_snapshot_files(spark: SparkSession, folder: str, filter_glob: str = DEF
     An array file cannot be split, so each file is one task; objects are
     exploded with their position, keeping each object's text as sent.
     """
-    reader = (spark.read.option("wholetext", "true").option("pathGlobFilter", filter_glob)
+    reader = (spark.read.option("pathGlobFilter", filter_glob)
               .option("recursiveFileLookup", str(recursive).lower()))
-    files = reader.text(folder).select(F.col("_metadata.file_name").alias("file_name"),
-                                       F.col("value"))
+    # The file name metadata is URL-encoded; decode it, keeping a literal '+'.
+    encoded = F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B")
+    files = reader.text(folder, wholetext=True).select(F.url_decode(encoded).alias("file_name"),
+                                                       F.col("value"))
     objects = files.select("file_name", F.posexplode(F.from_json("value", ArrayType(StringType())))
                            .alias("pos", "record"))
     return objects.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "record")
