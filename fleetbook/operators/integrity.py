@@ -94,3 +94,35 @@ def apply_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame
     """Fill NULL columns with their declared default; other values are kept."""
     return rows.withColumns({c: F.coalesce(F.col(c), d.cast(rows.schema[c].dataType))
                              for c, d in defaults.items()})
+
+
+def cascade_delete(tables: Mapping[str, DataFrame], deleted: Mapping[str, DataFrame],
+                   edges: Sequence[tuple[str, str, str, str, bool]]):
+    """Remove rows reached from deleted parent keys along cascading foreign
+    keys, parents first; report rows that block a delete along the others.
+
+    ``edges`` are ``(child, column, parent, parent_column, cascades)`` in
+    parent-before-child order; ``deleted`` maps a table to the deleted rows.
+    Returns ``(tables after the delete, blockers)`` where blockers has
+    ``(table_name, column, key, rows)``.
+    """
+    gone = {name: df for name, df in deleted.items()}
+    out = dict(tables)
+    blockers = []
+    for child, column, parent, parent_column, cascades in edges:
+        if parent not in gone:
+            continue
+        keys = gone[parent].select(F.col(parent_column).alias(column)).distinct()
+        hit = out[child].join(keys, column, "left_semi")
+        if cascades:
+            out[child] = out[child].join(keys, column, "left_anti")
+            gone[child] = hit if child not in gone else gone[child].unionByName(hit)
+        else:
+            blockers.append(hit.groupBy(F.col(column).alias("key"))
+                            .agg(F.count(F.lit(1)).alias("rows"))
+                            .select(F.lit(child).alias("table_name"),
+                                    F.lit(column).alias("column"), "key", "rows"))
+    report = None
+    for b in blockers:
+        report = b if report is None else report.unionByName(b)
+    return out, report

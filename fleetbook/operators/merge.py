@@ -127,3 +127,29 @@ def assign_ids(new_rows: DataFrame, id_column: str, order: Sequence[Column],
     numbered = global_row_number(new_rows.drop(id_column), order, id_column,
                                  offset=F.coalesce(highest, F.lit(0)))
     return numbered
+
+
+def insert_new_groups(headers: DataFrame, details: DataFrame, keys: Sequence[str],
+                      id_column: str, link_column: str) -> DataFrame:
+    """Headers plus one new header per distinct key of unlinked details that
+    no header has yet, numbered above the highest header id in key order."""
+    unlinked = details.where(F.col(link_column).isNull()).select(*keys).distinct()
+    missing = unlinked.join(headers.select(*keys), list(keys), "left_anti")
+    highest = headers.agg(F.coalesce(F.max(id_column), F.lit(0))).first()[0]
+    numbered = global_row_number(missing, [F.col(k) for k in keys], id_column,
+                                 offset=F.lit(highest))
+    return headers.unionByName(numbered, allowMissingColumns=True)
+
+
+def update_from_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], column: str,
+                     value: str, where: Column | None = None) -> DataFrame:
+    """Set ``column`` from ``lookup.value`` where a unique lookup row matches
+    and ``where`` holds; every other row keeps its value."""
+    look = lookup.select(*on, F.col(value).alias("_fb_value"),
+                         F.lit(True).alias("_fb_hit")).dropDuplicates(list(on))
+    j = rows.join(look, list(on), "left")
+    cond = F.coalesce(F.col("_fb_hit"), F.lit(False))
+    if where is not None:
+        cond = cond & where
+    return j.withColumn(column, F.when(cond, F.col("_fb_value")).otherwise(F.col(column))) \
+        .select(*rows.columns)

@@ -54,8 +54,8 @@ def nest(parent: DataFrame, child: DataFrame, key: str, name: str,
     with a NULL array. Children are aggregated before the join so that several
     nested tables never multiply."""
     packed = (child.groupBy(key)
-              .agg(F.sort_array(F.collect_list(F.struct(*[F.col(o) for o in order],
-                                                        *[F.col(f) for f in fields])))
-                   .alias("_fb_items")))
+              .agg(F.sort_array(F.collect_list(F.struct(
+                  *[F.col(o).alias(f"_fb_o{i}") for i, o in enumerate(order)],
+                  *[F.col(f) for f in fields]))).alias("_fb_items")))
     items = F.transform("_fb_items", lambda s: F.struct(*[s[f].alias(f) for f in fields]))
     return parent.join(packed, key, "left").withColumn(name, items).drop("_fb_items")

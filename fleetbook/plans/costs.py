@@ -395,3 +395,23 @@ SELECT t.tire_id, t.car_id, t.date + to_months(t.warranty_months) AS expire_date
             ELSE 'active' END AS status
 FROM tires t LEFT JOIN peak p ON p.car_id = t.car_id
 """
+
+
+def with_computed(table: str, df: DataFrame) -> DataFrame:
+    """Recompute a table's derived columns after a load or merge; stored
+    values of these columns are never trusted."""
+    from fleetbook.plans.hours import hours_column
+    derived = {
+        "fill_ups": {"extended_cost": money.fuel_cost("cost_per_gallon", "gallons"),
+                     "miles_per_gallon": money.fuel_economy("tank_miles", "gallons")},
+        "oil_changes": {"extended_cost": money.taxed_parts_cost(
+            "oil_cost", "filter_cost", "labor_cost", "other_cost", "tax_rate")},
+        "other_services": {"extended_cost": money.service_cost("cost", "rate")},
+        "tires": {"expire_date": money.add_months_keep_time("date", "warranty_months"),
+                  "expire_miles": (F.col("miles") + F.col("warranty_miles"))
+                  .cast("decimal(15,4)"),
+                  "extended_cost": money.taxed_units_cost("cost", "quantity", "tax_rate")},
+        "maintenance_schedules": {"is_complete": money.presence_flag("completed_on")},
+        "time_logs": {"hours": hours_column()},
+    }
+    return df.withColumns(derived.get(table, {}))

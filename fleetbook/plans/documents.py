@@ -181,3 +181,22 @@ def driver_cars_json(drivers: DataFrame, cars: DataFrame) -> DataFrame:
 def rows_as_json(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
     ready = json_ready(df, columns)
     return ready.select(F.col(key), F.to_json(F.struct(*ready.columns)).alias("json"))
+
+
+def nested_json(parent: DataFrame, key: str, children: dict, parent_columns=None) -> DataFrame:
+    """``(key, json)`` with each child table attached as an ordered array.
+
+    ``children`` maps a property name to ``(frame, order columns, columns)``
+    where the frame carries ``key``. Each child table is aggregated on its
+    own before the join, so several children never multiply; an empty child
+    array is omitted. For a child set too large for one value, write element
+    rows instead (see ``fleet_document_elements``).
+    """
+    from fleetbook.operators.relational import nest
+    out = parent.select(*(parent_columns or parent.columns))
+    names = list(out.columns)
+    for name, (child, order, columns) in children.items():
+        out = nest(out, json_ready(child.select(key, *dict.fromkeys([*order, *columns]))),
+                   key, name, order, columns)
+        names.append(name)
+    return out.select(F.col(key), F.to_json(F.struct(*names)).alias("json"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetbook.functions.timecalc import day_name, sunday_week, week_start, worked_hours
+from fleetbook.operators.merge import update_from_join
 from fleetbook.operators.numbering import global_row_number
 
 SATURDAY_PROJECTS = (1,)
@@ -127,12 +128,10 @@ def new_period_headers(logs: DataFrame,
 
 def link_logs(logs: DataFrame, headers: DataFrame) -> DataFrame:
     """Set each unposted log's header from its period key; others unchanged."""
-    lookup = headers.select(F.col("reported_time_log_id").alias("_fb_header"), *PERIOD_KEY) \
-        .dropDuplicates(list(PERIOD_KEY))
-    j = _keyed(logs).join(lookup, list(PERIOD_KEY), "left")
-    link = F.when(F.col("reported_time_log_id").isNull(), F.col("_fb_header")) \
-        .otherwise(F.col("reported_time_log_id"))
-    return j.withColumn("reported_time_log_id", link).select(*logs.columns)
+    linked = update_from_join(_keyed(logs), headers, PERIOD_KEY, "reported_time_log_id",
+                              "reported_time_log_id",
+                              where=F.col("reported_time_log_id").isNull())
+    return linked.select(*logs.columns)
 
 
 def link_late_logs(logs: DataFrame) -> DataFrame:

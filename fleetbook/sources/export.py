@@ -85,3 +85,21 @@ def xml_rows(df: DataFrame, key: str, tag: str = "row") -> DataFrame:
 def write_xml_rows(rows: DataFrame, path: str) -> None:
     """Write the ``xml`` column as text lines, one element per line."""
     rows.select("xml").write.mode("overwrite").text(path)
+
+
+def write_xml_rows_with_spark(df: DataFrame, path: str, row_tag: str = "row",
+                              root_tag: str = "rows") -> None:
+    """Spark's XML writer with every column as an attribute (prefixed ``_``):
+    one root element per part file wrapping one ``row_tag`` element per row."""
+    renamed = json_ready(df).select(*[F.col(c).alias(f"_{c}") for c in df.columns])
+    (renamed.write.mode("overwrite").format("xml").option("rowTag", row_tag)
+     .option("rootTag", root_tag).option("attributePrefix", "_").save(path))
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str,
+                    lower: int, upper: int, partitions: int, properties=None) -> DataFrame:
+    """Full scan of a database table split into ``partitions`` range reads on
+    an integer key, so no single task reads the whole table."""
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
+                           upperBound=upper, numPartitions=partitions,
+                           properties=properties or {})
