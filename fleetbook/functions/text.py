@@ -20,6 +20,18 @@ def name_key(x) -> Column:
     return F.collate(_c(x), NAME_COLLATION)
 
 
+def name_match(left, right) -> Column:
+    """Join condition for names equal under the database collation.
+
+    The plain lower-cased, right-trimmed text is the equi-join key, so the
+    planner can hash or broadcast on it; the collated equality on top keeps
+    the exact semantics."""
+    a, b = _c(left), _c(right)
+    # Wrapped so that it stays a residual condition rather than a second join key.
+    exact = F.coalesce(name_key(a) == name_key(b), F.lit(False))
+    return (F.lower(F.rtrim(a)) == F.lower(F.rtrim(b))) & exact
+
+
 def folded(x) -> Column:
     """Trimmed and lower-cased text, for grouping equal names."""
     return F.lower(F.trim(_c(x)))

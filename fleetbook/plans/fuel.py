@@ -3,8 +3,9 @@ checks, duplicate entries, sketches and an expected-economy model.
 
 Fill-ups name their station by text. A fill-up matches every station whose
 name equals the text ignoring letter case and trailing spaces (accents
-count), through a collated equi-join; the stations table is small and
-fixed, so adaptive execution broadcasts it once it has measured it.
+count), through an equi-join on the folded name plus the collated
+equality; the stations table is small and fixed, so the planner broadcasts
+it by its measured size and the fill-ups are never shuffled for the match.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetbook.functions import money
-from fleetbook.functions.text import folded, name_key
+from fleetbook.functions.text import folded, name_match
 from fleetbook.operators.graph import connected_components
 from fleetbook.operators.numbering import global_row_number
 from fleetbook.operators.scan import previous_row
@@ -22,7 +23,7 @@ from fleetbook.operators.scan import previous_row
 def _matched(fill_ups: DataFrame, stations: DataFrame, how: str = "inner") -> DataFrame:
     st = stations.select("station_id", F.col("name").alias("station_name"), "address1",
                          "city", "state", "zip_code")
-    return fill_ups.join(st, name_key(fill_ups["station"]) == name_key(st["station_name"]), how)
+    return fill_ups.join(st, name_match(fill_ups["station"], st["station_name"]), how)
 
 
 def fuel_economy_by_month(fill_ups: DataFrame) -> DataFrame:
