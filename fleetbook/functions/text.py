@@ -41,8 +41,10 @@ def timestamp_text(x) -> Column:
     """``yyyy-MM-ddTHH:mm:ss`` with fractional seconds only when non-zero."""
     ts = _c(x)
     base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    fraction = F.regexp_replace(F.date_format(ts, "SSSSSS"), "0+$", "")
-    return F.when(fraction == "", base).otherwise(F.concat(base, F.lit("."), fraction))
+    micros = F.date_format(ts, "SSSSSS")
+    # The trailing-zero strip only runs for the rare non-zero fraction.
+    return F.when(micros == "000000", base).otherwise(
+        F.concat(base, F.lit("."), F.regexp_replace(micros, "0+$", "")))
 
 
 def value_text(x, data_type: DataType) -> Column:

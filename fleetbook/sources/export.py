@@ -64,8 +64,12 @@ def attributes(df: DataFrame, names: Sequence[tuple[str, str]] | None = None) ->
     order; ``names`` maps columns to attribute names (default: the same)."""
     types = {f.name: f.dataType for f in df.schema.fields}
     pairs = names or [(c, c) for c in df.columns]
-    parts = [F.when(F.col(c).isNotNull(),
-                    F.concat(F.lit(f'{a}="'), xml_escape(value_text(c, types[c])), F.lit('"')))
+
+    def shown(c):
+        # Only text can hold characters that need escaping.
+        text = value_text(c, types[c])
+        return xml_escape(text) if isinstance(types[c], StringType) else text
+    parts = [F.when(F.col(c).isNotNull(), F.concat(F.lit(f'{a}="'), shown(c), F.lit('"')))
              for c, a in pairs]
     return F.concat_ws(" ", *parts)
 
