@@ -242,7 +242,7 @@ def tire_warranty_status(tires: DataFrame, ledger: DataFrame, asof: _dt.datetime
                     status.alias("status"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL of the results
 # DuckDB statements over the raw tables, registered as views under their
 # names, that state the same results; tests compare the jobs with them.
 

@@ -164,7 +164,7 @@ def post_periods(spark: SparkSession, logs: DataFrame, out: str,
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL of the results
 
 _WEEK_SQL = ("CAST(floor((dayofyear(date) + dayofweek(date_trunc('year', date)) + 1 - 2) / 7) + 1 "
              "AS INTEGER)")

@@ -278,16 +278,16 @@ def orphan_car_drivers(cars: DataFrame, drivers: DataFrame, records: DataFrame)
 def car_delete_blockers(cars: DataFrame, records: DataFrame,
                         children: dict[str, DataFrame]) -> DataFrame:
     """Child rows naming a car the snapshot sync would delete, counted per table."""
-    deleted = (cars_change_feed(cars, records).where(F.col("action") == merge.DELETE)
-               .select("car_id"))
+    deleted = _materialized(cars_change_feed(cars, records)
+                            .where(F.col("action") == merge.DELETE).select("car_id"))
     parts = []
     for table in CAR_CHILDREN:
         if table not in children:
             continue
-        counted = (children[table].where(F.col("car_id").isNotNull())
+        # Filter by the (small) set of deleted cars first, then count.
+        counted = (children[table].join(deleted, "car_id", "left_semi")
                    .groupBy("car_id").agg(F.count(F.lit(1)).alias("rows")))
-        parts.append(counted.join(deleted, "car_id", "left_semi")
-                     .select("car_id", F.lit(table).alias("table_name"), "rows"))
+        parts.append(counted.select("car_id", F.lit(table).alias("table_name"), "rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
