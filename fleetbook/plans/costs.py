@@ -415,3 +415,25 @@ def with_computed(table: str, df: DataFrame) -> DataFrame:
         "time_logs": {"hours": hours_column()},
     }
     return df.withColumns(derived.get(table, {}))
+
+VEHICLE_BUSINESS_USE_SQL = _LEDGER_CTE + """
+, logged AS (
+  SELECT car_id, year(date) AS year, sum(miles) AS logged_miles FROM time_logs
+  WHERE miles IS NOT NULL AND car_id IS NOT NULL GROUP BY 1, 2),
+c AS (
+  SELECT car_id, year(date) AS year, sum(amount) AS cost,
+         CAST(max(total_miles) - min(total_miles) AS DECIMAL(15,4)) AS total_miles
+  FROM ledger WHERE date > TIMESTAMP '2015-03-16 00:00:00' GROUP BY 1, 2),
+j AS (
+  SELECT c.car_id, c.year, c.cost, l.logged_miles, c.total_miles,
+         CASE WHEN c.total_miles IS NULL OR c.total_miles = 0 THEN NULL
+              ELSE round(l.logged_miles / CAST(c.total_miles AS DOUBLE) * 100, 2) END AS pct
+  FROM c JOIN logged l USING (car_id, year))
+SELECT car_id, year, cost, logged_miles, total_miles,
+       CASE WHEN pct IS NULL THEN NULL
+            ELSE regexp_replace(regexp_replace(printf('%.2f', pct), '0+$', ''), '\\.$', '') || '%'
+       END AS percent_business,
+       CASE WHEN total_miles IS NULL OR total_miles = 0 THEN NULL
+            ELSE CAST(cost AS DOUBLE) * logged_miles / CAST(total_miles AS DOUBLE) END AS expense
+FROM j
+"""

@@ -434,3 +434,118 @@ def validate_terms_rules(records: DataFrame) -> DataFrame:
     terms = conformed_snapshot(records, TERMS, file_name=None)
     with_rules = terms.where(F.col("rules").isNotNull())
     return with_rules.select("line_no", "term_id", well_formed("rules").alias("is_valid"))
+
+
+# ---------------------------------------------------------------- SQL of the results
+
+_CARS_FILE = "'[Vehicles].[Cars].json'"
+
+CONFORM_CAR_SNAPSHOT_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT ON (line_no) line_no, record FROM snapshot_records WHERE file_name = {_CARS_FILE}),
+t AS (
+  SELECT line_no,
+    json_extract_string(record, '$.car_id') AS car_id_t,
+    json_extract_string(record, '$.driver_id') AS driver_id_t,
+    json_extract_string(record, '$.make') AS make,
+    json_extract_string(record, '$.model') AS model,
+    json_extract_string(record, '$.year') AS year_t,
+    json_extract_string(record, '$.sub_model') AS sub_model,
+    json_extract_string(record, '$.starting_miles') AS miles_t,
+    json_extract_string(record, '$.notes') AS notes,
+    json_extract_string(record, '$.purchased_date') AS purchased_t,
+    json_extract_string(record, '$.sold_date') AS sold_t
+  FROM r),
+v AS (
+  SELECT *,
+    TRY_CAST(TRY_CAST(car_id_t AS DECIMAL(38,10)) AS BIGINT) AS car_id_v,
+    TRY_CAST(car_id_t AS DECIMAL(38,10)) AS car_id_d,
+    TRY_CAST(driver_id_t AS DECIMAL(38,10)) AS driver_id_d,
+    TRY_CAST(year_t AS DECIMAL(38,10)) AS year_d,
+    TRY_CAST(miles_t AS DECIMAL(38,10)) AS miles_d,
+    CASE WHEN regexp_full_match(purchased_t, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?')
+         THEN TRY_CAST(replace(purchased_t, 'T', ' ') AS TIMESTAMP) END AS purchased_v,
+    CASE WHEN regexp_full_match(sold_t, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?')
+         THEN TRY_CAST(replace(sold_t, 'T', ' ') AS TIMESTAMP) END AS sold_v
+  FROM t)
+SELECT line_no,
+  CASE WHEN car_id_d = floor(car_id_d) THEN CAST(car_id_d AS BIGINT) END AS car_id,
+  CASE WHEN driver_id_d = floor(driver_id_d) THEN CAST(driver_id_d AS BIGINT) END AS driver_id,
+  make, model,
+  CASE WHEN year_d = floor(year_d) THEN CAST(year_d AS INTEGER) END AS year,
+  sub_model,
+  CASE WHEN abs(miles_d) < 10000000000 THEN CAST(miles_d AS DECIMAL(12,2)) END AS starting_miles,
+  notes, purchased_v AS purchased_date, sold_v AS sold_date,
+  list_sort(list_distinct(list_filter([
+    CASE WHEN car_id_t IS NOT NULL AND (car_id_d IS NULL OR car_id_d <> floor(car_id_d)) THEN 'type:car_id' END,
+    CASE WHEN driver_id_t IS NOT NULL AND (driver_id_d IS NULL OR driver_id_d <> floor(driver_id_d)) THEN 'type:driver_id' END,
+    CASE WHEN driver_id_t IS NULL THEN 'null:driver_id' END,
+    CASE WHEN make IS NULL THEN 'null:make' END,
+    CASE WHEN model IS NULL THEN 'null:model' END,
+    CASE WHEN year_t IS NOT NULL AND (year_d IS NULL OR year_d <> floor(year_d)) THEN 'type:year' END,
+    CASE WHEN year_t IS NULL THEN 'null:year' END,
+    CASE WHEN miles_t IS NOT NULL AND miles_d IS NULL THEN 'type:starting_miles' END,
+    CASE WHEN miles_t IS NULL THEN 'null:starting_miles' END,
+    CASE WHEN miles_d IS NOT NULL AND abs(miles_d) >= 10000000000 THEN 'precision:starting_miles' END,
+    CASE WHEN length(make) > 100 THEN 'length:make' END,
+    CASE WHEN length(model) > 100 THEN 'length:model' END,
+    CASE WHEN length(sub_model) > 100 THEN 'length:sub_model' END,
+    CASE WHEN purchased_t IS NOT NULL AND purchased_v IS NULL THEN 'type:purchased_date' END,
+    CASE WHEN sold_t IS NOT NULL AND sold_v IS NULL THEN 'type:sold_date' END
+  ], lambda x: x IS NOT NULL))) AS reasons
+FROM v
+"""
+
+ROUTE_SNAPSHOT_FILES_SQL = r"""
+SELECT file_name,
+       CASE WHEN routed THEN regexp_extract(file_name, '^\[([^\]]+)\]\.\[([^\]]+)\]\.json$', 1) END AS schema_name,
+       CASE WHEN routed THEN regexp_extract(file_name, '^\[([^\]]+)\]\.\[([^\]]+)\]\.json$', 2) END AS table_name,
+       routed, records
+FROM (SELECT file_name, count(*) AS records,
+             regexp_full_match(file_name, '.*\.json') AND
+             regexp_full_match(file_name, '\[([^\]]+)\]\.\[([^\]]+)\]\.json') AS routed
+      FROM snapshot_records GROUP BY file_name)
+"""
+
+DELETE_ABSENT_CARS_SQL = f"""
+SELECT * FROM cars WHERE car_id IN (
+  SELECT CASE WHEN d = floor(d) THEN CAST(d AS BIGINT) END
+  FROM (SELECT TRY_CAST(json_extract_string(record, '$.car_id') AS DECIMAL(38,10)) AS d
+        FROM snapshot_records WHERE file_name = {_CARS_FILE}))
+"""
+
+ORPHAN_CAR_REFERENCES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, {i} AS row_id, car_id FROM {t} "
+    f"WHERE car_id IS NOT NULL AND car_id NOT IN (SELECT car_id FROM cars WHERE car_id IS NOT NULL)"
+    for t, i in CAR_CHILDREN.items())
+
+OVERLAY_DRIVER_SNAPSHOT_SQL = """
+WITH s AS (
+  SELECT CASE WHEN d = floor(d) THEN CAST(d AS BIGINT) END AS driver_id, name, user_id
+  FROM (SELECT DISTINCT ON (line_no) line_no,
+               TRY_CAST(json_extract_string(record, '$.driver_id') AS DECIMAL(38,10)) AS d,
+               json_extract_string(record, '$.name') AS name,
+               json_extract_string(record, '$.user_id') AS user_id
+        FROM snapshot_records WHERE file_name = '[Vehicles].[Drivers].json'))
+SELECT driver_id, name, user_id, 'snapshot' AS source FROM s WHERE driver_id IS NOT NULL
+UNION ALL
+SELECT driver_id, name, user_id, 'table' FROM drivers
+WHERE driver_id IS NULL OR driver_id NOT IN (SELECT driver_id FROM s WHERE driver_id IS NOT NULL)
+"""
+
+SNAPSHOT_DUPLICATE_KEYS_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT ON (file_name, line_no) file_name, line_no, record,
+         regexp_extract(file_name, '^\[([^\]]+)\]\.\[([^\]]+)\]\.json$', 2) AS tbl
+  FROM snapshot_records
+  WHERE regexp_full_match(file_name, '\[([^\]]+)\]\.\[([^\]]+)\]\.json')),
+k AS (
+  SELECT file_name, record,
+         TRY_CAST(json_extract_string(record, CASE tbl WHEN 'Cars' THEN '$.car_id'
+                                                       WHEN 'Drivers' THEN '$.driver_id'
+                                                       ELSE '$.term_id' END) AS DECIMAL(38,10)) AS d
+  FROM r WHERE tbl IN ('Cars', 'Drivers', 'Terms'))
+SELECT file_name, CASE WHEN d = floor(d) THEN CAST(d AS BIGINT) END AS key_value,
+       count(*) AS copies, count(DISTINCT record) AS distinct_records
+FROM k GROUP BY 1, 2 HAVING count(*) > 1
+"""

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from fleetbook import jobs
-from fleetbook.plans import costs, fleet, fuel, hours, loans
+from fleetbook.plans import costs, fleet, fuel, hours, loans, sync
 
 from .conftest import data_root
 from .oracle import compare
@@ -48,6 +48,13 @@ CASES = {
     "duplicate_fill_up_entries": fuel.DUPLICATE_FILL_UP_ENTRIES_SQL,
     "car_service_history_text": fleet.CAR_SERVICE_HISTORY_TEXT_SQL,
     "driver_car_purchase_rank": fleet.DRIVER_CAR_PURCHASE_RANK_SQL,
+    "vehicle_business_use": costs.VEHICLE_BUSINESS_USE_SQL,
+    "conform_car_snapshot": sync.CONFORM_CAR_SNAPSHOT_SQL,
+    "route_snapshot_files": sync.ROUTE_SNAPSHOT_FILES_SQL,
+    "delete_absent_cars": sync.DELETE_ABSENT_CARS_SQL,
+    "orphan_car_references": sync.ORPHAN_CAR_REFERENCES_SQL,
+    "overlay_driver_snapshot": sync.OVERLAY_DRIVER_SNAPSHOT_SQL,
+    "snapshot_duplicate_keys": sync.SNAPSHOT_DUPLICATE_KEYS_SQL,
 }
 
 

@@ -66,3 +66,22 @@ def test_read_array_snapshot_files(spark, tmp_path):
     assert rows[0].file_name == "[Vehicles].[Cars].json"
     typed = sync.conform_car_snapshot(rec)
     assert typed.where(F.size("reasons") == 0).count() == 2
+
+
+def test_delete_blockers_and_orphans(spark):
+    import datetime as dt
+    import decimal
+    car = (1, 1, "Varda", "Orro", 2001, None, decimal.Decimal("1.50"), None,
+           dt.datetime(2010, 1, 2), None)
+    cars = spark.createDataFrame([car, (2, *car[1:]), (3, *car[1:])], CARS.schema)
+    rec = records(spark, snapshot_rows([], [dict(CAR, car_id=1, purchased_date="2010-01-02T00:00:00")]))
+    children = empty_children(spark)
+    children["fill_ups"] = spark.createDataFrame([(10, 2), (11, 2), (12, 1), (13, None), (14, 9)],
+                                                 "fill_up_id bigint, car_id bigint")
+    children["oil_changes"] = spark.createDataFrame([(20, 3)], "oil_change_id bigint, car_id bigint")
+    got = sorted((r.car_id, r.table_name, r.rows) for r in
+                 sync.car_delete_blockers(cars, rec, children).collect())
+    assert got == [(2, "fill_ups", 2), (3, "oil_changes", 1)]
+    orphaned = sorted((r.table_name, r.row_id, r.car_id) for r in
+                      sync.orphan_car_references(cars, children).collect())
+    assert orphaned == [("fill_ups", 14, 9)]
