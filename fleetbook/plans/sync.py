@@ -549,3 +549,95 @@ SELECT file_name, CASE WHEN d = floor(d) THEN CAST(d AS BIGINT) END AS key_value
        count(*) AS copies, count(DISTINCT record) AS distinct_records
 FROM k GROUP BY 1, 2 HAVING count(*) > 1
 """
+
+_CAR_COLS = ", ".join(CAR_COLUMNS)
+_STRUCT_NEW = "struct_pack(" + ", ".join(f"{c} := n.{c}" for c in CAR_COLUMNS) + ")"
+_STRUCT_OLD = "struct_pack(" + ", ".join(f"{c} := o.{c}" for c in CAR_COLUMNS) + ")"
+_NULL_STRUCT = "CAST(NULL AS STRUCT(" + ", ".join(
+    f"{f.name} {t}" for f, t in zip(CARS.schema.fields,
+                                    ["BIGINT", "BIGINT", "VARCHAR", "VARCHAR", "INTEGER",
+                                     "VARCHAR", "DECIMAL(12,2)", "VARCHAR", "TIMESTAMP",
+                                     "TIMESTAMP"])) + "))"
+_SAME_VALUES = " AND ".join(f"u.{c} IS NOT DISTINCT FROM c.{c}" for c in CAR_COLUMNS
+                            if c != "car_id")
+_ANY_CHANGE = " OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in CAR_COLUMNS if c != "car_id")
+
+CARS_CHANGE_FEED_SQL = f"""
+WITH rows AS ({CONFORM_CAR_SNAPSHOT_SQL}),
+valid AS (SELECT {_CAR_COLS}, min(line_no) AS line_no FROM rows WHERE len(reasons) = 0
+          GROUP BY ALL),
+conflicts AS (SELECT car_id FROM valid WHERE car_id IS NOT NULL GROUP BY car_id
+              HAVING count(*) > 1),
+keyed AS (SELECT * FROM valid WHERE car_id IS NOT NULL
+          AND car_id NOT IN (SELECT car_id FROM conflicts)),
+unkeyed AS (SELECT * FROM valid WHERE car_id IS NULL),
+known AS (SELECT c.car_id FROM cars c JOIN unkeyed u ON {_SAME_VALUES}),
+fresh AS (SELECT u.* FROM unkeyed u WHERE NOT EXISTS (SELECT 1 FROM cars c WHERE {_SAME_VALUES})),
+top AS (SELECT coalesce(max(car_id), 0) AS m FROM (SELECT car_id FROM cars UNION ALL
+                                                    SELECT car_id FROM rows)),
+numbered AS (SELECT (SELECT m FROM top) + row_number() OVER (ORDER BY line_no) AS new_id, *
+             FROM fresh),
+mentioned AS (SELECT car_id FROM rows WHERE car_id IS NOT NULL UNION SELECT car_id FROM known)
+SELECT 'UPDATE' AS action, o.car_id, {_STRUCT_NEW} AS inserted, {_STRUCT_OLD} AS deleted
+FROM cars o JOIN keyed n USING (car_id) WHERE {_ANY_CHANGE}
+UNION ALL
+SELECT 'DELETE', o.car_id, {_NULL_STRUCT}, {_STRUCT_OLD}
+FROM cars o WHERE o.car_id NOT IN (SELECT car_id FROM mentioned)
+UNION ALL
+SELECT 'INSERT', n.car_id, {_STRUCT_NEW}, {_NULL_STRUCT}
+FROM keyed n WHERE n.car_id NOT IN (SELECT car_id FROM cars WHERE car_id IS NOT NULL)
+UNION ALL
+SELECT 'INSERT', n.new_id, struct_pack(car_id := n.new_id, {", ".join(f"{c} := n.{c}" for c in CAR_COLUMNS if c != "car_id")}),
+       {_NULL_STRUCT}
+FROM numbered n
+"""
+
+SYNC_CARS_FROM_SNAPSHOT_SQL = f"""
+WITH feed AS ({CARS_CHANGE_FEED_SQL})
+SELECT * FROM cars WHERE car_id NOT IN (SELECT car_id FROM feed WHERE action <> 'INSERT')
+UNION ALL
+SELECT unnest(inserted) FROM feed WHERE action IN ('INSERT', 'UPDATE')
+"""
+
+_TEXT = {f.name for f in CARS.schema.fields if isinstance(f.dataType, StringType)}
+_SQL_CHANGE = " OR ".join(
+    (f"coalesce(lower(rtrim(o.{c}, ' ')) <> lower(rtrim(n.{c}, ' ')), false)" if c in _TEXT
+     else f"coalesce(o.{c} <> n.{c}, false)")
+    for c in CAR_COLUMNS if c != "car_id")
+
+CARS_CHANGE_FEED_SQL_COMPARE_SQL = CARS_CHANGE_FEED_SQL.replace(
+    f"WHERE {_ANY_CHANGE}", f"WHERE {_SQL_CHANGE}")
+
+DRIVERS_CHANGE_FEED_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (line_no) line_no,
+         json_extract_string(record, '$.driver_id') AS id_t,
+         TRY_CAST(json_extract_string(record, '$.driver_id') AS DECIMAL(38,10)) AS id_d,
+         json_extract_string(record, '$.name') AS name,
+         upper(json_extract_string(record, '$.user_id')) AS user_id
+  FROM snapshot_records WHERE file_name = '[Vehicles].[Drivers].json'),
+rows AS (
+  SELECT line_no, CASE WHEN id_d = floor(id_d) THEN CAST(id_d AS BIGINT) END AS driver_id,
+         name, user_id,
+         (id_t IS NULL OR id_d IS NULL OR id_d <> floor(id_d) OR name IS NULL
+          OR length(name) > 256) AS bad
+  FROM r),
+valid AS (SELECT DISTINCT driver_id, name, user_id FROM rows WHERE NOT bad),
+conflicts AS (SELECT driver_id FROM valid GROUP BY driver_id HAVING count(*) > 1),
+keyed AS (SELECT * FROM valid WHERE driver_id NOT IN (SELECT driver_id FROM conflicts)),
+mentioned AS (SELECT driver_id FROM rows WHERE driver_id IS NOT NULL)
+SELECT 'UPDATE' AS action, o.driver_id,
+       struct_pack(driver_id := n.driver_id, name := n.name, user_id := n.user_id) AS inserted,
+       struct_pack(driver_id := o.driver_id, name := o.name, user_id := o.user_id) AS deleted
+FROM drivers o JOIN keyed n USING (driver_id)
+WHERE o.name IS DISTINCT FROM n.name OR upper(o.user_id) IS DISTINCT FROM n.user_id
+UNION ALL
+SELECT 'DELETE', o.driver_id, CAST(NULL AS STRUCT(driver_id BIGINT, name VARCHAR, user_id VARCHAR)),
+       struct_pack(driver_id := o.driver_id, name := o.name, user_id := o.user_id)
+FROM drivers o WHERE o.driver_id NOT IN (SELECT driver_id FROM mentioned)
+UNION ALL
+SELECT 'INSERT', n.driver_id,
+       struct_pack(driver_id := n.driver_id, name := n.name, user_id := n.user_id),
+       CAST(NULL AS STRUCT(driver_id BIGINT, name VARCHAR, user_id VARCHAR))
+FROM keyed n WHERE n.driver_id NOT IN (SELECT driver_id FROM drivers WHERE driver_id IS NOT NULL)
+"""

@@ -25,6 +25,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, dt.datetime):

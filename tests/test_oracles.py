@@ -55,6 +55,10 @@ CASES = {
     "orphan_car_references": sync.ORPHAN_CAR_REFERENCES_SQL,
     "overlay_driver_snapshot": sync.OVERLAY_DRIVER_SNAPSHOT_SQL,
     "snapshot_duplicate_keys": sync.SNAPSHOT_DUPLICATE_KEYS_SQL,
+    "cars_change_feed": sync.CARS_CHANGE_FEED_SQL,
+    "cars_change_feed_sql_compare": sync.CARS_CHANGE_FEED_SQL_COMPARE_SQL,
+    "sync_cars_from_snapshot": sync.SYNC_CARS_FROM_SNAPSHOT_SQL,
+    "drivers_change_feed": sync.DRIVERS_CHANGE_FEED_SQL,
 }
 
 
