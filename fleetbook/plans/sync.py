@@ -641,3 +641,42 @@ SELECT 'INSERT', n.driver_id,
        CAST(NULL AS STRUCT(driver_id BIGINT, name VARCHAR, user_id VARCHAR))
 FROM keyed n WHERE n.driver_id NOT IN (SELECT driver_id FROM drivers WHERE driver_id IS NOT NULL)
 """
+
+UPDATE_CHANGED_CARS_SQL = f"""
+WITH feed AS ({CARS_CHANGE_FEED_SQL})
+SELECT * FROM cars WHERE car_id NOT IN (SELECT car_id FROM feed WHERE action = 'UPDATE')
+UNION ALL
+SELECT unnest(inserted) FROM feed WHERE action = 'UPDATE'
+"""
+
+INSERT_MISSING_CARS_SQL = f"""
+WITH feed AS ({CARS_CHANGE_FEED_SQL})
+SELECT * FROM cars
+UNION ALL
+SELECT unnest(inserted) FROM feed WHERE action = 'INSERT'
+"""
+
+ASSIGN_CAR_IDS_SQL = f"""
+WITH rows AS ({CONFORM_CAR_SNAPSHOT_SQL}),
+unkeyed AS (SELECT min(line_no) AS line_no FROM rows WHERE len(reasons) = 0 AND car_id IS NULL
+            GROUP BY {", ".join(c for c in CAR_COLUMNS)}),
+top AS (SELECT coalesce(max(car_id), 0) AS m FROM (SELECT car_id FROM cars UNION ALL
+                                                    SELECT car_id FROM rows))
+SELECT line_no, (SELECT m FROM top) + row_number() OVER (ORDER BY line_no) AS car_id FROM unkeyed
+"""
+
+ORPHAN_CAR_DRIVERS_SQL = f"""
+WITH synced_cars AS ({SYNC_CARS_FROM_SNAPSHOT_SQL}),
+dfeed AS ({DRIVERS_CHANGE_FEED_SQL}),
+synced_drivers AS (
+  SELECT driver_id FROM drivers
+  WHERE driver_id NOT IN (SELECT driver_id FROM dfeed WHERE action <> 'INSERT')
+  UNION ALL SELECT inserted.driver_id FROM dfeed WHERE action IN ('INSERT', 'UPDATE'))
+SELECT 'current' AS stage, car_id, driver_id FROM cars
+WHERE driver_id IS NOT NULL AND driver_id NOT IN (SELECT driver_id FROM drivers
+                                                   WHERE driver_id IS NOT NULL)
+UNION ALL
+SELECT 'synced', car_id, driver_id FROM synced_cars
+WHERE driver_id IS NOT NULL AND driver_id NOT IN (SELECT driver_id FROM synced_drivers
+                                                   WHERE driver_id IS NOT NULL)
+"""

@@ -59,6 +59,10 @@ CASES = {
     "cars_change_feed_sql_compare": sync.CARS_CHANGE_FEED_SQL_COMPARE_SQL,
     "sync_cars_from_snapshot": sync.SYNC_CARS_FROM_SNAPSHOT_SQL,
     "drivers_change_feed": sync.DRIVERS_CHANGE_FEED_SQL,
+    "update_changed_cars": sync.UPDATE_CHANGED_CARS_SQL,
+    "insert_missing_cars": sync.INSERT_MISSING_CARS_SQL,
+    "assign_car_ids": sync.ASSIGN_CAR_IDS_SQL,
+    "orphan_car_drivers": sync.ORPHAN_CAR_DRIVERS_SQL,
 }
 
 
