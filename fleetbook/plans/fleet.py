@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetbook.functions import money
 from fleetbook.operators.relational import ordered_concat
+from fleetbook.operators.scan import dense_rank
 
 
 def car_service_history_text(other_services: DataFrame) -> DataFrame:
@@ -21,10 +22,13 @@ def car_service_history_text(other_services: DataFrame) -> DataFrame:
 
 
 def driver_car_purchase_rank(cars: DataFrame) -> DataFrame:
-    """Dense rank of purchase date within each driver's cars, NULL dates first."""
-    w = Window.partitionBy("driver_id").orderBy(F.col("purchased_date").asc_nulls_first())
-    return cars.select("car_id", "driver_id", F.dense_rank().over(w).cast("int")
-                       .alias("purchase_rank"))
+    """Dense rank of purchase date within each driver's cars, NULL dates first.
+
+    Built from skew-safe scans rather than a window per driver, so a driver
+    with a large share of all cars is still split across tasks."""
+    base = cars.select("car_id", "driver_id", "purchased_date")
+    ranked = dense_rank(base, ["driver_id"], "purchased_date", "car_id", "purchase_rank")
+    return ranked.select("car_id", "driver_id", "purchase_rank")
 
 
 def _economy(fill_ups: DataFrame) -> DataFrame:

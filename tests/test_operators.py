@@ -69,3 +69,15 @@ def test_with_computed_and_nested_json(spark):
         cars, "car_id", {"fill_ups": (fu, ["fill_up_id"], ["fill_up_id", "gallons"])}).collect()}
     assert got[2] == {"car_id": 2, "make": "B"}
     assert got[1]["fill_ups"] == [{"fill_up_id": 1, "gallons": 4.0}]
+
+
+def test_dense_rank_matches_window_on_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from fleetbook.operators.scan import dense_rank
+    rows = [(i, 1 if i % 4 else 2 + i % 5, None if i % 17 == 0 else i % 40) for i in range(1, 1501)]
+    df = spark.createDataFrame(rows, "id long, g long, v long").repartition(6)
+    got = dense_rank(df, ["g"], "v", "id", "r").select("id", "r")
+    w = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_first())
+    want = df.select("id", F.dense_rank().over(w).cast("int").alias("r"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
