@@ -443,3 +443,9 @@ def stream_snapshot_validation(spark, folder):
     """Car snapshot objects validated as they stream in."""
     return streams.stream_snapshot_validation(spark, folder,
                                               fresh_folder(spark, "snapshot-validation"))
+
+
+def unmatched_station_names(spark, folder):
+    """Fill-up station texts that name no station, with usage counts and dates."""
+    t = _reader(spark, folder)
+    return fuel.unmatched_station_names(t("fill_ups"), t("stations"))

@@ -188,3 +188,23 @@ SELECT car_id, date, gallons, cost_per_gallon, total_miles, count(*) AS copies,
        list_sort(list(fill_up_id)) AS fill_up_ids, min(fill_up_id) AS keep_id
 FROM fill_ups GROUP BY 1, 2, 3, 4, 5 HAVING count(*) > 1
 """
+
+
+def unmatched_station_names(fill_ups: DataFrame, stations: DataFrame) -> DataFrame:
+    """Fill-up station texts that match no station under the name rule, with
+    how many fill-ups use each and when: the names to fix or add to stations.
+    Texts are grouped as written after trimming trailing spaces."""
+    st = stations.select(F.col("name").alias("station_name"))
+    missing = fill_ups.join(st, name_match(fill_ups["station"], st["station_name"]), "left_anti")
+    return missing.groupBy(F.rtrim("station").alias("station")).agg(
+        F.count(F.lit(1)).alias("fill_ups"), F.count_distinct("car_id").alias("cars"),
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+
+
+UNMATCHED_STATION_NAMES_SQL = f"""
+SELECT rtrim(f.station, ' ') AS station, count(*) AS fill_ups, count(DISTINCT f.car_id) AS cars,
+       min(f.date) AS first_date, max(f.date) AS last_date
+FROM fill_ups f
+WHERE NOT EXISTS (SELECT 1 FROM stations s WHERE {_MATCH_SQL})
+GROUP BY 1
+"""

@@ -63,6 +63,7 @@ CASES = {
     "insert_missing_cars": sync.INSERT_MISSING_CARS_SQL,
     "assign_car_ids": sync.ASSIGN_CAR_IDS_SQL,
     "orphan_car_drivers": sync.ORPHAN_CAR_DRIVERS_SQL,
+    "unmatched_station_names": fuel.UNMATCHED_STATION_NAMES_SQL,
 }
 
 
