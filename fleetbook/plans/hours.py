@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fleetbook.functions.timecalc import day_name, sunday_week, week_start, worked_hours
 from fleetbook.operators.merge import update_from_join
 from fleetbook.operators.numbering import global_row_number
+from fleetbook.session import write_once
 
 SATURDAY_PROJECTS = (1,)
 WEEKDAYS = ("saturday", "sunday", "monday", "tuesday", "wednesday", "thursday", "friday")
@@ -152,13 +153,13 @@ def post_periods(spark: SparkSession, logs: DataFrame, out: str,
                  saturday_projects: Sequence[int] = SATURDAY_PROJECTS) -> DataFrame:
     """Post unposted logs, writing ``out/headers`` first and then the relinked
     logs to ``out/time_logs``. Header ids are a pure function of the input,
-    so a rerun after a stop rewrites the same rows."""
+    so a rerun after a stop keeps what was completed and finishes the rest."""
     headers_path, logs_path = f"{out}/headers", f"{out}/time_logs"
-    new_period_headers(logs, saturday_projects).write.mode("overwrite").parquet(headers_path)
+    write_once(new_period_headers(logs, saturday_projects), headers_path)
     written = spark.read.parquet(headers_path)
     headers = existing_headers(logs).select("reported_time_log_id", *PERIOD_KEY) \
         .unionByName(written.select("reported_time_log_id", *PERIOD_KEY))
-    link_logs(logs, headers).write.mode("overwrite").parquet(logs_path)
+    write_once(link_logs(logs, headers), logs_path)
     return spark.read.parquet(logs_path)
 
 

@@ -23,7 +23,7 @@ from fleetbook.operators.integrity import duplicate_keys, orphans, typed_value
 from fleetbook.operators.relational import override_union
 from fleetbook.sources.snapshot import (conformed_snapshot, read_snapshot_files,
                                        snapshot_key_values)
-from fleetbook.session import checkpoint_root
+from fleetbook.session import checkpoint_root, write_once
 from fleetbook.tables import CAR_CHILDREN, CARS, DRIVERS, TERMS
 
 CAR_COLUMNS = CARS.columns
@@ -353,8 +353,8 @@ def apply_sync(spark, snapshot: str, table: str, out: str, kind: str = "cars") -
         new, held = sync_drivers(current, records), quarantined_drivers(records)
     else:
         raise ValueError(f"no sync for {kind!r}")
-    held.write.mode("overwrite").parquet(f"{out}/quarantine")
-    new.write.mode("overwrite").parquet(f"{out}/{kind}")
+    write_once(held, f"{out}/quarantine")
+    write_once(new, f"{out}/{kind}")
     return spark.read.parquet(f"{out}/{kind}")
 
 
@@ -387,8 +387,8 @@ def sync_vehicle_tables(spark, drivers: DataFrame, cars: DataFrame, records: Dat
     driver_src, car_src = driver_snapshot(records), car_snapshot(records)
     driver_classes = _materialized(classify_drivers(drivers, records, src=driver_src))
     car_classes = _materialized(classify_cars(cars, records, src=car_src))
-    merge.merged_rows(driver_classes).write.mode("overwrite").parquet(f"{staging}/drivers")
-    merge.merged_rows(car_classes).write.mode("overwrite").parquet(f"{staging}/cars")
+    write_once(merge.merged_rows(driver_classes), f"{staging}/drivers")
+    write_once(merge.merged_rows(car_classes), f"{staging}/cars")
     new_drivers = spark.read.parquet(f"{staging}/drivers")
     new_cars = spark.read.parquet(f"{staging}/cars")
 
@@ -422,8 +422,8 @@ def sync_vehicle_tables(spark, drivers: DataFrame, cars: DataFrame, records: Dat
     problems = problems.checkpoint(eager=True)
     clean = problems.agg(F.sum("count")).first()[0] == 0
     if clean:
-        new_drivers.write.mode("overwrite").parquet(f"{out}/drivers")
-        new_cars.write.mode("overwrite").parquet(f"{out}/cars")
+        write_once(new_drivers, f"{out}/drivers")
+        write_once(new_cars, f"{out}/cars")
     published = spark.createDataFrame([("all", "PUBLISHED", 1 if clean else 0)],
                                       "table_name string, action string, count bigint")
     return counts.unionByName(problems).unionByName(published)

@@ -34,3 +34,28 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the checkpoint root for one run of a job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a completed write (its ``_SUCCESS`` marker)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
+def write_once(df, path: str, fmt: str = "parquet", **options) -> bool:
+    """Write ``df`` to ``path`` unless a completed write is already there.
+
+    Nothing is ever deleted: a folder left by a stopped attempt holds only
+    the hidden ``_temporary`` files of that attempt, so the write appends
+    into it; a folder with a completed write is kept as it is, which makes a
+    rerun of a deterministic job a no-op. Returns whether it wrote.
+    """
+    if is_committed(df.sparkSession, path):
+        return False
+    writer = df.write.mode("append").format(fmt)
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    writer.save(path)
+    return True

@@ -9,6 +9,7 @@ through the Spark driver.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fleetbook.functions.text import json_ready, value_text, xml_escape
+from fleetbook.session import write_once
 
 
 def snapshot_json(df: DataFrame, key: str) -> DataFrame:
@@ -25,12 +27,16 @@ def snapshot_json(df: DataFrame, key: str) -> DataFrame:
 
 
 def write_snapshot(df: DataFrame, path: str) -> int:
-    """Write ``df`` as a JSON-lines folder, replacing a partial earlier run;
-    return the number of objects written."""
-    seen = Observation(f"written-{abs(hash(path))}")
-    json_ready(df).observe(seen, F.count(F.lit(1)).alias("rows")) \
-        .write.mode("overwrite").json(path)
-    return int(seen.get["rows"])
+    """Write ``df`` as a JSON-lines folder and return the objects written.
+
+    A folder left by a stopped run is completed in place; a folder that
+    already holds a completed snapshot is kept, and its objects are counted.
+    """
+    seen = Observation(f"written-{uuid.uuid4().hex}")
+    observed = json_ready(df).observe(seen, F.count(F.lit(1)).alias("rows"))
+    if write_once(observed, path, "json"):
+        return int(seen.get["rows"])
+    return df.sparkSession.read.text(path).count()
 
 
 EXPORT_STATUS = StructType([StructField("table_name", StringType()),
@@ -88,7 +94,7 @@ def xml_rows(df: DataFrame, key: str, tag: str = "row") -> DataFrame:
 
 def write_xml_rows(rows: DataFrame, path: str) -> None:
     """Write the ``xml`` column as text lines, one element per line."""
-    rows.select("xml").write.mode("overwrite").text(path)
+    write_once(rows.select("xml"), path, "text")
 
 
 def write_xml_rows_with_spark(df: DataFrame, path: str, row_tag: str = "row",
@@ -96,8 +102,7 @@ def write_xml_rows_with_spark(df: DataFrame, path: str, row_tag: str = "row",
     """Spark's XML writer with every column as an attribute (prefixed ``_``):
     one root element per part file wrapping one ``row_tag`` element per row."""
     renamed = json_ready(df).select(*[F.col(c).alias(f"_{c}") for c in df.columns])
-    (renamed.write.mode("overwrite").format("xml").option("rowTag", row_tag)
-     .option("rootTag", root_tag).option("attributePrefix", "_").save(path))
+    write_once(renamed, path, "xml", rowTag=row_tag, rootTag=root_tag, attributePrefix="_")
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str,

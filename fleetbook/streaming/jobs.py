@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetbook.functions import money
 from fleetbook.plans.costs import cost_ledger
 from fleetbook.plans.loans import account_currency, net_amount
+from fleetbook.session import write_once
 from fleetbook.sources.snapshot import conformed_snapshot
 from fleetbook.tables import CARS, SNAPSHOT_FILES
 
@@ -31,10 +32,12 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema,
 
 def _batch_writer(outputs):
     """foreachBatch function writing each named output to
-    ``<path>/batch_id=<id>``, replacing a partial earlier attempt."""
+    ``<path>/batch_id=<id>``. A replayed batch holds the same rows, so an
+    output already completed for that batch is kept and a stopped one is
+    finished."""
     def write(batch: DataFrame, batch_id: int) -> None:
         for path, select in outputs:
-            select(batch).write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+            write_once(select(batch), f"{path}/{BATCH}={batch_id}")
     return write
 
 

@@ -119,3 +119,15 @@ def test_invoice_without_rate_has_totals(spark):
     root = ET.fromstring(doc.xml)
     assert [c.tag for c in root] == ["line-item-total", "tracked-time", "tracked-time-total"]
     assert root.find("tracked-time-total").attrib == {"hours": "1.5"}
+
+
+def test_export_rerun_keeps_completed_snapshots(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="export-")
+    tables = {"cars": read_table(spark, sf0001, "cars"),
+              "drivers": read_table(spark, sf0001, "drivers")}
+    first = {r.table_name: r.rows for r in export.export_tables(spark, tables, out).collect()}
+    again = {r.table_name: r.rows for r in export.export_tables(spark, tables, out).collect()}
+    assert first == again
+    for name, df in tables.items():
+        back = export.read_snapshot(spark, f"{out}/{name}", df.schema)
+        assert back.count() == df.count()
