@@ -27,5 +27,5 @@ def test_plan_shape(spark, sf0001, name):
         assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_every_contracted_job_is_listed():
+def test_every_job_is_checked_or_writes():
     assert len(LAZY) + len(WRITING) >= 69
