@@ -43,7 +43,6 @@ TIRE_ATTRS = [("tire_id", "id"), ("date", "date"), ("miles", "miles"), ("make",
               ("warranty_months", "warranty-months"), ("warranty_miles", "warranty-miles"),
               ("note", "note"), ("expire_date", "expire-date"), ("expire_miles", "expire-miles")]
 
-ELEMENT_COLUMNS = ["doc_id", "position", "group_id", "section", "item_id", "xml"]
 OPEN, BODY, CLOSE = 0, 1, 2
 
 

@@ -315,12 +315,6 @@ def snapshot_duplicate_keys(records: DataFrame, routes: DataFrame) -> DataFrame:
     return counted.where("copies > 1")
 
 
-def duplicate_id_counts(table: DataFrame, key: str) -> DataFrame:
-    """Surplus rows per repeated key value (and NULL keys), summed."""
-    return duplicate_keys(table, [key]).agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0))
-                                            .alias("surplus"))
-
-
 # ---------------------------------------------------------------- applying a sync
 
 def load_snapshot_records(spark, snapshot: str) -> DataFrame:

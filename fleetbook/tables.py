@@ -44,8 +44,6 @@ def _schema(*fields: tuple[str, DataType]) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
 
 
-D14_4 = DecimalType(14, 4)
-
 CARS = TableSpec(
     name="cars",
     schema=_schema(("car_id", LongType()), ("driver_id", LongType()),
@@ -78,8 +76,6 @@ TERMS = TableSpec(
     max_length={"name": 50},
 )
 
-LOAN_TRANSACTIONS_DEFAULTS = {"currency": "USD"}
-
 # Tables whose car_id column refers to cars, with the name of their id column.
 CAR_CHILDREN: dict[str, str] = {
     "fill_ups": "fill_up_id",

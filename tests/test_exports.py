@@ -131,3 +131,13 @@ def test_export_rerun_keeps_completed_snapshots(spark, sf0001):
     for name, df in tables.items():
         back = export.read_snapshot(spark, f"{out}/{name}", df.schema)
         assert back.count() == df.count()
+
+
+def test_spark_xml_writer_rows(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="xml-") + "/cars"
+    cars = read_table(spark, sf0001, "cars")
+    export.write_xml_rows_with_spark(cars, out)
+    back = spark.read.format("xml").option("rowTag", "row").option("attributePrefix", "_") \
+        .load(out)
+    assert back.count() == cars.count()
+    assert sorted(r._car_id for r in back.collect()) == sorted(r.car_id for r in cars.collect())
