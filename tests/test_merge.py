@@ -186,3 +186,25 @@ def test_route_files(spark):
     assert got["[Vehicles].[Cars].json"] == (True, "Vehicles", "Cars", 2)
     assert got["[Vehicles].[Cars].json.bak"] == (False, None, None, 1)
     assert got["notes.txt"][0] is False
+
+
+def test_conform_odd_values(spark):
+    # Made-up snapshot objects with unusual but legal or illegal values.
+    objs = [dict(CAR, car_id="11"),                                   # id as text
+            dict(CAR, car_id=12, driver_id=7.0),                       # whole number as float
+            dict(CAR, car_id=13, driver_id=7.5),                       # not a whole number
+            dict(CAR, car_id=14, year=3000000000),                     # out of int range
+            dict(CAR, car_id=15, make=None),                           # JSON null
+            dict(CAR, car_id=16, starting_miles="1e3"),                # exponent as text
+            dict(CAR, car_id=17, purchased_date="2010-01-02T03:04:05.25"),
+            dict(CAR, car_id=18, sold_date="2010-01-02")]              # no time part
+    rows = {r.line_no: r for r in sync.conform_car_snapshot(
+        records(spark, "[Vehicles].[Cars].json", objs)).collect()}
+    assert rows[1].car_id == 11 and rows[1].reasons == []
+    assert rows[2].driver_id == 7 and rows[2].reasons == []
+    assert rows[3].reasons == ["type:driver_id"] and rows[3].driver_id is None
+    assert rows[4].reasons == ["type:year"]
+    assert rows[5].reasons == ["null:make"]
+    assert float(rows[6].starting_miles) == 1000.0 and rows[6].reasons == []
+    assert rows[7].purchased_date.microsecond == 250000 and rows[7].reasons == []
+    assert rows[8].reasons == ["type:sold_date"]
