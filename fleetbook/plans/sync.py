@@ -674,3 +674,59 @@ SELECT 'synced', car_id, driver_id FROM synced_cars
 WHERE driver_id IS NOT NULL AND driver_id NOT IN (SELECT driver_id FROM synced_drivers
                                                    WHERE driver_id IS NOT NULL)
 """
+
+
+def sync_tables(spark, targets: dict, records: DataFrame, specs: dict, out: str,
+                references: tuple = ()) -> DataFrame:
+    """Merge several tables with their snapshot files, then check the final
+    state of all of them together and publish only if it is clean.
+
+    ``specs`` maps a table name to its ``TableSpec`` (snapshot file, key,
+    declared foreign keys); objects with a NULL key are rejected here.
+    ``references`` are extra ``(table_name, frame, column, parent)`` checks of
+    tables that are not synced but point into synced ones. Every merged table
+    is staged under ``out/staging`` before any check; when no key repeats and
+    no reference fails, each is published to ``out/<name>``. Returns
+    ``(table_name, action, count)`` rows like ``sync_vehicle_tables``.
+    """
+    staged, counts = {}, None
+    for name, spec in specs.items():
+        key = spec.key[0]
+        src = _validated(conformed_snapshot(records, spec, key_required=True), spec.columns, key)
+        classes = _materialized(merge.classify(targets[name], src.keyed, list(spec.key),
+                                               spec.columns, protected=src.mentioned))
+        write_once(merge.merged_rows(classes), f"{out}/staging/{name}")
+        staged[name] = spark.read.parquet(f"{out}/staging/{name}")
+        part = _action_counts(spark, name, merge.change_feed(classes, key), src.quarantine)
+        counts = part if counts is None else counts.unionByName(part)
+
+    def count_row(table, action, df):
+        return df.agg(F.count(F.lit(1)).cast("bigint").alias("count")).select(
+            F.lit(table).alias("table_name"), F.lit(action).alias("action"), "count")
+
+    checks = []
+    for name, spec in specs.items():
+        key = spec.key[0]
+        surplus = duplicate_keys(staged[name], [key]).agg(
+            F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("count"))
+        checks.append(surplus.select(F.lit(name).alias("table_name"),
+                                     F.lit("DUPLICATE").alias("action"), "count"))
+        for column, (parent, parent_column) in spec.foreign_keys.items():
+            if parent in staged:
+                checks.append(count_row(name, "ORPHAN", orphans(staged[name], staged[parent],
+                                                                {column: parent_column})))
+    for table, frame, column, parent in references:
+        parent_key = specs[parent].key[0]
+        checks.append(count_row(table, "ORPHAN", orphans(frame, staged[parent],
+                                                         {column: parent_key})))
+    problems = checks[0]
+    for c in checks[1:]:
+        problems = problems.unionByName(c)
+    problems = _materialized(problems)
+    clean = problems.agg(F.sum("count")).first()[0] == 0
+    if clean:
+        for name, df in staged.items():
+            write_once(df, f"{out}/{name}")
+    published = spark.createDataFrame([("all", "PUBLISHED", 1 if clean else 0)],
+                                      "table_name string, action string, count bigint")
+    return counts.unionByName(problems).unionByName(published)

@@ -85,3 +85,26 @@ def test_delete_blockers_and_orphans(spark):
     orphaned = sorted((r.table_name, r.row_id, r.car_id) for r in
                       sync.orphan_car_references(cars, children).collect())
     assert orphaned == [("fill_ups", 14, 9)]
+
+
+def test_generic_sync_checks_declared_keys(spark, tmp_path):
+    drivers = spark.createDataFrame([(1, "Ann", None), (2, "Bo", None)], DRIVERS.schema)
+    cars = spark.createDataFrame([], CARS.schema)
+    specs = {"drivers": DRIVERS, "cars": CARS}
+    fill_ups = spark.createDataFrame([(1, 5)], "fill_up_id bigint, car_id bigint")
+    good = records(spark, snapshot_rows([{"driver_id": 1, "name": "Ann"}],
+                                        [dict(CAR, car_id=5)]))
+    out = str(tmp_path / "ok")
+    got = {(r.table_name, r.action): r["count"] for r in sync.sync_tables(
+        spark, {"drivers": drivers, "cars": cars}, good, specs, out,
+        references=(("fill_ups", fill_ups, "car_id", "cars"),)).collect()}
+    assert got[("all", "PUBLISHED")] == 1 and got[("drivers", "DELETE")] == 1
+    assert spark.read.parquet(out + "/cars").count() == 1
+    bad = records(spark, snapshot_rows([{"driver_id": 2, "name": "Bo"}], [dict(CAR, car_id=6)]))
+    out = str(tmp_path / "bad")
+    got = {(r.table_name, r.action): r["count"] for r in sync.sync_tables(
+        spark, {"drivers": drivers, "cars": cars}, bad, specs, out,
+        references=(("fill_ups", fill_ups, "car_id", "cars"),)).collect()}
+    assert got[("all", "PUBLISHED")] == 0
+    assert got[("cars", "ORPHAN")] == 1 and got[("fill_ups", "ORPHAN")] == 1
+    assert not os.path.exists(out + "/cars")
