@@ -65,7 +65,14 @@ def classify(target: DataFrame, source: DataFrame, key: Sequence[str], columns:
         return cond
 
     if protected is not None:
-        p = protected.select(*key).dropDuplicates()
+        if text_keys:
+            # One protected row per key under the collation, or a target row
+            # would match each spelling of its key.
+            groups = [(name_key(F.col(k)) if k in text_keys else F.col(k)).alias(f"_fb_g{i}")
+                      for i, k in enumerate(key)]
+            p = protected.groupBy(*groups).agg(*[F.min(k).alias(k) for k in key]).select(*key)
+        else:
+            p = protected.select(*key).dropDuplicates()
         valid_keys = s.select(*[F.col(k).alias(f"_fb_v_{k}") for k in key])
         cond = None
         for k in key:

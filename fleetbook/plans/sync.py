@@ -730,3 +730,43 @@ def sync_tables(spark, targets: dict, records: DataFrame, specs: dict, out: str,
     published = spark.createDataFrame([("all", "PUBLISHED", 1 if clean else 0)],
                                       "table_name string, action string, count bigint")
     return counts.unionByName(problems).unionByName(published)
+
+_OTHERS = [c for c in CAR_COLUMNS if c != "car_id"]
+_NK = "d.driver_id = {a}.driver_id AND d.fk_make = {a}.fk_make AND d.fk_model = {a}.fk_model " \
+      "AND d.year = {a}.year"
+
+MERGE_CARS_ON_NATURAL_KEY_SQL = f"""
+WITH rows AS ({CONFORM_CAR_SNAPSHOT_SQL}),
+valid AS (SELECT {_CAR_COLS}, min(line_no) AS line_no FROM rows WHERE len(reasons) = 0
+          GROUP BY ALL),
+k AS (SELECT *, lower(rtrim(make, ' ')) AS fk_make, lower(rtrim(model, ' ')) AS fk_model
+      FROM valid),
+conflict AS (SELECT driver_id, fk_make, fk_model, year FROM k GROUP BY ALL HAVING count(*) > 1),
+good AS (SELECT * FROM k d WHERE NOT EXISTS (SELECT 1 FROM conflict c
+                                           WHERE {_NK.format(a="c")})),
+held AS (SELECT driver_id, lower(rtrim(make, ' ')) AS fk_make, lower(rtrim(model, ' ')) AS fk_model,
+                year FROM rows WHERE len(reasons) > 0
+         UNION ALL SELECT * FROM conflict),
+t AS (SELECT *, lower(rtrim(make, ' ')) AS fk_make, lower(rtrim(model, ' ')) AS fk_model FROM cars),
+matched AS (SELECT t.car_id, {", ".join(f"g.{c}" for c in _OTHERS)}
+            FROM t JOIN good g ON t.driver_id = g.driver_id AND t.fk_make = g.fk_make
+                               AND t.fk_model = g.fk_model AND t.year = g.year),
+kept AS (SELECT {_CAR_COLS} FROM t d
+         WHERE NOT EXISTS (SELECT 1 FROM good g WHERE {_NK.format(a="g")})
+           AND EXISTS (SELECT 1 FROM held h WHERE {_NK.format(a="h")})),
+ins AS (SELECT g.* FROM good g WHERE NOT EXISTS (
+          SELECT 1 FROM t d WHERE {_NK.format(a="g")})),
+firsts AS (SELECT car_id, min(line_no) AS first_line FROM ins WHERE car_id IS NOT NULL
+           GROUP BY car_id),
+marked AS (SELECT i.*, (i.car_id IS NOT NULL AND i.car_id NOT IN (SELECT car_id FROM cars)
+                        AND i.line_no = f.first_line) AS own
+           FROM ins i LEFT JOIN firsts f USING (car_id)),
+top AS (SELECT coalesce(max(car_id), 0) AS m FROM (SELECT car_id FROM cars UNION ALL
+                                                    SELECT car_id FROM rows))
+SELECT * FROM matched
+UNION ALL SELECT * FROM kept
+UNION ALL SELECT {_CAR_COLS} FROM marked WHERE own
+UNION ALL SELECT (SELECT m FROM top) + row_number() OVER (ORDER BY line_no) AS car_id,
+                 {", ".join(_OTHERS)}
+          FROM marked WHERE NOT own
+"""

@@ -208,3 +208,13 @@ def test_conform_odd_values(spark):
     assert float(rows[6].starting_miles) == 1000.0 and rows[6].reasons == []
     assert rows[7].purchased_date.microsecond == 250000 and rows[7].reasons == []
     assert rows[8].reasons == ["type:sold_date"]
+
+
+def test_natural_key_conflict_spelled_in_two_cases(spark):
+    # Two cars share a key; the snapshot claims it twice, in different case.
+    target = cars_table(spark, [car_row(1, model="Cité"), car_row(2, model="Cité", notes="x")])
+    objs = [dict(CAR, car_id=1, model="CITÉ"), dict(CAR, car_id=2, model="Cité", notes="y")]
+    rec = records(spark, "[Vehicles].[Cars].json", objs)
+    out = sync.merge_cars_on_natural_key(target, rec)
+    assert sorted(r.car_id for r in out.collect()) == [1, 2]
+    assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in target.collect())

@@ -64,6 +64,7 @@ CASES = {
     "assign_car_ids": sync.ASSIGN_CAR_IDS_SQL,
     "orphan_car_drivers": sync.ORPHAN_CAR_DRIVERS_SQL,
     "unmatched_station_names": fuel.UNMATCHED_STATION_NAMES_SQL,
+    "merge_cars_on_natural_key": sync.MERGE_CARS_ON_NATURAL_KEY_SQL,
 }
 
 
