@@ -141,3 +141,20 @@ def test_spark_xml_writer_rows(spark, sf0001):
         .load(out)
     assert back.count() == cars.count()
     assert sorted(r._car_id for r in back.collect()) == sorted(r.car_id for r in cars.collect())
+
+
+def test_driver_cars_json_matches_rows(spark, sf001):
+    drivers, cars = read_table(spark, sf001, "drivers"), read_table(spark, sf001, "cars")
+    got = {r.driver_id: json.loads(r.json) for r in
+           documents.driver_cars_json(drivers, cars).collect()}
+    by_driver = {}
+    for c in sorted(cars.collect(), key=lambda r: r.car_id):
+        item = {k: c[k] for k in ("car_id", "make", "model", "year", "sub_model")
+                if c[k] is not None}
+        by_driver.setdefault(c.driver_id, []).append(item)
+    for d in drivers.collect():
+        want = {k: d[k] for k in ("driver_id", "name", "user_id") if d[k] is not None}
+        if d.driver_id in by_driver:
+            want["cars"] = by_driver[d.driver_id]
+        assert got[d.driver_id] == want
+    assert len(got) == drivers.count()
