@@ -65,6 +65,7 @@ CASES = {
     "orphan_car_drivers": sync.ORPHAN_CAR_DRIVERS_SQL,
     "unmatched_station_names": fuel.UNMATCHED_STATION_NAMES_SQL,
     "merge_cars_on_natural_key": sync.MERGE_CARS_ON_NATURAL_KEY_SQL,
+    "loan_transaction_chains": loans.LOAN_TRANSACTION_CHAINS_SQL,
 }
 
 
