@@ -208,3 +208,23 @@ FROM fill_ups f
 WHERE NOT EXISTS (SELECT 1 FROM stations s WHERE {_MATCH_SQL})
 GROUP BY 1
 """
+
+STATION_ALIAS_GROUPS_SQL = """
+WITH RECURSIVE s AS (
+  SELECT station_id, lower(trim(name)) AS nm,
+         CASE WHEN address1 IS NOT NULL AND zip_code IS NOT NULL
+              THEN lower(trim(address1)) || chr(1) || lower(trim(zip_code)) END AS ad
+  FROM stations),
+hub AS (
+  SELECT s.station_id AS a, h.m AS b FROM s
+  JOIN (SELECT nm, min(station_id) AS m FROM s WHERE nm IS NOT NULL GROUP BY nm) h USING (nm)
+  UNION ALL
+  SELECT s.station_id, h.m FROM s
+  JOIN (SELECT ad, min(station_id) AS m FROM s WHERE ad IS NOT NULL GROUP BY ad) h USING (ad)),
+edges AS (SELECT a, b FROM hub UNION SELECT b, a FROM hub),
+reach(src, dst) AS (
+  SELECT station_id, station_id FROM stations
+  UNION
+  SELECT r.src, e.b FROM reach r JOIN edges e ON e.a = r.dst)
+SELECT src AS station_id, min(dst) AS group_id, count(*) AS group_size FROM reach GROUP BY src
+"""

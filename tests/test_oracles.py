@@ -66,6 +66,7 @@ CASES = {
     "unmatched_station_names": fuel.UNMATCHED_STATION_NAMES_SQL,
     "merge_cars_on_natural_key": sync.MERGE_CARS_ON_NATURAL_KEY_SQL,
     "loan_transaction_chains": loans.LOAN_TRANSACTION_CHAINS_SQL,
+    "station_alias_groups": fuel.STATION_ALIAS_GROUPS_SQL,
 }
 
 
