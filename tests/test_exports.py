@@ -158,3 +158,22 @@ def test_driver_cars_json_matches_rows(spark, sf001):
             want["cars"] = by_driver[d.driver_id]
         assert got[d.driver_id] == want
     assert len(got) == drivers.count()
+
+
+def test_terms_rules_validation_matches_brute_force(spark, sf001):
+    from xml.parsers import expat
+
+    records = read_table(spark, sf001, "snapshot_records")
+    got = {r.line_no: (r.term_id, r.is_valid) for r in sync.validate_terms_rules(records).collect()}
+    want = {}
+    for r in records.where(F.col("file_name") == "[Accounting].[Terms].json").collect():
+        obj = json.loads(r.record)
+        if obj.get("rules") is None:
+            continue
+        try:
+            expat.ParserCreate().Parse(obj["rules"].strip(), True)
+            ok = True
+        except expat.ExpatError:
+            ok = False
+        want[r.line_no] = (obj.get("term_id"), ok)
+    assert got == want
