@@ -19,28 +19,42 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def star_components(edges: DataFrame) -> DataFrame:
+    """``(src, dst)`` with dst the smallest id connected to src, for every
+    other node of ``edges (src, dst)``; the smallest ids have no row.
+
+    Each round links all larger neighbours of a node to its smallest one, then
+    all smaller neighbours. That halves long paths, so the number of rounds
+    grows with the logarithm of a component's diameter.
+    """
+    ends = edges.where(F.col("src") != F.col("dst"))
+    stars = _cut(ends.select(F.greatest("src", "dst").alias("src"),
+                             F.least("src", "dst").alias("dst")).distinct())
+    before = None
+    while True:
+        state = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if state == before:
+            return stars
+        before = state
+        both = stars.unionByName(stars.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        smallest = both.groupBy("src").agg(F.min("dst").alias("m"))
+        large = (both.join(smallest, "src").where(F.col("dst") > F.col("src"))
+                 .select(F.col("dst").alias("src"), F.least("src", "m").alias("dst")).distinct())
+        smallest = large.groupBy("src").agg(F.min("dst").alias("m"))
+        small = large.join(smallest, "src").where(F.col("dst") != F.col("m")).select(
+            F.col("dst").alias("src"), F.col("m").alias("dst"))
+        stars = _cut(small.unionByName(smallest.withColumnRenamed("m", "dst")).distinct())
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -> DataFrame:
     """``(node, component)`` with component the smallest node id connected to it.
 
     ``edges`` has columns ``src`` and ``dst``; build them as stars (each
-    member to its group's smallest id) rather than all pairs. Labels spread
-    by min-propagation until no label changes.
+    member to its group's smallest id) rather than all pairs.
     """
-    labels = _cut(nodes.select(F.col(node).alias("v")).distinct()
-                  .withColumn("label", F.col("v")))
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = _cut(both.where(F.col("src") != F.col("dst")).distinct())
-    while True:
-        incoming = (both.join(labels.withColumnRenamed("v", "src"), "src")
-                    .groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("_fb_in")))
-        updated = (labels.join(incoming, "v", "left")
-                   .select("v", F.least("label", F.coalesce("_fb_in", "label")).alias("label"),
-                           (F.coalesce("_fb_in", "label") < F.col("label")).alias("_fb_changed")))
-        updated = _cut(updated)
-        if updated.where("_fb_changed").limit(1).count() == 0:
-            return updated.select(F.col("v").alias(node), F.col("label").alias("component"))
-        labels = updated.drop("_fb_changed")
+    labels = star_components(edges).withColumnRenamed("src", "v")
+    return (nodes.select(F.col(node).alias("v")).distinct().join(labels, "v", "left")
+            .select(F.col("v").alias(node), F.coalesce("dst", "v").alias("component")))
 
 
 def _rounds(n: int) -> int:
