@@ -20,12 +20,15 @@ from fleetbook.session import fresh_folder
 # Shorter lines are left alone, and those under EDIT_WORDS only compared exactly.
 MIN_WORDS = 5
 EDIT_WORDS = 8
+_HASH_VALUES = 1 << 20
 
 
 def _normal(line: Column) -> Column:
     """Lower case, with single spaces between the words."""
-    spaced = F.lower(F.translate(line, "\t\r\f\x0b", "    "))
-    return F.trim(F.when(F.contains(spaced, F.lit("  ")), F.regexp_replace(spaced, " +", " ")).otherwise(spaced))
+    odd = F.lit(False)
+    for space in ("  ", "\t", "\r", "\f", "\v"):
+        odd = odd | F.contains(line, F.lit(space))
+    return F.trim(F.lower(F.when(odd, F.regexp_replace(line, r"[ \t\r\f\x0B]+", " ")).otherwise(line)))
 
 
 def _n_words(line: Column) -> Column:
@@ -54,20 +57,26 @@ def _near_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     ``lines`` has (id, line) of all occurrences, ``distinct`` (id, first,
     halves) with ``first`` the place of the first occurrence.
     """
-    halves = distinct.where(F.size("halves") > 0).select("id", "first", F.explode("halves").alias("half"))
+    halves = distinct.where(F.size("halves") > 0).select("id", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
-    # The text of the lines that share a half, once each.
-    wanted = halves.join(shared, "half", "left_semi").select("id", "first").distinct()
-    texts = lines.join(wanted, "id").groupBy("id").agg(
-        F.any_value("first").alias("first"), F.any_value("line").alias("line"))
     folder = fresh_folder(lines.sparkSession, "near-lines")
-    texts.withColumn("n", _n_words(F.col("line"))).write.parquet(folder)
-    texts = lines.sparkSession.read.parquet(folder)
+    halves.join(shared, "half", "left_semi").select("id").distinct().write.parquet(f"{folder}/wanted")
+    wanted = lines.sparkSession.read.parquet(f"{folder}/wanted")
+    # Most lines share no half. A table of hash values, of fixed size whatever
+    # the corpus, keeps most of their text out of the shuffle.
+    value = F.pmod(F.xxhash64("id"), F.lit(_HASH_VALUES)).cast("int")
+    likely = lines.join(F.broadcast(wanted.select(value.alias("value")).distinct()), value == F.col("value"),
+                        "left_semi")
+    # The text of the wanted lines, once each.
+    texts = (likely.join(wanted, "id").groupBy("id").agg(F.any_value("line").alias("line"))
+             .join(distinct.select("id", F.struct("first.key", "first.at").alias("first")), "id"))
+    texts.withColumn("n", _n_words(F.col("line"))).write.parquet(f"{folder}/texts")
+    texts = lines.sparkSession.read.parquet(f"{folder}/texts")
 
     # A word's hash depends on its place. XORed, the hashes before a deleted
     # word and those behind it, moved up by one, are the hash of the variant.
-    words = texts.select("id", "first", "n", F.posexplode(F.split("line", " ")).alias("at", "word")).select(
-        "id", "first", "n", (F.col("at") + 1).alias("i"), F.xxhash64("word", F.col("at") + 1).alias("here"),
+    words = texts.select("id", "first", F.posexplode(F.split("line", " ")).alias("at", "word")).select(
+        "id", "first", (F.col("at") + 1).alias("i"), F.xxhash64("word", F.col("at") + 1).alias("here"),
         F.xxhash64("word", "at").alias("moved"))
     line = Window.partitionBy("id")
     before = line.orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
@@ -75,7 +84,7 @@ def _near_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     whole = line.orderBy("i").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     xor = lambda c, w: F.coalesce(F.bit_xor(c).over(w), F.lit(0))
     variants = words.select(
-        "id", "first", "n", "i", F.xxhash64(xor("here", before).bitwiseXOR(xor("moved", whole))
+        "id", "first", "i", F.xxhash64(xor("here", before).bitwiseXOR(xor("moved", whole))
                                             .bitwiseXOR(xor("moved", behind)), F.lit(1)).alias("variant"))
     full = texts.select("id", "first", F.xxhash64(
         F.aggregate(F.transform(F.split("line", " "), lambda w, at: F.xxhash64(w, at + 1)),
@@ -85,14 +94,15 @@ def _near_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     earliest = (variants.groupBy("variant", "i").agg(F.min(F.struct("first", "id")).alias("e"),
                                                      F.count(F.lit(1)).alias("members"))
                 .where("members > 1").drop("members"))
-    replaced = (variants.join(earliest, ["variant", "i"]).where(F.col("e.first") < F.col("first"))
+    replaced = (variants.join(earliest, ["variant", "i"]).where(F.col("e") < F.struct("first", "id"))
                 .select("id", F.col("e.id").alias("other"), "i", F.lit("replaced").alias("edit")))
     # One word more or less: a variant of one line is the whole other line.
     one_more = variants.join(full.select("variant", F.col("id").alias("short"), F.col("first").alias("short_first")),
                              "variant")
-    longer = one_more.where(F.col("short_first") < F.col("first")).select(
+    short_is_earlier = F.struct("short_first", "short") < F.struct("first", "id")
+    longer = one_more.where(short_is_earlier).select(
         "id", F.col("short").alias("other"), "i", F.lit("more").alias("edit"))
-    shorter = (one_more.where(F.col("short_first") > F.col("first")).groupBy("short")
+    shorter = (one_more.where(~short_is_earlier).groupBy("short")
                .agg(F.min(F.struct("first", "id", "i")).alias("e"))
                .select(F.col("short").alias("id"), F.col("e.id").alias("other"), F.col("e.i").alias("i"),
                        F.lit("less").alias("edit")))
@@ -124,8 +134,9 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     spark = docs.sparkSession
     folder = fresh_folder(spark, "lines")
     docs = docs.drop("n_lines", "n_removed").withColumn("_row", F.xxhash64(key, text))
-    split = docs.select(F.col(key).alias("key"), "_row", F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    lines = (split.withColumn("line", _normal(F.col("line"))).withColumn("n", _n_words(F.col("line")))
+    normal = F.transform(F.split(text, "\n"), _normal)
+    lines = (docs.select(F.col(key).alias("key"), "_row", F.posexplode(normal).alias("at", "line"))
+             .withColumn("n", _n_words(F.col("line")))
              .where(F.col("n") >= MIN_WORDS).withColumn("id", F.unhex(F.md5("line"))))
     halves = F.when(F.col("n") >= EDIT_WORDS, _half_keys(F.col("line"), F.col("n"))).otherwise(F.array())
     place = F.struct("key", "_row", "at")
