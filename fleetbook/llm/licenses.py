@@ -44,6 +44,9 @@ NOTICES = (
 )
 LEAST_COSINE = 0.7
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|copyright|notice)([._-].*)?$"
+# Words that ordinary text is full of.
+COMMON = frozenset("a all and any are as at by can for following from in is it may not of on or that the this to "
+                   "under use version with without work you".split())
 _TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 
 
@@ -63,13 +66,13 @@ def _vectors(notices: tuple[tuple[str, str], ...]) -> tuple[dict[str, float], li
 def _telling(vectors: list[dict[str, float]]) -> set[str]:
     """Terms of which a text must have at least one to reach ``LEAST_COSINE``.
 
-    Of each notice the lightest terms are left out as long as they could not
-    reach it by themselves.
+    Of each notice terms are left out, common words first and then the
+    lightest, as long as those left out could not reach it by themselves.
     """
     telling = set()
     for v in vectors:
         left = 0.0
-        for term, x in sorted(v.items(), key=lambda i: (i[1], i[0])):
+        for term, x in sorted(v.items(), key=lambda i: (i[0] not in COMMON, i[1], i[0])):
             left += x * x
             if left >= LEAST_COSINE ** 2:
                 telling.add(term)

@@ -86,6 +86,8 @@ def _near_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     variants = words.select(
         "id", "first", "i", F.xxhash64(xor("here", before).bitwiseXOR(xor("moved", whole))
                                             .bitwiseXOR(xor("moved", behind)), F.lit(1)).alias("variant"))
+    variants.write.parquet(f"{folder}/variants")
+    variants = lines.sparkSession.read.parquet(f"{folder}/variants")
     full = texts.select("id", "first", F.xxhash64(
         F.aggregate(F.transform(F.split("line", " "), lambda w, at: F.xxhash64(w, at + 1)),
                     F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)), F.lit(1)).alias("variant"))
@@ -99,6 +101,8 @@ def _near_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     # One word more or less: a variant of one line is the whole other line.
     one_more = variants.join(full.select("variant", F.col("id").alias("short"), F.col("first").alias("short_first")),
                              "variant")
+    one_more.write.parquet(f"{folder}/one-more")
+    one_more = lines.sparkSession.read.parquet(f"{folder}/one-more")
     short_is_earlier = F.struct("short_first", "short") < F.struct("first", "id")
     longer = one_more.where(short_is_earlier).select(
         "id", F.col("short").alias("other"), "i", F.lit("more").alias("edit"))
