@@ -15,6 +15,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetbook.session import fresh_folder
+
 # Usual notices, by SPDX identifier.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -44,7 +46,7 @@ NOTICES = (
 )
 LEAST_COSINE = 0.7
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|copyright|notice)([._-].*)?$"
-# Words that ordinary text is full of.
+# Words that ordinary text is full of; they weigh a tenth.
 COMMON = frozenset("a all and any are as at by can for following from in is it may not of on or that the this to "
                    "under use version with without work you".split())
 _TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
@@ -54,7 +56,7 @@ def _vectors(notices: tuple[tuple[str, str], ...]) -> tuple[dict[str, float], li
     """Inverse document frequencies of the notices' terms, and each notice's unit vector."""
     counts = [Counter(re.findall(_TERM, text.lower())) for _, text in notices]
     frequency = Counter(t for c in counts for t in c)
-    idf = {t: math.log((1 + len(notices)) / n) for t, n in frequency.items()}
+    idf = {t: math.log((1 + len(notices)) / n) * (0.1 if t in COMMON else 1) for t, n in frequency.items()}
     vectors = []
     for c in counts:
         v = {t: n * idf[t] for t, n in c.items()}
@@ -108,8 +110,10 @@ def scan_licenses(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTIC
     telling = "|".join(map(re.escape, sorted(_telling(vectors))))
     texts = F.split(F.lower("text"), "\n")
     units = F.when(whole, F.array_append(texts, F.lower("text"))).otherwise(texts)
-    lines = files.where(F.col("path").isNotNull()).select(
-        "path", F.explode(F.filter(units, lambda u: u.rlike(rf"(?<![a-z0-9])({telling})(?![a-z0-9])"))).alias("unit"))
+    folder = fresh_folder(spark, "notices")
+    files.where(F.col("path").isNotNull()).select(
+        "path", F.explode(F.filter(units, lambda u: u.rlike(rf"(?<![a-z0-9])({telling})(?![a-z0-9])"))).alias("unit")).write.parquet(folder)
+    lines = spark.read.parquet(folder)  # few lines, used several times
     # Equal lines need one comparison, and a line that a third of the files have is one group.
     counted = lines.select("unit").distinct().select("unit", F.explode(F.regexp_extract_all(
         "unit", F.lit(f"({_TERM})"), 1)).alias("term")).groupBy("unit", "term").agg(F.count(F.lit(1)).alias("n"))

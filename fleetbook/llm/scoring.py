@@ -26,6 +26,8 @@ from fleetbook.session import fresh_folder
 
 WORD_SHARE = 2.0 ** -16
 PAIR_SHARE = 2.0 ** -20
+# Rarer pairs may come from a single text, which the background model would then recognise.
+LEAST_PAIRS = 5
 DISCOUNT = 0.75
 # Distinct keys that a task adds up before it hands them on.
 _HELD = 300_000
@@ -147,7 +149,7 @@ def score_texts(docs: DataFrame, target: DataFrame, text: str = "text") -> DataF
     before, word = F.shiftright("pair", 32), F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))
     after = np.stack([by_word(before, n) for n in counts], axis=1)
     single = np.stack([by_word(word, n) for n in counts], axis=1)
-    stored = (counts[0].where(F.col("n") >= max(1, total * PAIR_SHARE))
+    stored = (counts[0].where(F.col("n") >= max(LEAST_PAIRS, total * PAIR_SHARE))
               .join(counts[1].withColumnRenamed("n", "m"), "pair", "left")
               .select("pair", "n", F.coalesce("m", F.lit(0)).alias("m")).orderBy("pair").toArrow())
     pairs = stored["pair"].to_numpy()
