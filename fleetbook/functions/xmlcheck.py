@@ -23,7 +23,7 @@ def is_well_formed(text: str | None) -> bool | None:
 
     parser = expat.ParserCreate()
     try:
-        parser.Parse(text.strip(), True)
+        parser.Parse(text.strip(" \t\r\n"), True)
     except expat.ExpatError:
         return False
     return True

@@ -365,7 +365,7 @@ def fleet_documents(spark, folder):
 
 def invoice_documents(spark, folder):
     """Per-invoice XML documents of tracked time as ordered element rows."""
-    return documents.invoice_document_elements(read_table(spark, folder, "time_logs"))
+    return documents.invoice_document_elements(read_table(spark, folder, "time_logs"), scale=2)
 
 
 def driver_cars_json(spark, folder):

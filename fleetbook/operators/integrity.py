@@ -12,6 +12,7 @@ from pyspark.sql.types import (DecimalType, IntegerType, LongType, StringType,
 
 from fleetbook.tables import TableSpec
 
+_NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
 _WIDE = "decimal(38,10)"
 
@@ -37,7 +38,8 @@ def typed_value(text: Column, data_type) -> tuple[Column, Column]:
         v = _integral(text, "int")
     elif isinstance(data_type, DecimalType):
         wide = (text).try_cast(_WIDE)
-        return (wide).try_cast(data_type.simpleString()), ~present | wide.isNotNull()
+        number = wide.isNotNull() | text.rlike(_NUMBER_TEXT)  # also one too large for any decimal
+        return (wide).try_cast(data_type.simpleString()), ~present | number
     elif isinstance(data_type, TimestampNTZType):
         v = F.when(text.rlike(_TIMESTAMP_TEXT), (text).try_cast("timestamp_ntz"))
     elif isinstance(data_type, StringType):

@@ -77,7 +77,8 @@ def route_files(records: DataFrame, filter_glob: str = DEFAULT_FILTER,
     """One row per file: routed when the whole name matches the glob and the
     pattern; schema and table from the pattern's named groups; record count."""
     java_pattern = pattern
-    plain = re.sub(r"\(\?<(\w+)>", "(", pattern)
+    # The pattern describes the whole name.
+    plain = r"\A(?:" + re.sub(r"\(\?<(\w+)>", "(", pattern) + r")\z"
     names = re.findall(r"\(\?<(\w+)>", java_pattern)
     schema_group = names.index("schema") + 1
     table_group = names.index("table") + 1

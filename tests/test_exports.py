@@ -1,5 +1,6 @@
 """Snapshot and XML sinks: exact round trips and document shapes."""
 
+import pytest
 import json
 import tempfile
 import xml.etree.ElementTree as ET
@@ -177,3 +178,15 @@ def test_terms_rules_validation_matches_brute_force(spark, sf001):
             ok = False
         want[r.line_no] = (obj.get("term_id"), ok)
     assert got == want
+
+
+def test_half_committed_folder_is_refused(spark, tmp_path):
+    import os
+
+    from fleetbook.session import write_once
+    out = str(tmp_path / "rows")
+    assert write_once(spark.range(3), out)
+    os.remove(os.path.join(out, "_SUCCESS"))
+    with pytest.raises(FileExistsError):
+        write_once(spark.range(3), out)
+    assert spark.read.parquet(out).count() == 3
