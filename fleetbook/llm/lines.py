@@ -1,18 +1,19 @@
 """Removal of lines that repeat an earlier one, exactly or but for one word.
 
-Equal lines are found by their digest. For lines that differ by one replaced,
-added or missing word, every line emits the hash of each variant with one word
-deleted; lines that share a variant are compared, and the earliest stays. Only
-lines that share their first or second half with another one can be within one
-word of it, so only those emit variants.
-
-Each variant key is reduced to its earliest line before anything is joined:
-the work grows with the text, not with the square of a group.
+Equal lines are found by their digest. Lines that differ by one replaced,
+added or missing word share their first or their second half. So every line
+has keys made of a half and its length, and where another line shares a key,
+it emits the hash of each variant of the other half with one word deleted.
+Lines that share a variant are compared, and the earliest stays.
+
+Each variant is reduced to its earliest line before anything is joined: the
+work grows with the text, not with the square of a group. Results between the
+steps are written, so that the planner knows their sizes when it joins them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetbook.session import fresh_folder
@@ -32,94 +33,102 @@ def _normal(line: Column) -> Column:
 
 
 def _n_words(line: Column) -> Column:
-    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
 def _first(line: Column, n: Column) -> Column:
+    """The first ``n`` words, or the last if ``n`` is negative."""
     return F.call_function("substring_index", line, F.lit(" "), n)
 
 
+def _without(line: Column, n: Column, i: Column) -> Column:
+    """The line of ``n`` words without its i-th, counted from 1."""
+    return F.trim(F.concat(_first(line, i - 1), F.lit(" "), _first(line, i - n)))
+
+
 def _half_keys(line: Column, n: Column) -> Column:
-    """Hashes of which two lines within one word of each other share at least one."""
-    sizes = F.array_distinct(F.array(F.floor((n - 1) / 2).cast("int"), F.floor(n / 2).cast("int")))
-    return F.flatten(F.transform(sizes, lambda k: F.array(
-        F.xxhash64(F.lit("first"), k, _first(line, k)), F.xxhash64(F.lit("last"), k, _first(line, -k)))))
+    """Hashes of the halves that a line shares with those within one word of it.
 
+    The first two are shared with lines of equal length, and are the last two
+    of lines with one word more.
+    """
+    return F.array(*[F.xxhash64(F.lit(sign), size, _first(line, F.floor(size / 2).cast("int") * sign))
+                     for size in (n, n - 1) for sign in (1, -1)])
 
-def _without(line: Column, n: Column, i: Column) -> Column:
-    """The line without its i-th word, words counted from 1."""
-    return F.trim(F.concat(_first(line, i - 1), F.lit(" "), _first(line, i - n)))
 
+def _variants(texts: DataFrame) -> DataFrame:
+    """(first, id, at, role, variant) of the lines in ``texts`` (id, first, line, roles).
 
-def _near_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    Role ``same`` has the ``at``-th word deleted and meets lines of equal
+    length; ``long`` has it deleted too, and meets the line that is one word
+    shorter, which is there whole in role ``short``.
+    """
+    line, n, role = F.col("line"), F.col("n"), F.col("role")
+    longer = role >= 2
+    half = F.floor((n - F.when(longer, 1).otherwise(0)) / 2).cast("int")
+    front = role % 2 == 0  # the first half is shared
+    halves = (texts.withColumn("n", _n_words(line)).withColumn("role", F.explode("roles"))
+              .select("id", "first", role, half.alias("half"), (n - half).alias("m"),
+                      _first(line, F.when(front, half - n).otherwise(n - half)).alias("rest"),
+                      F.element_at(_half_keys(line, n), role + 1).alias("key")))
+    rest, m, key = F.col("rest"), F.col("m"), F.col("key")
+    # Place 0 stands for the whole line; only lines in their own length have it.
+    places = F.explode(F.sequence(F.when(longer, 1).otherwise(0), m))
+    i = F.col("i")
+    left = F.when(i == 0, rest).otherwise(_without(rest, m, i))
+    return halves.withColumn("i", places).select(
+        "first", "id", F.when(front, i + F.col("half")).otherwise(i).alias("at"),
+        F.when(longer, "long").when(i == 0, "short").otherwise("same").alias("role"),
+        F.xxhash64(key, F.when(longer, 0).otherwise(i), left).alias("variant"))
+
+
+def _near_lines(lines: DataFrame, places: DataFrame) -> DataFrame:
     """``id`` of every distinct line that is within one word of an earlier one.
 
-    ``lines`` has (id, line) of all occurrences, ``distinct`` (id, first,
-    halves) with ``first`` the place of the first occurrence.
+    ``lines`` has (id, line) and ``places`` (id, place, keys) of all occurrences.
     """
-    halves = distinct.where(F.size("halves") > 0).select("id", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
-    folder = fresh_folder(lines.sparkSession, "near-lines")
-    halves.join(shared, "half", "left_semi").select("id").distinct().write.parquet(f"{folder}/wanted")
-    wanted = lines.sparkSession.read.parquet(f"{folder}/wanted")
+    spark = lines.sparkSession
+    folder = fresh_folder(spark, "near-lines")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    keys = places.where("keys IS NOT NULL").select("id", "place", F.posexplode("keys").alias("role", "key"))
+    number, own = F.xxhash64("id"), F.col("role") < 2
+    shared = written(
+        keys.groupBy("key").agg(F.min(F.when(own, number)).alias("a"), F.max(F.when(own, number)).alias("b"),
+                                F.max(~own).alias("longer"))
+        .where("a != b OR (a IS NOT NULL AND longer)").select("key"), "shared")
+    wanted = written(keys.join(shared, "key").groupBy("id").agg(
+        F.min("place").alias("first"), F.collect_set("role").alias("roles")), "wanted")
     # Most lines share no half. A table of hash values, of fixed size whatever
-    # the corpus, keeps most of their text out of the shuffle.
+    # the corpus, keeps most of their text out of a shuffle.
     value = F.pmod(F.xxhash64("id"), F.lit(_HASH_VALUES)).cast("int")
     likely = lines.join(F.broadcast(wanted.select(value.alias("value")).distinct()), value == F.col("value"),
                         "left_semi")
     # The text of the wanted lines, once each.
-    texts = (likely.join(wanted, "id").groupBy("id").agg(F.any_value("line").alias("line"))
-             .join(distinct.select("id", F.struct("first.key", "first.at").alias("first")), "id"))
-    texts.withColumn("n", _n_words(F.col("line"))).write.parquet(f"{folder}/texts")
-    texts = lines.sparkSession.read.parquet(f"{folder}/texts")
-
-    # A word's hash depends on its place. XORed, the hashes before a deleted
-    # word and those behind it, moved up by one, are the hash of the variant.
-    words = texts.select("id", "first", F.posexplode(F.split("line", " ")).alias("at", "word")).select(
-        "id", "first", (F.col("at") + 1).alias("i"), F.xxhash64("word", F.col("at") + 1).alias("here"),
-        F.xxhash64("word", "at").alias("moved"))
-    line = Window.partitionBy("id")
-    before = line.orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
-    behind = line.orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
-    whole = line.orderBy("i").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    xor = lambda c, w: F.coalesce(F.bit_xor(c).over(w), F.lit(0))
-    variants = words.select(
-        "id", "first", "i", F.xxhash64(xor("here", before).bitwiseXOR(xor("moved", whole))
-                                            .bitwiseXOR(xor("moved", behind)), F.lit(1)).alias("variant"))
-    variants.write.parquet(f"{folder}/variants")
-    variants = lines.sparkSession.read.parquet(f"{folder}/variants")
-    full = texts.select("id", "first", F.xxhash64(
-        F.aggregate(F.transform(F.split("line", " "), lambda w, at: F.xxhash64(w, at + 1)),
-                    F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)), F.lit(1)).alias("variant"))
-
-    # One word replaced: the same variant, deleted at the same place.
-    earliest = (variants.groupBy("variant", "i").agg(F.min(F.struct("first", "id")).alias("e"),
-                                                     F.count(F.lit(1)).alias("members"))
-                .where("members > 1").drop("members"))
-    replaced = (variants.join(earliest, ["variant", "i"]).where(F.col("e") < F.struct("first", "id"))
-                .select("id", F.col("e.id").alias("other"), "i", F.lit("replaced").alias("edit")))
-    # One word more or less: a variant of one line is the whole other line.
-    one_more = variants.join(full.select("variant", F.col("id").alias("short"), F.col("first").alias("short_first")),
-                             "variant")
-    one_more.write.parquet(f"{folder}/one-more")
-    one_more = lines.sparkSession.read.parquet(f"{folder}/one-more")
-    short_is_earlier = F.struct("short_first", "short") < F.struct("first", "id")
-    longer = one_more.where(short_is_earlier).select(
-        "id", F.col("short").alias("other"), "i", F.lit("more").alias("edit"))
-    shorter = (one_more.where(~short_is_earlier).groupBy("short")
-               .agg(F.min(F.struct("first", "id", "i")).alias("e"))
-               .select(F.col("short").alias("id"), F.col("e.id").alias("other"), F.col("e.i").alias("i"),
-                       F.lit("less").alias("edit")))
-
+    texts = written(likely.groupBy("id").agg(F.any_value("line").alias("line")).join(wanted, "id"), "texts")
+
+    variants = written(_variants(texts), "variants")
+    me = F.struct("first", "id", "at")
+    groups = written(
+        variants.groupBy("variant").agg(F.min(me).alias("earliest"), F.count(F.lit(1)).alias("members"),
+                                        F.min(F.when(F.col("role") == "short", me)).alias("short"))
+        .where("members > 1").drop("members"), "groups")
+    # Lines that are longer than the line of their variant need not be near each other.
+    other = F.when(F.col("role") == "long", F.col("short")).otherwise(F.col("earliest"))
+    pairs = (variants.join(groups, "variant").withColumn("other", other)
+             .where(F.struct("other.first", "other.id") < F.struct("first", "id"))
+             .select("id", F.col("other.id").alias("other"), "role",
+                     F.when(F.col("role") == "short", F.col("other.at")).otherwise(F.col("at")).alias("at")))
     # Compare the texts themselves, so that equal hashes alone decide nothing.
-    a, b = F.col("a.line"), F.col("b.line")
-    i, n, m = F.col("i"), F.col("a.n"), F.col("b.n")
-    same = (F.when(F.col("edit") == "replaced", (n == m) & (_without(a, n, i) == _without(b, m, i)))
-            .when(F.col("edit") == "more", _without(a, n, i) == b)
-            .otherwise(a == _without(b, m, i)))
-    return (replaced.unionByName(longer).unionByName(shorter)
-            .join(texts.select("id", F.struct("line", "n").alias("a")), "id")
-            .join(texts.select(F.col("id").alias("other"), F.struct("line", "n").alias("b")), "other")
+    a, b, at = F.col("a"), F.col("b"), F.col("at")
+    shorter_a, shorter_b = _without(a, _n_words(a), at), _without(b, _n_words(b), at)
+    same = (F.when(F.col("role") == "same", shorter_a == shorter_b)
+            .when(F.col("role") == "long", shorter_a == b).otherwise(a == shorter_b))
+    return (pairs.join(texts.select("id", F.col("line").alias("a")), "id")
+            .join(texts.select(F.col("id").alias("other"), F.col("line").alias("b")), "other")
             .where(same).select("id").distinct())
 
 
@@ -142,24 +151,32 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     lines = (docs.select(F.col(key).alias("key"), "_row", F.posexplode(normal).alias("at", "line"))
              .withColumn("n", _n_words(F.col("line")))
              .where(F.col("n") >= MIN_WORDS).withColumn("id", F.unhex(F.md5("line"))))
-    halves = F.when(F.col("n") >= EDIT_WORDS, _half_keys(F.col("line"), F.col("n"))).otherwise(F.array())
-    place = F.struct("key", "_row", "at")
-    lines.select("id", place.alias("place"), halves.cast("array<long>").alias("halves")).write.parquet(f"{folder}/all")
+    (lines.select("id", F.struct("key", "_row", "at").alias("place"),
+                  F.when(F.col("n") >= EDIT_WORDS, _half_keys(F.col("line"), F.col("n"))).alias("keys"))
+     .write.parquet(f"{folder}/all"))
     places = spark.read.parquet(f"{folder}/all")
-    (places.groupBy("id").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"),
-                              F.any_value("halves").alias("halves")).write.parquet(f"{folder}/distinct"))
-    distinct = spark.read.parquet(f"{folder}/distinct")
-    near = _near_lines(lines.select("id", "line"), distinct).withColumn("near", F.lit(True))
-    # Where a repeated line stays: at its first place, or nowhere.
-    repeated = (distinct.select("id", "first", "n").join(near, "id", "left")
-                .where((F.col("n") > 1) | F.col("near"))
-                .select("id", F.when(F.col("near"), None).otherwise(F.col("first")).alias("stays")))
-    removed = (places.select("id", "place").join(repeated, "id")
-               .where(~F.col("place").eqNullSafe(F.col("stays")))
-               .groupBy(F.col("place._row").alias("_row")).agg(F.collect_set("place.at").alias("_gone")))
-    left = F.filter(F.split(text, "\n"), lambda line, at: ~F.array_contains("_gone", at))
+    near = _near_lines(lines.where(F.col("n") >= EDIT_WORDS).select("id", "line"), places)
+    # Where a repeated line stays: at its first place, or nowhere if it is near an earlier one.
+    copies = (places.groupBy("id").agg(F.min("place").alias("stays"), F.count(F.lit(1)).alias("n"))
+              .where("n > 1").select("id", "stays"))
+    near.withColumn("near", F.lit(True)).join(copies, "id", "full").select(
+        "id", F.when(F.col("near").isNull(), F.col("stays")).alias("stays")).write.parquet(f"{folder}/repeated")
+    (places.select("id", "place").join(spark.read.parquet(f"{folder}/repeated"), "id")
+     .where(~F.col("place").eqNullSafe(F.col("stays")))
+     .groupBy(F.col("place._row").alias("_row")).agg(F.sort_array(F.collect_set("place.at")).alias("_gone"))
+     .write.parquet(f"{folder}/removed"))
+    removed = spark.read.parquet(f"{folder}/removed")
+    breaks = F.octet_length(text) - F.octet_length(F.replace(F.col(text), F.lit("\n"), F.lit("")))
+
+    def kept(every: Column) -> Column:
+        """The runs of lines between those that go."""
+        runs = F.zip_with(F.concat(F.array(F.lit(-1)), "_gone"), F.concat("_gone", F.array(F.size(every))),
+                          lambda a, b: F.slice(every, a + 2, b - a - 1))
+        return F.array_join(F.flatten(runs), "\n")
+
+    # The array around the lines makes them one value, split once for each text.
+    left = F.element_at(F.transform(F.array(F.split(text, "\n")), kept), 1)
     return (docs.join(removed, "_row", "left")
-            .withColumns({"n_lines": F.coalesce(F.size(F.split(text, "\n")), F.lit(0)),
-                          "n_removed": F.coalesce(F.size("_gone"), F.lit(0)),
-                          text: F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))})
+            .withColumns({"n_lines": F.coalesce(breaks + 1, F.lit(0)), "n_removed": F.coalesce(F.size("_gone"), F.lit(0)),
+                          text: F.when(F.col("_gone").isNull(), F.col(text)).otherwise(left)})
             .drop("_row", "_gone"))

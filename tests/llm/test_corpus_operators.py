@@ -114,6 +114,42 @@ def test_repeated_lines_keep_the_earliest(spark):
     assert got == {1: rows[0][1], 2: "short", 3: "", 4: "", 5: "", 6: "", 7: None, 8: ""}
 
 
+def one_word_apart(a, b):
+    """Whether one word replaced, added or missing makes two lists of words equal."""
+    if len(a) < len(b):
+        a, b = b, a
+    i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(b))
+    return len(a) - len(b) < 2 and a[i + 1:] == b[i + (len(a) == len(b)):]
+
+
+def test_repeated_lines_equal_brute_force(spark):
+    rnd = random.Random(12)
+    bases = [[rnd.choice("abc") for _ in range(n)] for n in (4, 5, 7, 8, 9, 10, 11)]
+    rows = []
+    for doc in range(60):
+        made = []
+        for _ in range(rnd.randint(1, 6)):
+            words = list(rnd.choice(bases))
+            for _ in range(rnd.randint(0, 3)):
+                at = rnd.randrange(len(words))
+                words[at:at + rnd.randint(0, 1)] = [rnd.choice("abcXY") for _ in range(rnd.randint(0, 1))]
+            made.append(rnd.choice([" ", "  ", "\t"]).join(words))
+        rows.append((doc, "\n".join(made)))
+    seen, expected = [], {}
+    for doc, text in rows:
+        left = []
+        for line in text.split("\n"):
+            words = line.lower().split()
+            again = len(words) >= 5 and (words in seen or len(words) >= 8 and any(
+                len(other) >= 8 and one_word_apart(words, other) for other in seen))
+            seen.append(words)
+            left += [] if again else [line]
+        expected[doc] = "\n".join(left)
+    got = lines.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.text for r in got} == expected
+    assert all(r.n_lines == dict(rows)[r.doc_id].count("\n") + 1 for r in got)
+
+
 def test_near_duplicates_form_classes(spark):
     rnd = random.Random(1)
     base = sentence(rnd, 300).split()
