@@ -82,12 +82,31 @@ def _variants(texts: DataFrame) -> DataFrame:
         F.xxhash64(key, F.when(longer, 0).otherwise(i), left).alias("variant"))
 
 
-def _near_lines(lines: DataFrame, places: DataFrame) -> DataFrame:
+def _lines(texts: DataFrame) -> DataFrame:
+    """(key, _row, at, line, n, id) of the lines in ``texts`` (key, _row, text) that are long enough."""
+    normal = F.transform(F.split("text", "\n"), _normal)
+    return (texts.select("key", "_row", F.posexplode(normal).alias("at", "line"))
+            .withColumn("n", _n_words(F.col("line")))
+            .where(F.col("n") >= MIN_WORDS).withColumn("id", F.unhex(F.md5("line"))))
+
+
+def _may_match(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """All rows whose ``column`` is in the only column of ``wanted``, and few others.
+
+    Compares hash values of which there are a fixed number whatever the corpus,
+    so that most rows are left out before any shuffle.
+    """
+    value = lambda c: F.pmod(F.xxhash64(c), F.lit(_HASH_VALUES)).cast("int")
+    values = wanted.select(value(wanted.columns[0]).alias("_value")).distinct()
+    return rows.join(F.broadcast(values), value(column) == F.col("_value"), "left_semi")
+
+
+def _near_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
     """``id`` of every distinct line that is within one word of an earlier one.
 
-    ``lines`` has (id, line) and ``places`` (id, place, keys) of all occurrences.
+    ``docs`` has (key, _row, text) and ``places`` (id, place, keys) of all lines.
     """
-    spark = lines.sparkSession
+    spark = docs.sparkSession
     folder = fresh_folder(spark, "near-lines")
 
     def written(rows: DataFrame, name: str) -> DataFrame:
@@ -102,11 +121,8 @@ def _near_lines(lines: DataFrame, places: DataFrame) -> DataFrame:
         .where("a != b OR (a IS NOT NULL AND longer)").select("key"), "shared")
     wanted = written(keys.join(shared, "key").groupBy("id").agg(
         F.min("place").alias("first"), F.collect_set("role").alias("roles")), "wanted")
-    # Most lines share no half. A table of hash values, of fixed size whatever
-    # the corpus, keeps most of their text out of a shuffle.
-    value = F.pmod(F.xxhash64("id"), F.lit(_HASH_VALUES)).cast("int")
-    likely = lines.join(F.broadcast(wanted.select(value.alias("value")).distinct()), value == F.col("value"),
-                        "left_semi")
+    # Most lines share no half: read only the texts that have the first place of one that does.
+    likely = _may_match(_lines(_may_match(docs, "_row", wanted.select("first._row"))), "id", wanted.select("id"))
     # The text of the wanted lines, once each.
     texts = written(likely.groupBy("id").agg(F.any_value("line").alias("line")).join(wanted, "id"), "texts")
 
@@ -147,15 +163,13 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     spark = docs.sparkSession
     folder = fresh_folder(spark, "lines")
     docs = docs.drop("n_lines", "n_removed").withColumn("_row", F.xxhash64(key, text))
-    normal = F.transform(F.split(text, "\n"), _normal)
-    lines = (docs.select(F.col(key).alias("key"), "_row", F.posexplode(normal).alias("at", "line"))
-             .withColumn("n", _n_words(F.col("line")))
-             .where(F.col("n") >= MIN_WORDS).withColumn("id", F.unhex(F.md5("line"))))
+    texts = docs.select(F.col(key).alias("key"), "_row", F.col(text).alias("text"))
+    lines = _lines(texts)
     (lines.select("id", F.struct("key", "_row", "at").alias("place"),
                   F.when(F.col("n") >= EDIT_WORDS, _half_keys(F.col("line"), F.col("n"))).alias("keys"))
      .write.parquet(f"{folder}/all"))
     places = spark.read.parquet(f"{folder}/all")
-    near = _near_lines(lines.where(F.col("n") >= EDIT_WORDS).select("id", "line"), places)
+    near = _near_lines(texts, places)
     # Where a repeated line stays: at its first place, or nowhere if it is near an earlier one.
     copies = (places.groupBy("id").agg(F.min("place").alias("stays"), F.count(F.lit(1)).alias("n"))
               .where("n > 1").select("id", "stays"))
