@@ -119,7 +119,7 @@ def _near_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
         keys.groupBy("key").agg(F.min(F.when(own, number)).alias("a"), F.max(F.when(own, number)).alias("b"),
                                 F.max(~own).alias("longer"))
         .where("a != b OR (a IS NOT NULL AND longer)").select("key"), "shared")
-    wanted = written(keys.join(shared, "key").groupBy("id").agg(
+    wanted = written(_may_match(keys, "key", shared).join(shared, "key").groupBy("id").agg(
         F.min("place").alias("first"), F.collect_set("role").alias("roles")), "wanted")
     # Most lines share no half: read only the texts that have the first place of one that does.
     likely = _may_match(_lines(_may_match(docs, "_row", wanted.select("first._row"))), "id", wanted.select("id"))
@@ -175,7 +175,8 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
               .where("n > 1").select("id", "stays"))
     near.withColumn("near", F.lit(True)).join(copies, "id", "full").select(
         "id", F.when(F.col("near").isNull(), F.col("stays")).alias("stays")).write.parquet(f"{folder}/repeated")
-    (places.select("id", "place").join(spark.read.parquet(f"{folder}/repeated"), "id")
+    repeated = spark.read.parquet(f"{folder}/repeated")
+    (_may_match(places.select("id", "place"), "id", repeated.select("id")).join(repeated, "id")
      .where(~F.col("place").eqNullSafe(F.col("stays")))
      .groupBy(F.col("place._row").alias("_row")).agg(F.sort_array(F.collect_set("place.at")).alias("_gone"))
      .write.parquet(f"{folder}/removed"))
