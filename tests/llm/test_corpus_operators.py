@@ -189,6 +189,27 @@ def test_copied_and_paraphrased_items_are_found(spark):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_items_that_many_documents_hold_are_found(spark):
+    rnd = random.Random(14)
+    items = [sentence(rnd, 8 + i) for i in range(20)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    mixed = lambda: " ".join(rnd.choice(items).split()[0] if rnd.random() < 0.1 else sentence(rnd, 1) for _ in range(60))
+    copy = f"{mixed()} {items[9]} {mixed()}"
+    rows = [(i, f"{mixed()} {items[0]} {mixed()}" if i % 3 == 0 else copy if i % 3 == 1 else mixed())
+            for i in range(90)]
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, DOCS), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {
+        (i, 9 * (i % 3)) for i in range(90) if i % 3 < 2}
+
+
+def test_items_are_found_in_a_table_of_three(spark):
+    rnd = random.Random(15)
+    items = [sentence(rnd, 12) for _ in range(2)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, sentence(rnd, 50)), (2, f"{sentence(rnd, 50)} {items[1]}"), (3, items[0])], DOCS)
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).collect()} == {(2, 1), (3, 0)}
+
+
 def test_quality_counts_and_bands(spark):
     rnd = random.Random(6)
     rows = [(i, sentence(rnd, 120), "en") for i in range(80)]
