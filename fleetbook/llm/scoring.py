@@ -4,113 +4,135 @@ Two bigram models, one of the target documents and one of all documents,
 share a vocabulary and differ only in their counts. A text's score is the mean
 over its words of the background model's loss minus the target model's loss.
 
-Both models are counted over every document. A word enters the vocabulary, and
-a pair of words is stored, when it makes up a fixed share of the corpus; so at
-most ``1 / share`` of each exist at any corpus size, which bounds the model
-that every task holds. Rarer words are one unknown word, and rarer pairs are
-backed off to single words.
+Words and pairs of words belong to the models from a fixed number of
+occurrences on, so the models are tables that grow with the corpus. Every text
+looks up its distinct words and pairs there by a join. The most frequent ones,
+of which there is a bounded number at any size, are sent to all tasks instead,
+which keeps them out of the shuffle.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetbook.llm.texts import add_text_columns
+from fleetbook.llm.texts import word_hashes
 from fleetbook.session import fresh_folder
 
-WORD_SHARE = 2.0 ** -16
-PAIR_SHARE = 2.0 ** -20
-# Rarer pairs may come from a single text, which the background model would then recognise.
-LEAST_PAIRS = 5
+# Rarer words are one unknown word, and rarer pairs are backed off to single words.
+LEAST_COUNT = 5
 DISCOUNT = 0.75
-# Distinct keys that a task adds up before it hands them on.
-_HELD = 300_000
-_UNKNOWN = 0  # also stands before the first word
+# Share of all words from which a word or a pair is sent to all tasks.
+_SENT_WORD, _SENT_PAIR = 2.0 ** -16, 2.0 ** -20
+# Words that a task adds up before it hands them on.
+_HELD = 3_000_000
+_FILTER_BITS = 1 << 26
 
 
-def _count_words(texts: DataFrame) -> DataFrame:
-    """(word, n) over all rows of the only column."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter[bytes] = Counter()
-
-        def batch_of():
-            return pa.RecordBatch.from_arrays(
-                [pa.array(held.keys(), pa.binary()), pa.array(held.values(), pa.int64())], names=["word", "n"])
+def _words(text: str | None) -> np.ndarray:
+    return word_hashes(text).view(np.int64)
 
-        for batch in batches:
-            for text in batch.column(0):
-                held.update((text.as_py() or "").encode("utf-8", "surrogatepass").split())
-                if len(held) >= _HELD:
-                    yield batch_of()
-                    held.clear()
-        yield batch_of()
 
-    return texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def _words_and_ends(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word, and 1 for the last of the text, which has no word after it."""
+    return words, (np.arange(len(words)) == len(words) - 1).astype(np.int64)
 
 
-def _pairs(text: str | None, vocabulary: dict[bytes, int]) -> np.ndarray:
-    """Each word with the one before it, as one number; all words count, unknown ones too."""
-    words = (text or "").encode("utf-8", "surrogatepass").split()
-    ids = np.zeros(len(words) + 1, np.int64)
-    ids[1:] = np.fromiter((vocabulary.get(w, _UNKNOWN) for w in words), np.int64, len(words))
-    return ids[:-1] << 32 | ids[1:]
+def _neighbours(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return words[:-1], words[1:]
 
 
-def _count_pairs(texts: DataFrame, vocabulary: Callable[[], dict[bytes, int]]) -> DataFrame:
-    """(pair, n) over all rows of the only column."""
+def _count(docs: DataFrame, target: DataFrame, parts: Callable[[np.ndarray], tuple]) -> DataFrame:
+    """(a, b, n, m): how often ``parts`` occur in the only column of ``docs`` and of ``target``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, held, size = vocabulary(), [], 0
+        held, size = [], 0
 
         def batch_of():
-            pairs, n = np.unique(np.concatenate(held or [np.zeros(0, np.int64)]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
+            a, b = (np.concatenate([np.zeros(0, np.int64), *(h[k] for h in held)]) for k in (0, 1))
+            _, first, n = np.unique(a << 1 ^ b, return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(a[first]), pa.array(b[first]), pa.array(n)],
+                                              names=["a", "b", "n"])
 
         for batch in batches:
             for text in batch.column(0):
-                held.append(_pairs(text.as_py(), known))
-                size += len(held[-1])
-                if size >= 10 * _HELD:
+                held.append(parts(_words(text.as_py())))
+                size += len(held[-1][0])
+                if size >= _HELD:
                     yield batch_of()
                     held, size = [], 0
         yield batch_of()
 
-    return texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    all_, wanted = (d.mapInArrow(run, "a long, b long, n long") for d in (docs, target))
+    none = F.lit(0).cast("long")
+    return (all_.select("a", "b", "n", none.alias("m")).unionAll(wanted.select("a", "b", none, "n"))
+            .groupBy("a", "b").agg(F.sum("n").alias("n"), F.sum("m").alias("m")))
 
 
-class LossDifference:
-    """Background loss minus target loss, in bits, of each word after another one.
+def _bits(target: Column, background: Column) -> Column:
+    return F.log2(target) - F.log2(background)
 
-    ``pairs`` is sorted. ``words`` and ``pair_counts`` have a column for the
-    background and one for the target.
-    """
 
-    def __init__(self, pairs: np.ndarray, pair_counts: np.ndarray, after: np.ndarray, words: np.ndarray):
-        """``after[h]``: how many words follow word h; ``words[w]``: how often word w occurs."""
-        self.pairs = pairs
-        first, second = pairs >> 32, pairs & 0xFFFFFFFF
-        single = (words + 1) / (words + 1).sum(axis=0)
-        kept = np.maximum(pair_counts - DISCOUNT, 0)
-        stored = np.stack([np.bincount(first, kept[:, k], len(words)) for k in (0, 1)], axis=1)
-        # A word that never occurs in a set has no pairs there and only backs off.
-        left = np.where(after > 0, 1 - stored / np.maximum(after, 1), 1)
-        both = kept / np.maximum(after, 1)[first] + left[first] * single[second]
-        bits = lambda p: np.log2(p[:, 1]) - np.log2(p[:, 0])
-        self.pair_bits, self.word_bits, self.left_bits = bits(both), bits(single), bits(left)
-
-    def mean(self, pairs: np.ndarray) -> float | None:
-        if not len(pairs):
-            return None
-        found = self.left_bits[pairs >> 32] + self.word_bits[pairs & 0xFFFFFFFF]
-        if len(self.pairs):
-            at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-            found = np.where(self.pairs[at] == pairs, self.pair_bits[at], found)
-        return float(found.mean())
+def _models(docs: DataFrame, target: DataFrame, folder: str) -> tuple[DataFrame, float, int]:
+    """(key, value, n, pair) of all known words and pairs, the value of an unknown word, and the number of words.
+
+    The values of a text's words, of its pairs and of its last word (whose key
+    is inverted) add up to what its words differ from unknown ones.
+    """
+    spark = docs.sparkSession
+    known = F.greatest("n", "m") >= LEAST_COUNT
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    words = written(_count(docs, target, _words_and_ends).groupBy(F.col("a").alias("word")).agg(
+        F.sum("n").alias("n"), F.sum("m").alias("m"),
+        F.sum(F.when(F.col("b") == 0, F.col("n")).otherwise(0)).alias("after_n"),
+        F.sum(F.when(F.col("b") == 0, F.col("m")).otherwise(0)).alias("after_m")), "words")
+    total = words.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in (
+        F.col("n"), F.col("m"), known.cast("long"), F.when(~known, F.col("n")), F.when(~known, F.col("m")))]).first()
+    # One is added to the count of every known word and of the unknown one.
+    all_n, all_m = total[0] + total[2] + 1, total[1] + total[2] + 1
+    unknown = float(np.log2((total[4] + 1) / all_m) - np.log2((total[3] + 1) / all_n))
+    words = words.where(known)
+    pairs = written(_count(docs, target, _neighbours).where(known), "pairs")
+
+    kept = {c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) for c in "nm"}
+    stored = pairs.groupBy(F.col("a").alias("word")).agg(*[F.sum(kept[c]).alias(f"stored_{c}") for c in "nm"])
+    # A word that never occurs in a set has no pairs there and only backs off.
+    left = {c: F.when(F.col(f"after_{c}") > 0, 1 - F.coalesce(f"stored_{c}", F.lit(0.0)) / F.col(f"after_{c}"))
+            .otherwise(1.0) for c in "nm"}
+    words = written(words.join(stored, "word", "left").select(
+        "word", "n", "after_n", "after_m", left["n"].alias("left_n"), left["m"].alias("left_m"),
+        ((F.col("n") + 1) / all_n).alias("single_n"), ((F.col("m") + 1) / all_m).alias("single_m")), "known")
+    left_bits, word_bits = _bits(F.col("left_m"), F.col("left_n")), _bits(F.col("single_m"), F.col("single_n"))
+    both = {c: kept[c] / F.greatest(F.col(f"after_{c}"), F.lit(1)) + F.col(f"left_{c}") * F.col(f"single_{c}")
+            for c in "nm"}
+    of_pairs = (pairs.join(words.drop("n", "single_n", "single_m").withColumnRenamed("word", "a"), "a")
+                .join(words.select(F.col("word").alias("b"), "single_n", "single_m"), "b")
+                .select(F.shiftleft("a", 1).bitwiseXOR(F.col("b")).alias("key"),
+                        (_bits(both["m"], both["n"]) - left_bits - word_bits).alias("value"), "n",
+                        F.lit(True).alias("pair")))
+    of_words = words.select("n", F.inline(F.array(
+        F.struct(F.col("word").alias("key"), (word_bits + left_bits - unknown).alias("value")),
+        F.struct(F.bitwise_not("word").alias("key"), (-left_bits).alias("value"))))).select(
+            "key", "value", "n", F.lit(False).alias("pair"))
+    return written(of_pairs.unionByName(of_words), "model"), unknown, total[0]
+
+
+def _filter(keys: DataFrame) -> np.ndarray:
+    """A bit for every hash value that a key has; there is a fixed number of values."""
+    value = F.pmod("key", F.lit(_FILTER_BITS))
+    found = keys.groupBy(F.shiftright(value, 6).alias("at")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(F.lit(63)).cast("int")))
+        .alias("bits")).toArrow()
+    out = np.zeros(_FILTER_BITS >> 6, np.int64)
+    out[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return out
 
 
 def score_texts(docs: DataFrame, target: DataFrame, text: str = "text") -> DataFrame:
@@ -124,36 +146,45 @@ def score_texts(docs: DataFrame, target: DataFrame, text: str = "text") -> DataF
     """
     spark = docs.sparkSession
     folder = fresh_folder(spark, "language-models")
-    context = spark.sparkContext
-    everything, wanted = docs.select(text), target.select(text)
-    _count_words(everything).write.parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
-    total = words.agg(F.sum("n")).first()[0] or 0
-    common = words.where(F.col("n") >= max(1, total * WORD_SHARE)).select("word").toArrow()
-    listed = context.broadcast({w: i + 1 for i, w in enumerate(sorted(common["word"].to_pylist()))})
-    size = len(listed.value) + 1
-
-    def vocabulary() -> dict[bytes, int]:
-        return listed.value
-
-    for name, texts in (("all", everything), ("target", wanted)):
-        _count_pairs(texts, vocabulary).write.parquet(f"{folder}/{name}")
-    counts = [spark.read.parquet(f"{folder}/{name}") for name in ("all", "target")]
-
-    def by_word(word, n: DataFrame) -> np.ndarray:
-        found = n.groupBy(word.alias("w")).agg(F.sum("n").alias("n")).toArrow()
-        out = np.zeros(size, np.float64)
-        out[found["w"].to_numpy()] = found["n"].to_numpy()
-        return out
-
-    before, word = F.shiftright("pair", 32), F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))
-    after = np.stack([by_word(before, n) for n in counts], axis=1)
-    single = np.stack([by_word(word, n) for n in counts], axis=1)
-    stored = (counts[0].where(F.col("n") >= max(LEAST_PAIRS, total * PAIR_SHARE))
-              .join(counts[1].withColumnRenamed("n", "m"), "pair", "left")
-              .select("pair", "n", F.coalesce("m", F.lit(0)).alias("m")).orderBy("pair").toArrow())
-    pairs = stored["pair"].to_numpy()
-    model = context.broadcast(LossDifference(
-        pairs, np.stack([stored["n"].to_numpy(), stored["m"].to_numpy()], axis=1), after, single))
-    return add_text_columns(docs, [text], "ce_difference double",
-                            lambda: lambda value: (model.value.mean(_pairs(value, listed.value)),))
+    model, unknown, total = _models(docs.select(text), target.select(text), folder)
+    frequent = F.col("n") >= F.when(F.col("pair"), total * _SENT_PAIR).otherwise(total * _SENT_WORD)
+    sent = model.where(frequent).select("key", "value").orderBy("key").toArrow()
+    rest = model.where(~frequent).select("key", "value")
+    shared = spark.sparkContext.broadcast((sent["key"].to_numpy(), sent["value"].to_numpy(), _filter(rest)))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row with what the frequent keys of a text add up to, and one for each other key."""
+        known, values, bits = shared.value
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                rows = []
+                for number, value in zip(*(c[start:start + 1000] for c in batch.columns)):
+                    words = _words(value.as_py())
+                    if not len(words):
+                        continue
+                    keys, n = np.unique(np.concatenate([words, ~words[-1:], words[:-1] << 1 ^ words[1:]]),
+                                        return_counts=True)
+                    share, own = n / len(words), 0.0
+                    if len(known):
+                        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                        here = known[at] == keys
+                        own = float(share[here] @ values[at[here]])
+                        keys, share = keys[~here], share[~here]
+                    place = keys & (_FILTER_BITS - 1)
+                    likely = bits[place >> 6] >> (place & 63) & 1 == 1
+                    row = number.as_py()
+                    rows.append((np.full(likely.sum() + 1, row), np.append(keys[likely], row),
+                                 np.append(share[likely], 0.0), np.append(np.zeros(likely.sum()), own),
+                                 np.append(np.zeros(likely.sum(), np.int32), np.int32(1))))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)],
+                                                     names=["_text", "key", "share", "own", "copies"])
+
+    docs = docs.drop("ce_difference").withColumn("_text", F.xxhash64(text))
+    # Equal texts add up the same values, so the sum is divided by their number.
+    found = F.sum(F.col("own") + F.col("share") * F.coalesce("value", F.lit(0.0))) / F.sum("copies")
+    (docs.select("_text", F.col(text).cast("string")).mapInArrow(
+        look_up, "_text long, key long, share double, own double, copies int")
+     .join(rest, "key", "left").groupBy("_text").agg((found + unknown).alias("ce_difference"))
+     .write.parquet(f"{folder}/scores"))
+    return docs.join(spark.read.parquet(f"{folder}/scores"), "_text", "left").drop("_text")

@@ -241,6 +241,37 @@ def test_scores_separate_held_out_texts(spark):
     assert got[200] is None and got[201] is None
 
 
+def test_scores_equal_a_model_of_all_words_from_five_on(spark):
+    rnd = random.Random(16)
+    common, rare = sentence(rnd, 5).split(), sentence(rnd, 9).split()
+    rows = [(i, " ".join(rnd.choices(common, k=9000))) for i in range(50)]
+    # Five in 450,000 words: the rare words and their pairs count all the same.
+    rows += [(100 + i, " ".join(rare)) for i in range(5)] + [(200, " ".join(rare[::-1])), (201, "once")]
+    docs = [(i, t.split()) for i, t in rows]
+    count = lambda some, of: collections.Counter(x for _, words in some for x in of(words))
+    sets = [docs, [d for d in docs if d[0] in (1, 100, 101)]]
+    single = [count(s, lambda w: w) for s in sets]
+    after = [count(s, lambda w: w[:-1]) for s in sets]
+    pairs = [count(s, lambda w: zip(w, w[1:])) for s in sets]
+    words = {w for w, n in single[0].items() if n >= 5}
+    stored = {p for p, n in pairs[0].items() if n >= 5}
+
+    def chance(k, a, b):
+        n = single[k][b] if b in words else sum(v for w, v in single[k].items() if w not in words)
+        alone = (n + 1) / (sum(single[k].values()) + len(words) + 1)
+        if a not in words or not after[k][a]:
+            return alone
+        kept = {p: max(pairs[k][p] - 0.75, 0) for p in stored if p[0] == a}
+        return kept.get((a, b), 0) / after[k][a] + (1 - sum(kept.values()) / after[k][a]) * alone
+
+    table = spark.createDataFrame(rows, DOCS)
+    got = {r.doc_id: r.ce_difference for r in
+           scoring.score_texts(table, table.where("doc_id IN (1, 100, 101)")).collect()}
+    for i, text in docs[50:]:
+        expected = np.mean([np.log2(chance(1, a, b) / chance(0, a, b)) for a, b in zip([None, *text], text)])
+        assert got[i] == pytest.approx(expected), i
+
+
 def test_licences_are_found_and_inherited(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "print(1)"), ("a/b/COPYING.txt",
             "This work is licensed under the GNU General Public License, version 3."), ("a/y.py", None),
