@@ -1,5 +1,8 @@
 """Removal of lines that repeat an earlier one, exactly or but for one word.
 
+In lines of few words, as in scripts without spaces, every character is taken
+for a word, so that one character may differ.
+
 Equal lines are found by their digest. Lines that differ by one replaced,
 added or missing word share their first or their second half. So every line
 has keys made of a half and its length, and where another line shares a key,
@@ -18,9 +21,9 @@ from pyspark.sql import functions as F
 
 from fleetbook.session import fresh_folder
 
-# Shorter lines are left alone, and those under EDIT_WORDS only compared exactly.
-MIN_WORDS = 5
+# Lines under EDIT_WORDS are compared by characters, and those under EDIT_CHARS too only exactly.
 EDIT_WORDS = 8
+EDIT_CHARS = 20
 _HASH_VALUES = 1 << 20
 
 
@@ -36,6 +39,12 @@ def _n_words(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
+def _spaced(line: Column) -> Column:
+    """The line with its characters as words if it has few words but many characters."""
+    apart = F.trim(F.regexp_replace(F.replace(line, F.lit(" "), F.lit("\t")), "(?s)(.)", "$1 "))
+    return F.when((_n_words(line) < EDIT_WORDS) & (F.length(line) >= EDIT_CHARS), apart).otherwise(line)
+
+
 def _first(line: Column, n: Column) -> Column:
     """The first ``n`` words, or the last if ``n`` is negative."""
     return F.call_function("substring_index", line, F.lit(" "), n)
@@ -83,11 +92,11 @@ def _variants(texts: DataFrame) -> DataFrame:
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """(key, _row, at, line, n, id) of the lines in ``texts`` (key, _row, text) that are long enough."""
+    """(key, _row, at, line, n, id) of the lines in ``texts`` (key, _row, text) that are not empty."""
     normal = F.transform(F.split("text", "\n"), _normal)
     return (texts.select("key", "_row", F.posexplode(normal).alias("at", "line"))
-            .withColumn("n", _n_words(F.col("line")))
-            .where(F.col("n") >= MIN_WORDS).withColumn("id", F.unhex(F.md5("line"))))
+            .where("line != ''").withColumn("id", F.unhex(F.md5("line")))
+            .withColumn("line", _spaced(F.col("line"))).withColumn("n", _n_words(F.col("line"))))
 
 
 def _may_match(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
@@ -152,9 +161,9 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """Remove from every text the lines that repeat an earlier line of any text.
 
     The earliest occurrence, by ``key`` and then place in the text, stays.
-    Lines are compared in lower case without extra white space; those under
-    ``MIN_WORDS`` words always stay, and where both have ``EDIT_WORDS`` words
-    one word may differ. Adds ``n_lines`` and ``n_removed`` (int); input columns of
+    Lines are compared in lower case without extra white space; empty ones
+    always stay. Where both have ``EDIT_WORDS`` words one word may differ, and
+    in shorter lines of ``EDIT_CHARS`` characters one character. Adds ``n_lines`` and ``n_removed`` (int); input columns of
     these names are replaced and all others kept.
 
     NULL and empty texts stay as they are. Repeated rows with equal key and

@@ -111,7 +111,16 @@ def test_repeated_lines_keep_the_earliest(spark):
             (6, base.replace("fox", "cat").replace("dog", "cow")), (7, None), (8, "")]
     got = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
     # 6 differs from 1 by two words, but from 3 by one.
-    assert got == {1: rows[0][1], 2: "short", 3: "", 4: "", 5: "", 6: "", 7: None, 8: ""}
+    assert got == {1: rows[0][1], 2: "", 3: "", 4: "", 5: "", 6: "", 7: None, 8: ""}
+
+
+def test_short_and_unspaced_lines_are_compared(spark):
+    chinese = "这是一个没有空格的段落它应该和其他文字一样被比较和删除"
+    rows = [(1, f"All rights reserved.\n{chinese}\n\nYes"), (2, f"all  rights reserved.\n{chinese}\n\nNo"),
+            (3, "All rights reserved!\n" + chinese.replace("空", "白")), (4, "All lefts reserved.\nNo\nOn"),
+            (5, chinese[::-1])]
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {1: rows[0][1], 2: "\nNo", 3: "", 4: "All lefts reserved.\nOn", 5: rows[4][1]}
 
 
 def one_word_apart(a, b):
@@ -140,7 +149,7 @@ def test_repeated_lines_equal_brute_force(spark):
         left = []
         for line in text.split("\n"):
             words = line.lower().split()
-            again = len(words) >= 5 and (words in seen or len(words) >= 8 and any(
+            again = len(words) > 0 and (words in seen or len(words) >= 8 and any(
                 len(other) >= 8 and one_word_apart(words, other) for other in seen))
             seen.append(words)
             left += [] if again else [line]
