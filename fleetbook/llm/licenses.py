@@ -1,7 +1,8 @@
 """Licences of files, from their own notices or the nearest licence file above them.
 
-Every line of a file, and the whole text of a licence file, is compared with
-known notices by the cosine of sparse TF-IDF vectors. A file without a notice
+Every line of a file, every run of lines that a wrapped notice may fill, and
+the whole text of a licence file are compared with known notices by the cosine
+of sparse TF-IDF vectors. A file without a notice
 of its own inherits the licence of the nearest directory that has one, found
 by joining the ancestors of its path.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +51,10 @@ LICENSE_FILE = r"(?i)^(licen[cs]e|copying|copyright|notice)([._-].*)?$"
 # Words that ordinary text is full of; they weigh a tenth.
 COMMON = frozenset("a all and any are as at by can for following from in is it may not of on or that the this to "
                    "under use version with without work you".split())
+# Marks that begin or end a line of a comment.
+_MARKS = r"^[\s/*#;%!<>\"'-]+|[\s/*#<>-]+$"
+# A wrapped notice has at least about this many characters in each line but the last.
+_WRAPPED = 30
 _TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 
 
@@ -81,6 +87,31 @@ def _telling(vectors: list[dict[str, float]]) -> set[str]:
     return telling
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _wrapped(lines: Column, telling: str, longest: int) -> Column:
+    """Runs of two or more ``lines`` that have a telling term and are no longer than a notice may be.
+
+    ``longest`` is the length of the longest notice. Lines without words end a run.
+    """
+    most = longest // _WRAPPED + 2
+    # Only lines near a telling term can be part of a notice.
+    places = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.get(lines, i).rlike(telling))
+    starts = F.array_distinct(F.flatten(F.transform(places, lambda i: F.sequence(
+        F.greatest(i - (most - 1), F.lit(0)), i))))
+
+    def runs(start: Column) -> Column:
+        part = F.transform(F.slice(lines, start + 1, most), lambda line: F.regexp_replace(line, _MARKS, ""))
+        return _once(part, lambda part: F.transform(F.sequence(F.lit(2), F.greatest(F.size(part), F.lit(2))),
+                                                    lambda n: F.array_join(F.slice(part, 1, n), "\n")))
+
+    return F.filter(F.flatten(F.transform(starts, runs)), lambda run: ~F.contains(run, F.lit("\n\n"))
+                    & (F.length(run) <= 2 * longest) & run.rlike(telling))
+
+
 def _parent(path: Column) -> Column:
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
@@ -107,12 +138,15 @@ def scan_licenses(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTIC
         "term string, idf double, license string, notice int, weight double"))
     name = F.regexp_extract("path", r"[^/]*$", 0)
     whole = F.coalesce(name.rlike(LICENSE_FILE), F.lit(False))
-    telling = "|".join(map(re.escape, sorted(_telling(vectors))))
+    telling = rf"(?<![a-z0-9])({'|'.join(map(re.escape, sorted(_telling(vectors))))})(?![a-z0-9])"
     texts = F.split(F.lower("text"), "\n")
     units = F.when(whole, F.array_append(texts, F.lower("text"))).otherwise(texts)
+    longest = max((len(text) for _, text in notices), default=0)
+    wrapped = _once(texts, lambda lines: _wrapped(lines, telling, longest))
     folder = fresh_folder(spark, "notices")
-    files.where(F.col("path").isNotNull()).select(
-        "path", F.explode(F.filter(units, lambda u: u.rlike(rf"(?<![a-z0-9])({telling})(?![a-z0-9])"))).alias("unit")).write.parquet(folder)
+    # Most texts have no telling term at all.
+    files.where(F.col("path").isNotNull() & F.lower("text").rlike(telling)).select("path", F.explode(F.concat(
+        F.filter(units, lambda u: u.rlike(telling)), wrapped)).alias("unit")).write.parquet(folder)
     lines = spark.read.parquet(folder)  # few lines, used several times
     # Equal lines need one comparison, and a line that a third of the files have is one group.
     counted = lines.select("unit").distinct().select("unit", F.explode(F.regexp_extract_all(

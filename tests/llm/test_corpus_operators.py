@@ -7,6 +7,7 @@ import collections
 import hashlib
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -293,6 +294,23 @@ def test_licences_are_found_and_inherited(spark):
                    "a/b/z.py": ("Apache-2.0", "notice", None), "q/w.py": (None, None, None), None: (None, None, None)}
 
 
+def test_wrapped_notices_are_found(spark):
+    gpl = ["This program is free software: you can redistribute it and/or modify",
+           "it under the terms of the GNU General Public License as published by",
+           "the Free Software Foundation, either version 3 of the License, or",
+           "(at your option) any later version."]
+    narrow = textwrap.wrap(" ".join(gpl), 36)
+    rows = [("a/LICENSE", "Released under the MIT License."),
+            ("a/x.py", "\n".join(["#!/usr/bin/python", "# Draws maps.", "#", *(f"# {g}" for g in gpl), "", "import os"])),
+            ("a/x.c", "\n".join(["/*", *(f" * {g}" for g in narrow), " */", "int main() {}"])),
+            ("a/y.py", "# Licensed under the Apache License,\n# Version 2.0.\nprint(1)"), ("a/z.py", "print(1)\nprint(2)")]
+    files = spark.createDataFrame(rows, "path string, text string")
+    got = {r.path: (r.license, r.found) for r in licenses.scan_licenses(files).collect()}
+    assert got == {"a/LICENSE": ("MIT", "notice"), "a/x.py": ("GPL-3.0-or-later", "notice"),
+                   "a/x.c": ("GPL-3.0-or-later", "notice"), "a/y.py": ("Apache-2.0", "notice"),
+                   "a/z.py": ("MIT", "directory")}
+
+
 def test_word_hashes_do_not_depend_on_place():
     a, b = texts.word_hashes("x yy\tzz x"), texts.word_hashes("zz\n\n x")
     assert a[0] == a[3] == b[1] and a[2] == b[0] and len(set(a.tolist())) == 3
