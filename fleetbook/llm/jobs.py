@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetbook.llm import bpe, chat, decontaminate, lines, neardup, quality, scoring, sharding, warc
+from fleetbook.llm import bpe, chat, decontaminate, divergence, lines, neardup, quality, scoring, sharding, warc
 from fleetbook.session import fresh_folder
 from fleetbook.tables import read_table
 
@@ -78,3 +78,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how much of it."""
     return decontaminate.find_leaks(read_table(spark, folder, "documents").select("doc_id", "text"),
                                     read_table(spark, folder, "benchmark"))
+
+
+def source_word_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words differ from those of the other sources of its language."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))

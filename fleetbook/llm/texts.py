@@ -49,7 +49,7 @@ def add_text_columns(docs: DataFrame, texts: Sequence[str], schema: str,
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _MARKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
-_SLICE = 1 << 20
+SLICE = 1 << 20
 _BYTE_KEYS = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -60,8 +60,8 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_POWERS = _powers(int(_BASE), _SLICE + 1)
-_INVERSE = _powers(pow(int(_BASE), -1, 1 << 64), _SLICE + 1)
+_POWERS = _powers(int(_BASE), SLICE + 1)
+_INVERSE = _powers(pow(int(_BASE), -1, 1 << 64), SLICE + 1)
 
 
 def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -72,6 +72,17 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def run_hashes(b: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of bytes that are not ``between`` runs; ``b`` has at most ``SLICE`` bytes."""
+    edge = np.ones(len(b) + 2, bool)
+    edge[1:-1] = between
+    edges = np.flatnonzero(edge[1:] != edge[:-1])
+    begin, stop = edges[::2], edges[1::2]
+    sums = np.zeros(len(b) + 1, np.uint64)
+    np.cumsum(_BYTE_KEYS[b] * _POWERS[:len(b)], out=sums[1:])
+    return mix((sums[stop] - sums[begin]) * _INVERSE[begin])
+
+
 def word_hashes(text: str | None, marks: bool = False) -> np.ndarray:
     """A 64-bit hash of each word of a text.
 
@@ -83,18 +94,12 @@ def word_hashes(text: str | None, marks: bool = False) -> np.ndarray:
     raw = (text or "").encode("utf-8", "surrogatepass")
     found, at = [], 0
     while at < len(raw):
-        end = min(len(raw), at + _SLICE)
+        end = min(len(raw), at + SLICE)
         if end < len(raw):  # end the slice at white space; a longer word is cut
             cut = max(raw.rfind(b" ", at, end), raw.rfind(b"\n", at, end))
             end = cut + 1 if cut > at else end
         b = np.frombuffer(raw, np.uint8, end - at, at)
-        edge = np.ones(len(b) + 2, bool)
-        edge[1:-1] = (_MARKS if marks else _SPACE)[b]
-        edges = np.flatnonzero(edge[1:] != edge[:-1])
-        begin, stop = edges[::2], edges[1::2]
-        sums = np.zeros(len(b) + 1, np.uint64)
-        np.cumsum(_BYTE_KEYS[b] * _POWERS[:len(b)], out=sums[1:])
-        found.append(mix((sums[stop] - sums[begin]) * _INVERSE[begin]))
+        found.append(run_hashes(b, (_MARKS if marks else _SPACE)[b]))
         at = end
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
