@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetbook.llm import bpe, chat, decontaminate, divergence, lines, neardup, quality, scoring, sharding, warc
+from fleetbook.llm import bpe, chat, decontaminate, divergence, lines, neardup, quality, scoring, sharding, toxicity, warc
 from fleetbook.session import fresh_folder
 from fleetbook.tables import read_table
 
@@ -83,3 +83,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def source_word_differences(spark: SparkSession, folder: str) -> DataFrame:
     """How far each source's words differ from those of the other sources of its language."""
     return divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity; a fifth of the labels is held out of training, to measure by."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
+    scored = toxicity.score_toxicity(docs, docs.join(labels, "doc_id"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
