@@ -29,7 +29,7 @@ DISCOUNT = 0.75
 # Share of all words from which a word or a pair is sent to all tasks.
 _SENT_WORD, _SENT_PAIR = 2.0 ** -16, 2.0 ** -20
 # Words that a task adds up before it hands them on.
-_HELD = 3_000_000
+_HELD = 300_000
 _FILTER_BITS = 1 << 26
 
 
