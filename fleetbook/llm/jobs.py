@@ -90,6 +90,6 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    scored = toxicity.score_toxicity(docs, docs.join(labels, "doc_id"))
+    scored = toxicity.score_toxicity(docs, labels)
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))

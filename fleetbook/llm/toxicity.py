@@ -1,7 +1,7 @@
 """Score texts for toxicity with a linear classifier of character n-grams.
 
 Every n-gram is weighed by how much more often toxic texts hold it than others:
-the naive Bayes log-count ratio, counted over all labelled texts. A logistic
+the naive Bayes log-count ratio. A logistic
 regression over the n-grams so scaled then learns how far to trust each. An
 n-gram whose ratio chance explains has the ratio 0 and takes no part.
 
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetbook.llm.texts import add_text_columns
@@ -23,8 +23,9 @@ from fleetbook.llm.texts import add_text_columns
 SIZES = (3, 4, 5, 6)
 # N-grams are told apart by this many bits of their hash.
 BITS = 20
-# The ratios count all labelled texts; the regression is fitted on this many of them at most, chosen by hash.
-FIT_TEXTS = 20_000
+# The classifier is fitted on a sample: the ratios count the texts of this many labels at most, so that
+# labels can be sent to the texts, and the regression sees this many of these texts. Both are chosen by hash.
+FIT_LABELS, FIT_TEXTS = 100_000, 20_000
 # Standard errors that a ratio must differ from 0 by.
 LEAST_SIGNIFICANCE = 4.0
 _PENALTY = 1e-3
@@ -104,19 +105,30 @@ def _fit(held: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray) -> tuple[
     return weights, bias
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "toxic") -> DataFrame:
+def _chosen(key: Column, number: int, most: int) -> Column:
+    """Whether a row belongs to about ``most`` of ``number`` rows, by the hash of ``key``."""
+    return F.pmod(F.xxhash64(key), F.lit(1 << 20)) < int(min(1.0, most / max(number, 1)) * (1 << 20))
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+                   label: str = "toxic") -> DataFrame:
     """Add ``score`` (0 to 1, higher for texts more likely toxic) to every row of ``docs``.
 
-    The classifier learns from ``labelled``, whose ``label`` is 1 for toxic
-    texts and 0 for others; rows with another label or none are left out. Only
-    the text decides a score, so equal texts have equal ones. NULL texts count
-    as empty, and empty ones have the share of toxic texts that the classifier
-    expects where nothing speaks for either class. Without labelled texts every
-    score is 0.5. An input column named ``score`` is replaced.
+    The classifier learns from the documents whose ``key`` ``labels`` names,
+    with ``label`` 1 for toxic ones and 0 for others; other labels and those of
+    no document are left out. Only the text decides a score, so equal texts
+    have equal ones. NULL texts count as empty, and empty ones have the share of
+    toxic texts that the classifier expects where nothing speaks for either
+    class. Without labelled texts every score is 0.5. An input column named
+    ``score`` is replaced.
     """
-    labelled = labelled.where(F.col(f"`{label}`").isin(0, 1)).select(
-        F.col(f"`{text}`").cast("string").alias("text"), F.col(f"`{label}`").cast("int").alias("toxic"))
-    ratio = _ratios(labelled)
+    labels = labels.where(F.col(f"`{label}`").isin(0, 1)).select(
+        F.col(f"`{key}`").alias("key"), F.col(f"`{label}`").cast("int").alias("toxic"))
+    number = labels.count()
+    labelled = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text")).join(
+        F.broadcast(labels.where(_chosen(F.col("key"), number, FIT_LABELS)).limit(FIT_LABELS)), "key").select(
+            "text", "toxic", "key")
+    ratio = _ratios(labelled.drop("key"))
     wanted = docs.sparkSession.sparkContext.broadcast(ratio != 0)
 
     def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,11 +137,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", lab
             yield pa.RecordBatch.from_arrays([pa.array(held, pa.list_(pa.int32())), batch.column(1)],
                                              names=["held", "toxic"])
 
-    # The share of all texts that keeps the sample near its bound; the limit keeps it there.
-    number = labelled.count()
-    share = min(1.0, FIT_TEXTS / max(number, 1))
-    chosen = F.pmod(F.xxhash64("text", "toxic"), F.lit(1 << 20)) < int(share * (1 << 20))
-    sample = labelled.where(chosen).limit(2 * FIT_TEXTS).mapInArrow(hold, "held array<int>, toxic int").toArrow()
+    sample = labelled.where(_chosen(F.hash("key"), min(number, FIT_LABELS), FIT_TEXTS)).drop("key").mapInArrow(
+        hold, "held array<int>, toxic int").limit(FIT_TEXTS).toArrow()
     weights, bias = _fit([h.values.to_numpy() if len(h) else np.zeros(0, np.int32) for h in sample["held"]],
                          sample["toxic"].to_numpy(), ratio)
     shared = docs.sparkSession.sparkContext.broadcast((weights, weights != 0, bias))
