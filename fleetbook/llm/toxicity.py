@@ -3,7 +3,7 @@
 Every n-gram is weighed by how much more often toxic texts hold it than others:
 the naive Bayes log-count ratio. A logistic
 regression over the n-grams so scaled then learns how far to trust each. An
-n-gram whose ratio chance explains has the ratio 0 and takes no part.
+n-gram whose ratio is small or may be chance has the ratio 0 and takes no part.
 
 N-grams see text in lower case, with everything but letters and digits turned
 into spaces, so that those with a space tell how words begin and end.
@@ -25,9 +25,9 @@ SIZES = (3, 4, 5, 6)
 BITS = 20
 # The classifier is fitted on a sample: the ratios count the texts of this many labels at most, so that
 # labels can be sent to the texts, and the regression sees this many of these texts. Both are chosen by hash.
-FIT_LABELS, FIT_TEXTS = 100_000, 20_000
-# Standard errors that a ratio must differ from 0 by.
-LEAST_SIGNIFICANCE = 4.0
+FIT_LABELS, FIT_TEXTS = 100_000, 10_000
+# How much a ratio must differ from 0 to take part, and how many of its standard errors.
+LEAST_RATIO, LEAST_SIGNIFICANCE = 1.0, 4.0
 _PENALTY = 1e-3
 _SLICE = 1 << 20
 _PLAIN = np.array([ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(128)], np.uint32)
@@ -59,7 +59,7 @@ def _different(text: str | None, wanted: np.ndarray | None = None) -> np.ndarray
 
 
 def _ratios(labelled: DataFrame) -> np.ndarray:
-    """The log-count ratio of every hash, 0 where chance explains it."""
+    """The log-count ratio of every hash, 0 where it tells little."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What the texts of a task add up to, by class; hash -1 counts the texts."""
         counts = np.zeros((2, (1 << BITS) + 1), np.int64)
@@ -80,7 +80,7 @@ def _ratios(labelled: DataFrame) -> np.ndarray:
         counts[row, found["hash"].to_numpy()] = found[name].to_numpy()
     clean, toxic = counts[:, :-1] + 1
     ratio = np.log(toxic / (counts[1, -1] + 2)) - np.log(clean / (counts[0, -1] + 2))
-    ratio[np.abs(ratio) < LEAST_SIGNIFICANCE * np.sqrt(1 / toxic + 1 / clean)] = 0
+    ratio[np.abs(ratio) < np.maximum(LEAST_RATIO, LEAST_SIGNIFICANCE * np.sqrt(1 / toxic + 1 / clean))] = 0
     return ratio
 
 
