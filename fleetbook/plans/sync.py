@@ -4,8 +4,9 @@ Every sync follows the same steps: type and validate the snapshot objects,
 quarantine rejected objects and keys claimed by two different objects,
 classify each key with one full outer join, then project either the change
 feed (dry run) or the new table. New cars without an id are numbered above
-every id in use. An object without an id whose values equal an existing car
-is that car, so a second sync with the same snapshot changes nothing.
+every id in use. An object without an id stands for a car of equal values that
+the snapshot doesn't name by id, so a second sync with the same snapshot changes
+nothing.
 """
 
 from __future__ import annotations
@@ -47,21 +48,24 @@ def conform_car_snapshot(records: DataFrame) -> DataFrame:
     return conformed_snapshot(records, CARS)
 
 
-def _validated(rows: DataFrame, columns, key: str, identity=None) -> SnapshotSource:
+def _validated(rows: DataFrame, columns, key: str, identity=None,
+               rejected_conflict: bool = False) -> SnapshotSource:
     """Split typed snapshot rows into keyed, unkeyed and held-back objects.
 
+    A key that two different valid objects claim is held back; with
+    ``rejected_conflict`` a rejected object claims its key too.
     The typed rows feed five branches, so they are written once to the
     checkpoint folder instead of parsing every object's JSON five times.
     """
     identity = identity or {}
     checkpoint_root(rows.sparkSession)
     rows = rows.checkpoint(eager=True)
-    valid = rows.where(F.size("reasons") == 0).drop("reasons")
-    for c, fn in identity.items():
-        valid = valid.withColumn(c, fn(F.col(c)))
+    same = rows.withColumns({c: fn(F.col(c)) for c, fn in identity.items()})
     # Identical repeated objects count once; keep the first line.
-    distinct = valid.groupBy(*columns).agg(F.min("line_no").alias("line_no"))
-    conflicts = (distinct.where(F.col(key).isNotNull()).groupBy(key)
+    distinct = (same.where(F.size("reasons") == 0).groupBy(*columns)
+                .agg(F.min("line_no").alias("line_no")))
+    claims = same.select(*columns, "reasons").distinct() if rejected_conflict else distinct
+    conflicts = (claims.where(F.col(key).isNotNull()).groupBy(key)
                  .agg(F.count(F.lit(1)).alias("_fb_n")).where("_fb_n > 1").select(key))
     good = distinct.join(conflicts, key, "left_anti")
     rejected = rows.where(F.size("reasons") > 0)
@@ -94,26 +98,35 @@ def _materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _new_cars(cars: DataFrame, src: SnapshotSource) -> DataFrame:
-    """Objects without an id that match no existing car by value, numbered."""
+def _stand_ins(cars: DataFrame, src: SnapshotSource) -> DataFrame:
+    """The cars that an object without an id may stand for: those that no object
+    names by id, and of equal ones the lowest."""
     others = [c for c in CAR_COLUMNS if c != "car_id"]
+    return (cars.join(src.mentioned, "car_id", "left_anti").groupBy(*others)
+            .agg(F.min("car_id").alias("car_id")))
+
+
+def _same_values(left: DataFrame, right: DataFrame):
     cond = None
-    for c in others:
-        eq = src.unkeyed[c].eqNullSafe(cars[c])
-        cond = eq if cond is None else cond & eq
-    fresh = src.unkeyed.join(cars, cond, "left_anti")
+    for c in CAR_COLUMNS:
+        if c != "car_id":
+            eq = left[c].eqNullSafe(right[c])
+            cond = eq if cond is None else cond & eq
+    return cond
+
+
+def _new_cars(cars: DataFrame, src: SnapshotSource) -> DataFrame:
+    """Objects without an id that stand for no existing car, numbered."""
+    known = _stand_ins(cars, src)
+    fresh = src.unkeyed.join(known, _same_values(src.unkeyed, known), "left_anti")
     return merge.assign_ids(fresh, "car_id", [F.col("line_no")],
                             _highest_car_id(cars, src.rows))
 
 
 def _known_unkeyed(cars: DataFrame, src: SnapshotSource) -> DataFrame:
-    """car_ids of existing cars that an id-less object names by value."""
-    others = [c for c in CAR_COLUMNS if c != "car_id"]
-    cond = None
-    for c in others:
-        eq = cars[c].eqNullSafe(src.unkeyed[c])
-        cond = eq if cond is None else cond & eq
-    return cars.join(src.unkeyed, cond, "left_semi").select("car_id")
+    """car_ids of existing cars that an object without an id stands for."""
+    known = _stand_ins(cars, src)
+    return known.join(src.unkeyed, _same_values(known, src.unkeyed), "left_semi").select("car_id")
 
 
 def _as_inserts(rows: DataFrame, columns) -> DataFrame:
@@ -222,7 +235,7 @@ def conform_driver_snapshot(records: DataFrame) -> DataFrame:
 
 def driver_snapshot(records: DataFrame) -> SnapshotSource:
     return _validated(conform_driver_snapshot(records), DRIVER_COLUMNS, "driver_id",
-                      identity={"user_id": _upper})
+                      identity={"user_id": _upper}, rejected_conflict=True)
 
 
 def classify_drivers(drivers: DataFrame, records: DataFrame,
@@ -565,8 +578,9 @@ conflicts AS (SELECT car_id FROM valid WHERE car_id IS NOT NULL GROUP BY car_id
 keyed AS (SELECT * FROM valid WHERE car_id IS NOT NULL
           AND car_id NOT IN (SELECT car_id FROM conflicts)),
 unkeyed AS (SELECT * FROM valid WHERE car_id IS NULL),
-known AS (SELECT c.car_id FROM cars c JOIN unkeyed u ON {_SAME_VALUES}),
-fresh AS (SELECT u.* FROM unkeyed u WHERE NOT EXISTS (SELECT 1 FROM cars c WHERE {_SAME_VALUES})),
+unnamed AS (SELECT * FROM cars WHERE car_id NOT IN (SELECT car_id FROM rows WHERE car_id IS NOT NULL)),
+known AS (SELECT min(c.car_id) AS car_id FROM unnamed c JOIN unkeyed u ON {_SAME_VALUES} GROUP BY u.line_no),
+fresh AS (SELECT u.* FROM unkeyed u WHERE NOT EXISTS (SELECT 1 FROM unnamed c WHERE {_SAME_VALUES})),
 top AS (SELECT coalesce(max(car_id), 0) AS m FROM (SELECT car_id FROM cars UNION ALL
                                                     SELECT car_id FROM rows)),
 numbered AS (SELECT (SELECT m FROM top) + row_number() OVER (ORDER BY line_no) AS new_id, *
@@ -617,7 +631,8 @@ rows AS (
           OR length(name) > 256) AS bad
   FROM r),
 valid AS (SELECT DISTINCT driver_id, name, user_id FROM rows WHERE NOT bad),
-conflicts AS (SELECT driver_id FROM valid GROUP BY driver_id HAVING count(*) > 1),
+conflicts AS (SELECT driver_id FROM (SELECT DISTINCT driver_id, name, user_id FROM rows WHERE driver_id IS NOT NULL)
+              GROUP BY driver_id HAVING count(*) > 1),
 keyed AS (SELECT * FROM valid WHERE driver_id NOT IN (SELECT driver_id FROM conflicts)),
 mentioned AS (SELECT driver_id FROM rows WHERE driver_id IS NOT NULL)
 SELECT 'UPDATE' AS action, o.driver_id,

@@ -76,12 +76,10 @@ def route_files(records: DataFrame, filter_glob: str = DEFAULT_FILTER,
                 pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """One row per file: routed when the whole name matches the glob and the
     pattern; schema and table from the pattern's named groups; record count."""
-    java_pattern = pattern
-    # The pattern describes the whole name.
-    plain = r"\A(?:" + re.sub(r"\(\?<(\w+)>", "(", pattern) + r")\z"
-    names = re.findall(r"\(\?<(\w+)>", java_pattern)
-    schema_group = names.index("schema") + 1
-    table_group = names.index("table") + 1
+    # The pattern describes the whole name. Its groups are numbered as they open, named or not.
+    plain = rf"\A(?:{pattern})\z"
+    groups = re.compile(re.sub(r"\(\?<(?=\w)", "(?P<", pattern)).groupindex
+    schema_group, table_group = groups["schema"], groups["table"]
     counts = records.groupBy("file_name").agg(F.count(F.lit(1)).alias("records"))
     name = F.col("file_name")
     routed = name.rlike(_glob_regex(filter_glob)) & name.rlike(plain)

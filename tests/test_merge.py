@@ -4,6 +4,7 @@ import json
 
 from fleetbook.operators import merge
 from fleetbook.plans import sync
+from fleetbook.sources import snapshot
 from fleetbook.tables import CARS, DRIVERS
 
 CARS_SCHEMA = CARS.schema.simpleString()[len("struct<"):-1].replace(":", " ")
@@ -218,3 +219,29 @@ def test_natural_key_conflict_spelled_in_two_cases(spark):
     out = sync.merge_cars_on_natural_key(target, rec)
     assert sorted(r.car_id for r in out.collect()) == [1, 2]
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in target.collect())
+
+
+def test_object_without_id_stands_for_an_unnamed_car(spark):
+    """A car that the snapshot names by id isn't also one that comes without an id."""
+    cars = cars_table(spark, [car_row(i) for i in (3, 5, 6)])
+    rec = records(spark, "[Vehicles].[Cars].json", [dict(CAR, car_id=3), {k: v for k, v in CAR.items() if k != "car_id"}])
+    once = sync.sync_cars(cars, rec)
+    assert sorted(r.car_id for r in once.collect()) == [3, 5]      # 5 stands for it, 6 is gone
+    assert sync.cars_change_feed(once, rec).collect() == []
+    only = cars.where("car_id = 3")
+    once = sync.sync_cars(only, rec)
+    assert sorted(r.car_id for r in once.collect()) == [3, 4]
+    assert sync.cars_change_feed(once, rec).collect() == []
+
+
+def test_rejected_driver_object_claims_its_id(spark):
+    drivers = spark.createDataFrame([(1, "Ann", None), (2, "Bo", None)], "driver_id long, name string, user_id string")
+    rec = records(spark, "[Vehicles].[Drivers].json",
+                  [dict(driver_id=1, name="Anna"), dict(driver_id=1), dict(driver_id=2, name="Bob")])
+    assert sorted((r.driver_id, r.name) for r in sync.sync_drivers(drivers, rec).collect()) == [(1, "Ann"), (2, "Bob")]
+
+
+def test_route_pattern_with_unnamed_groups(spark):
+    files = spark.createDataFrame([("old-a.b.json",)], "file_name string")
+    got = snapshot.route_files(files, pattern=r"(old|new)-(?<schema>\w+)\.(?<table>\w+)\.json").first()
+    assert (got.schema_name, got.table_name) == ("a", "b")
