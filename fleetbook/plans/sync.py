@@ -22,8 +22,8 @@ from fleetbook.functions.xmlcheck import well_formed
 from fleetbook.operators import merge
 from fleetbook.operators.integrity import duplicate_keys, orphans, typed_value
 from fleetbook.operators.relational import override_union
-from fleetbook.sources.snapshot import (conformed_snapshot, read_snapshot_files,
-                                       snapshot_key_values)
+from fleetbook.sources.arrays import read_arrays
+from fleetbook.sources.snapshot import conformed_snapshot, snapshot_key_values
 from fleetbook.session import checkpoint_root, write_once
 from fleetbook.tables import CAR_CHILDREN, CARS, DRIVERS, TERMS
 
@@ -335,7 +335,7 @@ def load_snapshot_records(spark, snapshot: str) -> DataFrame:
     Parquet table of records or a folder of single-array JSON files."""
     if snapshot.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(snapshot)
-    return read_snapshot_files(spark, snapshot)
+    return read_arrays(spark, snapshot)
 
 
 def quarantined_cars(records: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from fleetbook.plans import sync
-from fleetbook.sources.snapshot import read_snapshot_files
+from fleetbook.sources.arrays import read_arrays
 from fleetbook.tables import CAR_CHILDREN, CARS, DRIVERS
 
 
@@ -60,7 +60,7 @@ def test_read_array_snapshot_files(spark, tmp_path):
     objs = [dict(CAR, car_id=1), dict(CAR, car_id=2, notes="x")]
     (folder / "[Vehicles].[Cars].json").write_text(json.dumps(objs, indent=2))
     (folder / "readme.txt").write_text("not a snapshot")
-    rec = read_snapshot_files(spark, str(folder))
+    rec = read_arrays(spark, str(folder))
     rows = sorted(rec.collect(), key=lambda r: r.line_no)
     assert [r.line_no for r in rows] == [1, 2]
     assert rows[0].file_name == "[Vehicles].[Cars].json"
