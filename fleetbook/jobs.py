@@ -12,11 +12,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetbook.plans import costs, documents, fleet, fuel, hours, loans, sync
+from fleetbook.plans import backup, costs, documents, fleet, fuel, hours, loans, sync
 from fleetbook.session import fresh_folder
 from fleetbook.sources import export, snapshot
 from fleetbook.streaming import jobs as streams
-from fleetbook.tables import BUSINESS_TABLES, CAR_CHILDREN, read_table
+from fleetbook.tables import BUSINESS_TABLES, CAR_CHILDREN, TABLE_SCHEMAS, read_table
 
 # Reference instant of the warranty report: the last day covered by the data.
 WARRANTY_ASOF = dt.datetime(2016, 12, 31, 23, 59, 59)
@@ -449,3 +449,9 @@ def unmatched_station_names(spark, folder):
     """Fill-up station texts that name no station, with usage counts and dates."""
     t = _reader(spark, folder)
     return fuel.unmatched_station_names(t("fill_ups"), t("stations"))
+
+
+def verified_table_backup(spark, folder):
+    """A backup of every table, compared with what its files hold."""
+    tables = {(schema, name): read_table(spark, folder, name) for name, schema in TABLE_SCHEMAS.items()}
+    return backup.back_up(spark, tables, fresh_folder(spark, "backup"))

@@ -48,7 +48,7 @@ def conform_car_snapshot(records: DataFrame) -> DataFrame:
     return conformed_snapshot(records, CARS)
 
 
-def _validated(rows: DataFrame, columns, key: str, identity=None,
+def validated(rows: DataFrame, columns, key: str, identity=None,
                rejected_conflict: bool = False) -> SnapshotSource:
     """Split typed snapshot rows into keyed, unkeyed and held-back objects.
 
@@ -81,7 +81,7 @@ def _validated(rows: DataFrame, columns, key: str, identity=None,
 
 
 def car_snapshot(records: DataFrame) -> SnapshotSource:
-    return _validated(conform_car_snapshot(records), CAR_COLUMNS, "car_id")
+    return validated(conform_car_snapshot(records), CAR_COLUMNS, "car_id")
 
 
 def _highest_car_id(cars: DataFrame, rows: DataFrame):
@@ -234,15 +234,16 @@ def conform_driver_snapshot(records: DataFrame) -> DataFrame:
 
 
 def driver_snapshot(records: DataFrame) -> SnapshotSource:
-    return _validated(conform_driver_snapshot(records), DRIVER_COLUMNS, "driver_id",
+    return validated(conform_driver_snapshot(records), DRIVER_COLUMNS, "driver_id",
                       identity={"user_id": _upper}, rejected_conflict=True)
 
 
-def classify_drivers(drivers: DataFrame, records: DataFrame,
-                     src: SnapshotSource | None = None) -> DataFrame:
+def classify_drivers(drivers: DataFrame, records: DataFrame, src: SnapshotSource | None = None,
+                     add_missing: bool = True, cleanup: bool = True) -> DataFrame:
     src = src or driver_snapshot(records)
     return merge.classify(drivers, src.keyed, ["driver_id"], DRIVER_COLUMNS,
-                          protected=src.mentioned, compare_as={"user_id": _upper})
+                          protected=src.mentioned, compare_as={"user_id": _upper},
+                          add_missing=add_missing, cleanup=cleanup)
 
 
 def sync_drivers(drivers: DataFrame, records: DataFrame) -> DataFrame:
@@ -707,7 +708,7 @@ def sync_tables(spark, targets: dict, records: DataFrame, specs: dict, out: str,
     staged, counts = {}, None
     for name, spec in specs.items():
         key = spec.key[0]
-        src = _validated(conformed_snapshot(records, spec, key_required=True), spec.columns, key)
+        src = validated(conformed_snapshot(records, spec, key_required=True), spec.columns, key)
         classes = _materialized(merge.classify(targets[name], src.keyed, list(spec.key),
                                                spec.columns, protected=src.mentioned))
         write_once(merge.merged_rows(classes), f"{out}/staging/{name}")

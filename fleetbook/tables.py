@@ -91,6 +91,16 @@ BUSINESS_TABLES = ("drivers", "cars", "stations", "fill_ups", "oil_changes",
                    "other_services", "tires", "car_payments",
                    "maintenance_schedules", "time_logs", "loan_transactions")
 
+# Database schema of every table that is backed up.
+TABLE_SCHEMAS = {
+    "drivers": "Vehicles", "cars": "Vehicles", "stations": "Vehicles", "fill_ups": "Vehicles",
+    "oil_changes": "Vehicles", "other_services": "Vehicles", "tires": "Vehicles",
+    "car_payments": "Vehicles", "maintenance_schedules": "Vehicles",
+    "time_logs": "Hours", "reported_time_logs": "Hours",
+    "projects": "Accounting", "invoices": "Accounting", "line_items": "Accounting",
+    "loan_transactions": "Loans",
+}
+
 # Snapshot file of each synced table, as the exporter names it.
 SNAPSHOT_FILES = {
     "cars": "[Vehicles].[Cars].json",
