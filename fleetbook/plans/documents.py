@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from fleetbook.functions import money
 from fleetbook.functions.text import json_ready
 from fleetbook.plans.hours import hours_column
-from fleetbook.session import is_committed
 from fleetbook.sources.export import attributes, xml_element
 
 # Element names and attribute names of the fleet document, in document order.
@@ -108,8 +107,7 @@ def write_documents(elements: DataFrame, path: str) -> None:
     one another."""
     order = document_order()
     ordered = elements.repartitionByRange(*order).sortWithinPartitions(*order)
-    if not is_committed(elements.sparkSession, path):
-        ordered.select("doc_id", "xml").write.mode("append").partitionBy("doc_id").text(path)
+    ordered.select("doc_id", "xml").write.partitionBy("doc_id").text(path)
 
 
 def assemble_documents(elements: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetbook.functions.timecalc import day_name, sunday_week, week_start, worked_hours
 from fleetbook.operators.merge import update_from_join
 from fleetbook.operators.numbering import global_row_number
-from fleetbook.session import write_once
+from fleetbook.runs import Run
 
 SATURDAY_PROJECTS = (1,)
 WEEKDAYS = ("saturday", "sunday", "monday", "tuesday", "wednesday", "thursday", "friday")
@@ -151,16 +151,17 @@ def post_time_periods(logs: DataFrame,
 
 def post_periods(spark: SparkSession, logs: DataFrame, out: str,
                  saturday_projects: Sequence[int] = SATURDAY_PROJECTS) -> DataFrame:
-    """Post unposted logs, writing ``out/headers`` first and then the relinked
-    logs to ``out/time_logs``. Header ids are a pure function of the input,
-    so a rerun after a stop keeps what was completed and finishes the rest."""
-    headers_path, logs_path = f"{out}/headers", f"{out}/time_logs"
-    write_once(new_period_headers(logs, saturday_projects), headers_path)
-    written = spark.read.parquet(headers_path)
+    """Post unposted logs, writing ``headers`` first and then the relinked
+    ``time_logs``, and publish both below ``out``. Header ids are a pure
+    function of the input, so a rerun after a stop gives the same result."""
+    run = Run(spark, out)
+    run.write(new_period_headers(logs, saturday_projects), "headers")
+    written = run.read("headers")
     headers = existing_headers(logs).select("reported_time_log_id", *PERIOD_KEY) \
         .unionByName(written.select("reported_time_log_id", *PERIOD_KEY))
-    write_once(link_logs(logs, headers), logs_path)
-    return spark.read.parquet(logs_path)
+    run.write(link_logs(logs, headers), "time_logs")
+    run.publish()
+    return run.read("time_logs")
 
 
 

@@ -24,7 +24,8 @@ from fleetbook.operators.integrity import duplicate_keys, orphans, typed_value
 from fleetbook.operators.relational import override_union
 from fleetbook.sources.arrays import read_arrays
 from fleetbook.sources.snapshot import conformed_snapshot, snapshot_key_values
-from fleetbook.session import checkpoint_root, write_once
+from fleetbook.runs import Run
+from fleetbook.session import checkpoint_root
 from fleetbook.tables import CAR_CHILDREN, CARS, DRIVERS, TERMS
 
 CAR_COLUMNS = CARS.columns
@@ -48,7 +49,7 @@ def conform_car_snapshot(records: DataFrame) -> DataFrame:
     return conformed_snapshot(records, CARS)
 
 
-def validated(rows: DataFrame, columns, key: str, identity=None,
+def validated(rows: DataFrame, columns, key: str | list[str], identity=None,
                rejected_conflict: bool = False) -> SnapshotSource:
     """Split typed snapshot rows into keyed, unkeyed and held-back objects.
 
@@ -58,6 +59,10 @@ def validated(rows: DataFrame, columns, key: str, identity=None,
     checkpoint folder instead of parsing every object's JSON five times.
     """
     identity = identity or {}
+    keys = [key] if isinstance(key, str) else key
+    has_key = F.lit(True)
+    for k in keys:
+        has_key = has_key & F.col(k).isNotNull()
     checkpoint_root(rows.sparkSession)
     rows = rows.checkpoint(eager=True)
     same = rows.withColumns({c: fn(F.col(c)) for c, fn in identity.items()})
@@ -65,18 +70,18 @@ def validated(rows: DataFrame, columns, key: str, identity=None,
     distinct = (same.where(F.size("reasons") == 0).groupBy(*columns)
                 .agg(F.min("line_no").alias("line_no")))
     claims = same.select(*columns, "reasons").distinct() if rejected_conflict else distinct
-    conflicts = (claims.where(F.col(key).isNotNull()).groupBy(key)
-                 .agg(F.count(F.lit(1)).alias("_fb_n")).where("_fb_n > 1").select(key))
-    good = distinct.join(conflicts, key, "left_anti")
+    conflicts = (claims.where(has_key).groupBy(*keys)
+                 .agg(F.count(F.lit(1)).alias("_fb_n")).where("_fb_n > 1").select(*keys))
+    good = distinct.join(conflicts, keys, "left_anti")
     rejected = rows.where(F.size("reasons") > 0)
-    conflicted = (rows.where(F.size("reasons") == 0).join(conflicts, key, "left_semi")
-                  .withColumn("reasons", F.array(F.lit(f"conflict:{key}"))))
+    conflicted = (rows.where(F.size("reasons") == 0).join(conflicts, keys, "left_semi")
+                  .withColumn("reasons", F.array(F.lit("conflict:" + ",".join(keys)))))
     return SnapshotSource(
         rows=rows,
-        keyed=good.where(F.col(key).isNotNull()),
-        unkeyed=good.where(F.col(key).isNull()),
+        keyed=good.where(has_key),
+        unkeyed=good.where(~has_key),
         quarantine=rejected.unionByName(conflicted),
-        mentioned=rows.where(F.col(key).isNotNull()).select(key).distinct(),
+        mentioned=rows.where(has_key).select(*keys).distinct(),
     )
 
 
@@ -339,31 +344,27 @@ def load_snapshot_records(spark, snapshot: str) -> DataFrame:
     return read_arrays(spark, snapshot)
 
 
-def quarantined_cars(records: DataFrame) -> DataFrame:
-    return car_snapshot(records).quarantine
-
-
-def quarantined_drivers(records: DataFrame) -> DataFrame:
-    return driver_snapshot(records).quarantine
-
-
 def apply_sync(spark, snapshot: str, table: str, out: str, kind: str = "cars") -> DataFrame:
     """Sync the table at ``table`` (Parquet) with the snapshot at ``snapshot``
-    and write ``out/<kind>`` (the new table) and ``out/quarantine`` (held-back
-    objects with reasons). ``out`` must be a new folder; the sync is a pure
-    function of its inputs, so a rerun with the same snapshot rewrites the
-    same rows. Returns the new table as written."""
+    and publish ``<kind>`` (the new table) and ``quarantine`` (held-back objects
+    with reasons) below ``out``. The sync is a pure function of its inputs, so a
+    rerun with the same snapshot gives the same rows. Returns the new table as
+    written."""
     records = load_snapshot_records(spark, snapshot)
     current = spark.read.parquet(table)
     if kind == "cars":
-        new, held = sync_cars(current, records), quarantined_cars(records)
+        src = car_snapshot(records)
+        new = merge.merged_rows(classify_cars(current, records, src=src))
     elif kind == "drivers":
-        new, held = sync_drivers(current, records), quarantined_drivers(records)
+        src = driver_snapshot(records)
+        new = merge.merged_rows(classify_drivers(current, records, src=src))
     else:
         raise ValueError(f"no sync for {kind!r}")
-    write_once(held, f"{out}/quarantine")
-    write_once(new, f"{out}/{kind}")
-    return spark.read.parquet(f"{out}/{kind}")
+    run = Run(spark, out)
+    run.write(src.quarantine, "quarantine")
+    run.write(new, kind)
+    run.publish()
+    return run.read(kind)
 
 
 ACTIONS = (merge.INSERT, merge.UPDATE, merge.DELETE, "QUARANTINE")
@@ -384,21 +385,16 @@ def sync_vehicle_tables(spark, drivers: DataFrame, cars: DataFrame, records: Dat
     """Sync drivers and cars together and publish them only if the final
     state is clean.
 
-    Both merged tables are first written to ``out/staging`` so every check
-    reads the final state once. Keys must be unique and non-NULL, every car's
-    driver must exist and every child row's car must exist. Only then are
-    ``out/drivers`` and ``out/cars`` written; on a violation nothing is
-    published and the inputs are never touched. Returns
+    Keys must be unique and non-NULL, every car's driver must exist and every
+    child row's car must exist. Only then are ``drivers`` and ``cars`` written
+    and published below ``out``; on a violation nothing is written there and the
+    inputs are never touched. Returns
     ``(table_name, action, count)`` rows.
     """
-    staging = f"{out}/staging"
     driver_src, car_src = driver_snapshot(records), car_snapshot(records)
     driver_classes = _materialized(classify_drivers(drivers, records, src=driver_src))
     car_classes = _materialized(classify_cars(cars, records, src=car_src))
-    write_once(merge.merged_rows(driver_classes), f"{staging}/drivers")
-    write_once(merge.merged_rows(car_classes), f"{staging}/cars")
-    new_drivers = spark.read.parquet(f"{staging}/drivers")
-    new_cars = spark.read.parquet(f"{staging}/cars")
+    new_drivers, new_cars = merge.merged_rows(driver_classes), merge.merged_rows(car_classes)
 
     counts = _action_counts(spark, "drivers", merge.change_feed(driver_classes, "driver_id"),
                             driver_src.quarantine).unionByName(
@@ -430,8 +426,10 @@ def sync_vehicle_tables(spark, drivers: DataFrame, cars: DataFrame, records: Dat
     problems = problems.checkpoint(eager=True)
     clean = problems.agg(F.sum("count")).first()[0] == 0
     if clean:
-        write_once(new_drivers, f"{out}/drivers")
-        write_once(new_cars, f"{out}/cars")
+        run = Run(spark, out)
+        run.write(new_drivers, "drivers")
+        run.write(new_cars, "cars")
+        run.publish()
     published = spark.createDataFrame([("all", "PUBLISHED", 1 if clean else 0)],
                                       "table_name string, action string, count bigint")
     return counts.unionByName(problems).unionByName(published)
@@ -700,20 +698,18 @@ def sync_tables(spark, targets: dict, records: DataFrame, specs: dict, out: str,
     ``specs`` maps a table name to its ``TableSpec`` (snapshot file, key,
     declared foreign keys); objects with a NULL key are rejected here.
     ``references`` are extra ``(table_name, frame, column, parent)`` checks of
-    tables that are not synced but point into synced ones. Every merged table
-    is staged under ``out/staging`` before any check; when no key repeats and
-    no reference fails, each is published to ``out/<name>``. Returns
+    tables that are not synced but point into synced ones. When no key repeats
+    and no reference fails, all new tables are written and published below
+    ``out``, otherwise nothing is. A key may have several columns. Returns
     ``(table_name, action, count)`` rows like ``sync_vehicle_tables``.
     """
     staged, counts = {}, None
     for name, spec in specs.items():
-        key = spec.key[0]
+        key = list(spec.key)
         src = validated(conformed_snapshot(records, spec, key_required=True), spec.columns, key)
-        classes = _materialized(merge.classify(targets[name], src.keyed, list(spec.key),
-                                               spec.columns, protected=src.mentioned))
-        write_once(merge.merged_rows(classes), f"{out}/staging/{name}")
-        staged[name] = spark.read.parquet(f"{out}/staging/{name}")
-        part = _action_counts(spark, name, merge.change_feed(classes, key), src.quarantine)
+        classes = _materialized(merge.classify(targets[name], src.keyed, key, spec.columns, protected=src.mentioned))
+        staged[name] = merge.merged_rows(classes)
+        part = _action_counts(spark, name, merge.change_feed(classes, key[0]), src.quarantine)
         counts = part if counts is None else counts.unionByName(part)
 
     def count_row(table, action, df):
@@ -722,8 +718,7 @@ def sync_tables(spark, targets: dict, records: DataFrame, specs: dict, out: str,
 
     checks = []
     for name, spec in specs.items():
-        key = spec.key[0]
-        surplus = duplicate_keys(staged[name], [key]).agg(
+        surplus = duplicate_keys(staged[name], spec.key).agg(
             F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("count"))
         checks.append(surplus.select(F.lit(name).alias("table_name"),
                                      F.lit("DUPLICATE").alias("action"), "count"))
@@ -741,8 +736,10 @@ def sync_tables(spark, targets: dict, records: DataFrame, specs: dict, out: str,
     problems = _materialized(problems)
     clean = problems.agg(F.sum("count")).first()[0] == 0
     if clean:
+        run = Run(spark, out)
         for name, df in staged.items():
-            write_once(df, f"{out}/{name}")
+            run.write(df, name)
+        run.publish()
     published = spark.createDataFrame([("all", "PUBLISHED", 1 if clean else 0)],
                                       "table_name string, action string, count bigint")
     return counts.unionByName(problems).unionByName(published)

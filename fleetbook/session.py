@@ -34,39 +34,3 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the checkpoint root for one run of a job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
-
-
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a completed write (its ``_SUCCESS`` marker)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
-
-
-def _has_data(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds files that readers would see."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(folder) and any(not f.getPath().getName().startswith(("_", "."))
-                                     for f in fs.listStatus(folder))
-
-
-def write_once(df, path: str, fmt: str = "parquet", **options) -> bool:
-    """Write ``df`` to ``path`` unless a completed write is already there.
-
-    Nothing is ever deleted. A folder with a completed write is kept as it
-    is, which makes a rerun of a deterministic job a no-op, and one that holds
-    only hidden temporary files is written. A folder with data files but no
-    completion marker was left by a stop while they were put in place: that
-    is an error, since adding to it would repeat rows. Returns whether it wrote.
-    """
-    if is_committed(df.sparkSession, path):
-        return False
-    if _has_data(df.sparkSession, path):
-        raise FileExistsError(f"{path} holds part of a write that was stopped; appending would repeat its rows")
-    writer = df.write.mode("append").format(fmt)
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    writer.save(path)
-    return True

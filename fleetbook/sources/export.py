@@ -9,15 +9,14 @@ through the Spark driver.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fleetbook.functions.text import json_ready, value_text, xml_escape
-from fleetbook.session import write_once
+from fleetbook.runs import Run
 
 
 def snapshot_json(df: DataFrame, key: str) -> DataFrame:
@@ -26,35 +25,25 @@ def snapshot_json(df: DataFrame, key: str) -> DataFrame:
     return ready.select(F.col(key), F.to_json(F.struct(*ready.columns)).alias("json"))
 
 
-def write_snapshot(df: DataFrame, path: str) -> int:
-    """Write ``df`` as a JSON-lines folder and return the objects written.
-
-    A folder left by a stopped run is completed in place; a folder that
-    already holds a completed snapshot is kept, and its objects are counted.
-    """
-    seen = Observation(f"written-{uuid.uuid4().hex}")
-    observed = json_ready(df).observe(seen, F.count(F.lit(1)).alias("rows"))
-    if write_once(observed, path, "json"):
-        return int(seen.get["rows"])
-    return df.sparkSession.read.text(path).count()
-
-
 EXPORT_STATUS = StructType([StructField("table_name", StringType()),
                             StructField("rows", LongType()),
                             StructField("error", StringType())])
 
 
 def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out_root: str) -> DataFrame:
-    """Snapshot every table to ``out_root/<name>/``. A failing table is
-    reported with its error and the rest still run. An empty table writes an
-    empty snapshot folder."""
-    status = []
+    """Snapshot every table to a folder ``<name>/`` of JSON lines, and publish
+    the folders below ``out_root`` together (``runs.latest`` names where they
+    are). A failing table is reported with its error and the rest still run. An
+    empty table writes an empty snapshot folder. A rerun writes every table
+    anew, so it reports what the tables hold now."""
+    run, status = Run(spark, out_root), []
     for name, df in tables.items():
         try:
-            status.append((name, write_snapshot(df, f"{out_root.rstrip('/')}/{name}"), None))
+            status.append((name, run.write(json_ready(df), name, "json"), None))
         except Exception as exc:
             message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
             status.append((name, None, message))
+    run.publish()
     return spark.createDataFrame(status, EXPORT_STATUS)
 
 
@@ -94,7 +83,7 @@ def xml_rows(df: DataFrame, key: str, tag: str = "row") -> DataFrame:
 
 def write_xml_rows(rows: DataFrame, path: str) -> None:
     """Write the ``xml`` column as text lines, one element per line."""
-    write_once(rows.select("xml"), path, "text")
+    rows.select("xml").write.text(path)
 
 
 def write_xml_rows_with_spark(df: DataFrame, path: str, row_tag: str = "row",
@@ -102,7 +91,7 @@ def write_xml_rows_with_spark(df: DataFrame, path: str, row_tag: str = "row",
     """Spark's XML writer with every column as an attribute (prefixed ``_``):
     one root element per part file wrapping one ``row_tag`` element per row."""
     renamed = json_ready(df).select(*[F.col(c).alias(f"_{c}") for c in df.columns])
-    write_once(renamed, path, "xml", rowTag=row_tag, rootTag=root_tag, attributePrefix="_")
+    renamed.write.format("xml").options(rowTag=row_tag, rootTag=root_tag, attributePrefix="_").save(path)
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetbook.functions import money
 from fleetbook.plans.costs import cost_ledger
 from fleetbook.plans.loans import account_currency, net_amount
-from fleetbook.session import write_once
+from fleetbook.runs import mark, marks
 from fleetbook.sources.snapshot import conformed_snapshot
 from fleetbook.tables import CARS, SNAPSHOT_FILES
 
@@ -30,28 +31,42 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def _batch_writer(outputs):
-    """foreachBatch function writing each named output to
-    ``<path>/batch_id=<id>``. A replayed batch holds the same rows, so an
-    output already completed for that batch is kept and a stopped one is
-    finished."""
+def _batch_writer(out: str, outputs):
+    """foreachBatch function that writes each named output of a batch below
+    ``out/<name>/batch_id=<id>`` and then marks the attempt as complete.
+
+    A batch that was stopped is written again from the start as another
+    attempt; one that is marked holds the same rows and is kept."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        for path, select in outputs:
-            write_once(select(batch), f"{path}/{BATCH}={batch_id}")
+        spark = batch.sparkSession
+        if any(name.split("-")[0] == str(batch_id) for name in marks(spark, f"{out}/complete")):
+            return
+        attempt = f"a{uuid.uuid4().hex}"
+        if len(outputs) > 1:
+            batch.persist()  # worked out once for all outputs
+        for name, select in outputs:
+            select(batch).write.parquet(f"{out}/{name}/{BATCH}={batch_id}/attempt={attempt}")
+        mark(spark, f"{out}/complete", f"{batch_id}-{attempt}")
+        batch.unpersist()
     return write
 
 
-def run_until_caught_up(stream: DataFrame, checkpoint: str, outputs, mode: str = "append"):
-    """Process everything available now, then stop (restartable)."""
-    query = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-             .foreachBatch(_batch_writer(outputs)).trigger(availableNow=True).start())
+def read_batches(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """An output of all complete batches, with their ``batch_id``."""
+    attempts = [mark.split("-")[1] for mark in marks(spark, f"{out}/complete")]
+    return spark.read.parquet(f"{out}/{name}").where(F.col("attempt").isin(attempts)).drop("attempt")
+
+
+def run_until_caught_up(stream: DataFrame, out: str, outputs, mode: str = "append"):
+    """Process everything available now, then stop (restartable); progress is in ``out/checkpoint``."""
+    query = (stream.writeStream.outputMode(mode).option("checkpointLocation", f"{out}/checkpoint")
+             .foreachBatch(_batch_writer(out, outputs)).trigger(availableNow=True).start())
     query.awaitTermination()
     return query
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The current table of a per-batch change log: each key's latest row."""
-    log = spark.read.parquet(path)
     value_cols = [c for c in log.columns if c not in (*keys, BATCH)]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col(BATCH)).alias("_fb_v"))
     return latest.select(*keys, "_fb_v.*")
@@ -91,11 +106,11 @@ def stream_fill_up_ingest(spark: SparkSession, source: str, cars: DataFrame, out
                           _schema_of(spark, source, "fill_ups", table_dirs),
                           files_per_batch, table_dirs)
     checked = ingest_fill_ups(stream, cars)
-    run_until_caught_up(checked, f"{out}/checkpoint", [
-        (f"{out}/accepted", lambda b: b.where(F.col("reason").isNull()).select(*ACCEPTED_COLUMNS)),
-        (f"{out}/quarantine", lambda b: b.where(F.col("reason").isNotNull())),
+    run_until_caught_up(checked, out, [
+        ("accepted", lambda b: b.where(F.col("reason").isNull()).select(*ACCEPTED_COLUMNS)),
+        ("quarantine", lambda b: b.where(F.col("reason").isNotNull())),
     ])
-    return spark.read.parquet(f"{out}/accepted").select(*ACCEPTED_COLUMNS)
+    return read_batches(spark, out, "accepted").select(*ACCEPTED_COLUMNS)
 
 
 def _schema_of(spark: SparkSession, folder: str, name: str, table_dirs: bool = False):
@@ -126,9 +141,9 @@ def stream_loan_balances(spark: SparkSession, source: str, out: str,
     state = loan_balance_state(stream).select(
         "customer_id", "currency", "balance", "transactions",
         F.col("_fb_latest.id").alias("last_transaction_id"))
-    run_until_caught_up(state, f"{out}/checkpoint", [(f"{out}/changes", lambda b: b)],
+    run_until_caught_up(state, out, [("changes", lambda b: b)],
                         mode="update")
-    return latest_per_key(spark, f"{out}/changes", ["customer_id", "currency"])
+    return latest_per_key(read_batches(spark, out, "changes"), ["customer_id", "currency"])
 
 
 # ---------------------------------------------------------------- monthly car costs
@@ -149,9 +164,9 @@ def stream_monthly_car_costs(spark: SparkSession, source: str, out: str,
                                files_per_batch, table_dirs)
                for t in COST_TABLES}
     ledger = cost_ledger(*[streams[t] for t in COST_TABLES])
-    run_until_caught_up(monthly_cost_state(ledger), f"{out}/checkpoint",
-                        [(f"{out}/changes", lambda b: b)], mode="update")
-    return latest_per_key(spark, f"{out}/changes", ["car_id", "year", "month"])
+    run_until_caught_up(monthly_cost_state(ledger), out,
+                        [("changes", lambda b: b)], mode="update")
+    return latest_per_key(read_batches(spark, out, "changes"), ["car_id", "year", "month"])
 
 
 # ---------------------------------------------------------------- snapshot validation
@@ -172,10 +187,10 @@ def stream_snapshot_validation(spark: SparkSession, source: str, out: str,
                           _schema_of(spark, source, "snapshot_records", table_dirs),
                           files_per_batch, table_dirs)
     checked = validate_car_objects(stream)
-    run_until_caught_up(checked, f"{out}/checkpoint", [
-        (f"{out}/staging", lambda b: b.where("valid").drop("valid", "reasons")),
-        (f"{out}/quarantine", lambda b: b.where(~F.col("valid"))),
-        (f"{out}/results", lambda b: b.select("line_no", "car_id", "valid", "reasons")),
+    run_until_caught_up(checked, out, [
+        ("staging", lambda b: b.where("valid").drop("valid", "reasons")),
+        ("quarantine", lambda b: b.where(~F.col("valid"))),
+        ("results", lambda b: b.select("line_no", "car_id", "valid", "reasons")),
     ])
-    return spark.read.parquet(f"{out}/results").select("line_no", "car_id", "valid", "reasons")
+    return read_batches(spark, out, "results").select("line_no", "car_id", "valid", "reasons")
 

@@ -1,12 +1,12 @@
 """Snapshot and XML sinks: exact round trips and document shapes."""
 
-import pytest
 import json
 import tempfile
 import xml.etree.ElementTree as ET
 
 from pyspark.sql import functions as F
 
+from fleetbook import runs
 from fleetbook.functions.xmlcheck import is_well_formed
 from fleetbook.plans import documents, sync
 from fleetbook.sources import export
@@ -25,7 +25,7 @@ def test_export_round_trip(spark, sf0001):
               export.export_tables(spark, tables, out).collect()}
     for name, df in tables.items():
         assert status[name] == (df.count(), None)
-        back = export.read_snapshot(spark, f"{out}/{name}", df.schema)
+        back = export.read_snapshot(spark, f"{runs.latest(spark, out)['folder']}/{name}", df.schema)
         assert same(back, df), name
 
 
@@ -122,16 +122,13 @@ def test_invoice_without_rate_has_totals(spark):
     assert root.find("tracked-time-total").attrib == {"hours": "1.5"}
 
 
-def test_export_rerun_keeps_completed_snapshots(spark, sf0001):
-    out = tempfile.mkdtemp(prefix="export-")
-    tables = {"cars": read_table(spark, sf0001, "cars"),
-              "drivers": read_table(spark, sf0001, "drivers")}
-    first = {r.table_name: r.rows for r in export.export_tables(spark, tables, out).collect()}
-    again = {r.table_name: r.rows for r in export.export_tables(spark, tables, out).collect()}
-    assert first == again
-    for name, df in tables.items():
-        back = export.read_snapshot(spark, f"{out}/{name}", df.schema)
-        assert back.count() == df.count()
+def test_export_rerun_reports_the_tables_of_now(spark, sf0001, tmp_path):
+    out = str(tmp_path)
+    cars = read_table(spark, sf0001, "cars")
+    runs.Run(spark, out).write(cars, "cars", "json")       # a run that was stopped
+    for now in (cars, cars.limit(3), cars.limit(0)):
+        assert [tuple(r) for r in export.export_tables(spark, {"cars": now}, out).collect()] == [("cars", now.count(), None)]
+        assert export.read_snapshot(spark, runs.latest(spark, out)["folder"] + "/cars", cars.schema).count() == now.count()
 
 
 def test_spark_xml_writer_rows(spark, sf0001):
@@ -178,15 +175,3 @@ def test_terms_rules_validation_matches_brute_force(spark, sf001):
             ok = False
         want[r.line_no] = (obj.get("term_id"), ok)
     assert got == want
-
-
-def test_half_committed_folder_is_refused(spark, tmp_path):
-    import os
-
-    from fleetbook.session import write_once
-    out = str(tmp_path / "rows")
-    assert write_once(spark.range(3), out)
-    os.remove(os.path.join(out, "_SUCCESS"))
-    with pytest.raises(FileExistsError):
-        write_once(spark.range(3), out)
-    assert spark.read.parquet(out).count() == 3

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from fleetbook import runs
 from fleetbook.plans import hours
 from fleetbook.tables import read_table
 
@@ -48,7 +49,7 @@ def test_post_periods_writes_headers_then_logs(spark, sf0001, tmp_path):
     logs = read_table(spark, sf0001, "time_logs")
     out = str(tmp_path / "posted")
     written = hours.post_periods(spark, logs, out)
-    headers = spark.read.parquet(out + "/headers")
+    headers = spark.read.parquet(runs.latest(spark, out)["folder"] + "/headers")
     assert headers.count() == hours.new_period_headers(logs).count()
     lazy = hours.post_time_periods(logs)
     assert written.select("time_log_id", "reported_time_log_id").exceptAll(lazy).count() == 0

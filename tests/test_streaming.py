@@ -39,6 +39,13 @@ def test_fill_up_ingest_stream(spark, sf0001):
     assert same(got, want)
     batches = [d for d in os.listdir(f"{out}/accepted") if d.startswith("batch_id=")]
     assert len(batches) > 1
+    # A batch that was stopped halfway is written again, and its first rows aren't read.
+    last = max(os.listdir(f"{out}/checkpoint/commits"), key=lambda n: int(n) if n.isdigit() else -1)
+    mark = next(n for n in os.listdir(f"{out}/complete") if n.startswith(last + "-"))
+    for name in (f"{out}/checkpoint/commits/{last}", f"{out}/checkpoint/commits/.{last}.crc", f"{out}/complete/{mark}"):
+        os.remove(name)
+    again = streams.stream_fill_up_ingest(spark, src, cars, out, files_per_batch=1, table_dirs=True)
+    assert same(again, want)
     # A restart on the same checkpoint adds nothing.
     again = streams.stream_fill_up_ingest(spark, src, cars, out, files_per_batch=1,
                                           table_dirs=True)
@@ -89,5 +96,5 @@ def test_snapshot_validation_stream(spark, sf0001):
     want = conformed.select("line_no", "car_id", (F.size("reasons") == 0).alias("valid"),
                             "reasons")
     assert same(got, want)
-    staged = spark.read.parquet(f"{out}/staging")
+    staged = streams.read_batches(spark, out, "staging")
     assert staged.count() == want.where("valid").count()

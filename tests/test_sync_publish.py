@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from fleetbook import runs
 from fleetbook.plans import sync
 from fleetbook.sources.arrays import read_arrays
 from fleetbook.tables import CAR_CHILDREN, CARS, DRIVERS
@@ -39,7 +40,7 @@ def test_clean_sync_publishes(spark, tmp_path):
            sync.sync_vehicle_tables(spark, drivers, cars, rec, empty_children(spark), out).collect()}
     assert got[("all", "PUBLISHED")] == 1 and got[("cars", "INSERT")] == 1
     assert got[("drivers", "UPDATE")] == 0 and got[("cars", "QUARANTINE")] == 0
-    assert spark.read.parquet(out + "/cars").count() == 1
+    assert spark.read.parquet(runs.latest(spark, out)["folder"] + "/cars").count() == 1
 
 
 def test_violation_publishes_nothing(spark, tmp_path):
@@ -51,7 +52,7 @@ def test_violation_publishes_nothing(spark, tmp_path):
     got = {(r.table_name, r.action): r["count"] for r in
            sync.sync_vehicle_tables(spark, drivers, cars, rec, empty_children(spark), out).collect()}
     assert got[("all", "PUBLISHED")] == 0 and got[("cars", "ORPHAN")] == 1
-    assert not os.path.exists(out + "/cars") and not os.path.exists(out + "/drivers")
+    assert not os.path.exists(out)
 
 
 def test_read_array_snapshot_files(spark, tmp_path):
@@ -99,7 +100,7 @@ def test_generic_sync_checks_declared_keys(spark, tmp_path):
         spark, {"drivers": drivers, "cars": cars}, good, specs, out,
         references=(("fill_ups", fill_ups, "car_id", "cars"),)).collect()}
     assert got[("all", "PUBLISHED")] == 1 and got[("drivers", "DELETE")] == 1
-    assert spark.read.parquet(out + "/cars").count() == 1
+    assert spark.read.parquet(runs.latest(spark, out)["folder"] + "/cars").count() == 1
     bad = records(spark, snapshot_rows([{"driver_id": 2, "name": "Bo"}], [dict(CAR, car_id=6)]))
     out = str(tmp_path / "bad")
     got = {(r.table_name, r.action): r["count"] for r in sync.sync_tables(
@@ -107,4 +108,4 @@ def test_generic_sync_checks_declared_keys(spark, tmp_path):
         references=(("fill_ups", fill_ups, "car_id", "cars"),)).collect()}
     assert got[("all", "PUBLISHED")] == 0
     assert got[("cars", "ORPHAN")] == 1 and got[("fill_ups", "ORPHAN")] == 1
-    assert not os.path.exists(out + "/cars")
+    assert not os.path.exists(out)
