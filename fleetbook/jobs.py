@@ -12,12 +12,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetbook.plans import backup, costs, documents, fleet, fuel, hours, loans, sync
+from fleetbook.plans import backup, billing, costs, documents, fleet, fuel, hours, invoices, loans, sync
 from fleetbook.session import fresh_folder
 from fleetbook.sources import export, snapshot
 from fleetbook.streaming import jobs as streams
 from fleetbook.tables import BUSINESS_TABLES, CAR_CHILDREN, TABLE_SCHEMAS, read_table
 
+# Day of the report on what customers owe.
+RECEIVABLES_DAY = dt.date(2016, 12, 31)
 # Reference instant of the warranty report: the last day covered by the data.
 WARRANTY_ASOF = dt.datetime(2016, 12, 31, 23, 59, 59)
 
@@ -455,3 +457,32 @@ def verified_table_backup(spark, folder):
     """A backup of every table, compared with what its files hold."""
     tables = {(schema, name): read_table(spark, folder, name) for name, schema in TABLE_SCHEMAS.items()}
     return backup.back_up(spark, tables, fresh_folder(spark, "backup"))
+
+
+def suggest_station_names(spark, folder):
+    """The station name probably meant by every fill-up text that names none."""
+    t = _reader(spark, folder)
+    return fuel.suggest_station_names(t("fill_ups"), t("stations"))
+
+
+def sync_period_headers(spark, folder):
+    """Period headers made equal to the periods that have time logs."""
+    t = _reader(spark, folder)
+    return hours.sync_period_headers(spark, t("reported_time_logs"), t("time_logs"), fresh_folder(spark, "period-headers"))
+
+
+def bill_unbilled_time(spark, folder):
+    """New invoices for time that none covers yet."""
+    t = _reader(spark, folder)
+    return billing.bill_unbilled_time(spark, t("time_logs"), t("projects"), t("invoices"), fresh_folder(spark, "billing"))
+
+
+def customer_receivables(spark, folder):
+    """What each customer owes at the end of the data."""
+    t = _reader(spark, folder)
+    return billing.customer_receivables(t("invoices"), t("line_items"), t("time_logs"), t("projects"), RECEIVABLES_DAY)
+
+
+def invoice_line_amounts(spark, folder):
+    """Extended, tax and total amounts of every invoice line."""
+    return invoices.invoice_line_amounts(read_table(spark, folder, "line_items"))

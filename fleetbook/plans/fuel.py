@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetbook.functions import money
 from fleetbook.functions.text import folded, name_match
 from fleetbook.operators.graph import connected_components
+from fleetbook.operators.nearest import nearest_names
 from fleetbook.operators.numbering import global_row_number
 from fleetbook.operators.scan import previous_row
 
@@ -201,6 +202,20 @@ def unmatched_station_names(fill_ups: DataFrame, stations: DataFrame) -> DataFra
         F.min("date").alias("first_date"), F.max("date").alias("last_date"))
 
 
+def suggest_station_names(fill_ups: DataFrame, stations: DataFrame, max_distance: int = 2) -> DataFrame:
+    """For every fill-up text that names no station, the station name that was
+    probably meant: the nearest by edits of single characters, at most
+    ``max_distance`` away. Case and trailing spaces don't matter."""
+    def key(column):
+        return F.lower(F.rtrim(column))
+    names = stations.select("name", key("name").alias("key"))
+    unknown = (fill_ups.groupBy(key("station").alias("text")).agg(F.count(F.lit(1)).alias("fill_ups"))
+               .join(names.select(F.col("key").alias("text")), "text", "left_anti"))
+    found = nearest_names(unknown, names, max_distance)
+    return unknown.join(found, "text", "left").select(
+        F.col("text").alias("station"), "fill_ups", F.col("name").alias("suggestion"), "distance")
+
+
 UNMATCHED_STATION_NAMES_SQL = f"""
 SELECT rtrim(f.station, ' ') AS station, count(*) AS fill_ups, count(DISTINCT f.car_id) AS cars,
        min(f.date) AS first_date, max(f.date) AS last_date

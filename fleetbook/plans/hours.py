@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetbook.functions.timecalc import day_name, sunday_week, week_start, worked_hours
-from fleetbook.operators.merge import update_from_join
+from fleetbook.operators.merge import assign_ids, classify, merged_rows, update_from_join
 from fleetbook.operators.numbering import global_row_number
 from fleetbook.runs import Run
 
@@ -122,9 +122,8 @@ def new_period_headers(logs: DataFrame,
     highest = F.coalesce(logs.agg(F.max("reported_time_log_id")).scalar(), F.lit(0))
     numbered = global_row_number(missing, [F.col(c) for c in PERIOD_KEY],
                                  "reported_time_log_id", offset=highest)
-    sat = F.col("project_id").isin(list(saturday_projects)) if saturday_projects else F.lit(False)
     return numbered.select("reported_time_log_id", *PERIOD_KEY,
-                           week_start("_fb_first_date", sat).alias("first_of_week"))
+                           week_start("_fb_first_date", _saturday(saturday_projects)).alias("first_of_week"))
 
 
 def link_logs(logs: DataFrame, headers: DataFrame) -> DataFrame:
@@ -164,6 +163,43 @@ def post_periods(spark: SparkSession, logs: DataFrame, out: str,
     return run.read("time_logs")
 
 
+def _saturday(projects: Sequence[int]):
+    return F.col("project_id").isin(list(projects)) if projects else F.lit(False)
+
+
+def sync_headers(headers: DataFrame, logs: DataFrame,
+                 saturday_projects: Sequence[int] = SATURDAY_PROJECTS) -> DataFrame:
+    """The headers made equal to the periods that have logs, matched by period.
+
+    A matched header keeps its id and takes the period's first day; of several
+    headers of one period the lowest id stays. New ones are numbered above the
+    highest id in order of the period."""
+    columns = ["reported_time_log_id", *PERIOD_KEY, "first_of_week"]
+    once = headers.groupBy(*PERIOD_KEY).agg(
+        F.min(F.struct("reported_time_log_id", "first_of_week")).alias("_fb_h")).select(*PERIOD_KEY, "_fb_h.*")
+    periods = _keyed(logs).groupBy(*PERIOD_KEY).agg(F.min("date").alias("date")).select(
+        F.lit(None).cast("bigint").alias("reported_time_log_id"), *PERIOD_KEY,
+        week_start("date", _saturday(saturday_projects)).alias("first_of_week"))
+    merged = merged_rows(classify(once, periods, PERIOD_KEY, columns, compare_columns=["first_of_week"],
+                                  keep_target=["reported_time_log_id"]))
+    highest = headers.agg(F.coalesce(F.max("reported_time_log_id"), F.lit(0))).first()[0]
+    new = assign_ids(merged.where("reported_time_log_id IS NULL"), "reported_time_log_id",
+                     [F.col(c) for c in PERIOD_KEY], F.lit(highest))
+    return merged.where("reported_time_log_id IS NOT NULL").unionByName(new).select(columns)
+
+
+def sync_period_headers(spark: SparkSession, headers: DataFrame, logs: DataFrame, out: str,
+                        saturday_projects: Sequence[int] = SATURDAY_PROJECTS) -> DataFrame:
+    """Write the new ``headers``, then all ``time_logs`` linked to the header of
+    their period, and publish both below ``out``. Returns the headers; a rerun
+    on the result changes nothing."""
+    run = Run(spark, out)
+    run.write(sync_headers(headers, logs, saturday_projects), "headers")
+    linked = update_from_join(_keyed(logs), run.read("headers"), PERIOD_KEY, "reported_time_log_id",
+                              "reported_time_log_id")
+    run.write(linked.select(*logs.columns), "time_logs")
+    run.publish()
+    return run.read("headers")
 
 
 # ---------------------------------------------------------------- SQL of the results
@@ -175,6 +211,19 @@ _HOURS_SQL = """(((coalesce(CAST(substr(end_time, 1, 2) AS INTEGER) * 60 + CAST(
   - (coalesce(CAST(substr(end_break, 1, 2) AS INTEGER) * 60 + CAST(substr(end_break, 4, 2) AS INTEGER), 0)
    - coalesce(CAST(substr(start_break, 1, 2) AS INTEGER) * 60 + CAST(substr(start_break, 4, 2) AS INTEGER), 0))) / 60.0)"""
 
+SYNC_PERIOD_HEADERS_SQL = f"""
+WITH p AS (SELECT project_id, year(date) AS year, month(date) AS month, {_WEEK_SQL} AS week,
+                  CAST(min(date - CAST(dayofweek(date) + CASE WHEN project_id = 1 THEN 1 ELSE 0 END AS INTEGER)) AS DATE)
+                    AS first_of_week
+           FROM time_logs GROUP BY 1, 2, 3, 4),
+h AS (SELECT project_id, year, month, week, min(reported_time_log_id) AS id FROM reported_time_logs GROUP BY ALL),
+j AS (SELECT p.*, h.id FROM p LEFT JOIN h USING (project_id, year, month, week))
+SELECT coalesce(id, (SELECT coalesce(max(reported_time_log_id), 0) FROM reported_time_logs)
+                    + row_number() OVER (PARTITION BY id IS NULL ORDER BY project_id, year, month, week))
+         AS reported_time_log_id, project_id, year, month, week, first_of_week
+FROM j
+"""
+
 TIME_LOG_HOURS_SQL = f"SELECT time_log_id, {_HOURS_SQL} AS hours FROM time_logs"
 
 TIME_LOG_CALENDAR_SQL = f"""

@@ -16,3 +16,12 @@ def invoice_line_amounts(lines: DataFrame) -> DataFrame:
     return lines.select("line_item_id", "invoice_id", "quantity", "unit_price", "tax_rate",
                         extended.alias("extended_amount"), tax.alias("tax_amount"),
                         total.alias("total_amount"))
+
+
+INVOICE_LINE_AMOUNTS_SQL = """
+SELECT line_item_id, invoice_id, quantity, unit_price, tax_rate,
+       CAST(quantity AS DOUBLE) * CAST(unit_price AS DOUBLE) AS extended_amount,
+       CAST(quantity AS DOUBLE) * CAST(unit_price AS DOUBLE) * CAST(tax_rate AS DOUBLE) AS tax_amount,
+       CAST(quantity AS DOUBLE) * CAST(unit_price AS DOUBLE) * (1 + coalesce(CAST(tax_rate AS DOUBLE), 0)) AS total_amount
+FROM line_items
+"""

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ("drivers", "cars", "stations", "fill_ups", "oil_changes", "other_services", "tires",
           "car_payments", "maintenance_schedules", "time_logs", "loan_transactions",
-          "snapshot_records", "lineitem")
+          "snapshot_records", "projects", "invoices", "line_items", "reported_time_logs")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from fleetbook import jobs
-from fleetbook.plans import costs, fleet, fuel, hours, loans, sync
+from fleetbook.plans import billing, costs, fleet, fuel, hours, invoices, loans, sync
 
 from .conftest import data_root
 from .oracle import compare
@@ -65,6 +65,10 @@ CASES = {
     "orphan_car_drivers": sync.ORPHAN_CAR_DRIVERS_SQL,
     "unmatched_station_names": fuel.UNMATCHED_STATION_NAMES_SQL,
     "merge_cars_on_natural_key": sync.MERGE_CARS_ON_NATURAL_KEY_SQL,
+    "invoice_line_amounts": invoices.INVOICE_LINE_AMOUNTS_SQL,
+    "sync_period_headers": hours.SYNC_PERIOD_HEADERS_SQL,
+    "bill_unbilled_time": billing.BILL_UNBILLED_TIME_SQL,
+    "customer_receivables": billing.CUSTOMER_RECEIVABLES_SQL_TEMPLATE.format(as_of=jobs.RECEIVABLES_DAY),
     "loan_transaction_chains": loans.LOAN_TRANSACTION_CHAINS_SQL,
     "station_alias_groups": fuel.STATION_ALIAS_GROUPS_SQL,
 }
