@@ -57,10 +57,12 @@ def value_text(x, data_type: DataType) -> Column:
     return _c(x).cast("string")
 
 
-def xml_escape(x) -> Column:
-    """Escape ``& < > "`` as entities for an attribute value."""
+def xml_escape(x, breaks: bool = False) -> Column:
+    """Escape ``& < > "`` as entities for an attribute value; with ``breaks``
+    tabs and line breaks too, which a parser would otherwise read as spaces."""
     c = _c(x)
-    for raw, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")):
+    signs = [("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")]
+    for raw, entity in signs + ([("\t", "&#9;"), ("\n", "&#10;"), ("\r", "&#13;")] if breaks else []):
         c = F.replace(c, F.lit(raw), F.lit(entity))
     return c
 

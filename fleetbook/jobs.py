@@ -358,16 +358,28 @@ def expected_fuel_economy_model(spark, folder):
 
 # ---------------------------------------------------------------- documents and exports
 
-def fleet_documents(spark, folder):
-    """Per-driver XML documents as ordered element rows."""
+def _fleet_elements(spark, folder):
     t = _reader(spark, folder)
     return documents.fleet_document_elements(t("drivers"), t("cars"), t("fill_ups"),
                                              t("oil_changes"), t("other_services"), t("tires"))
 
 
+def fleet_documents(spark, folder):
+    """The XML document of every driver, as ordered element rows with their car and kind."""
+    return _fleet_elements(spark, folder)
+
+
+def fleet_document_files(spark, folder):
+    """The written XML document of every driver, line by line."""
+    return documents.write_documents(spark, _fleet_elements(spark, folder), "driver_id",
+                                     fresh_folder(spark, "fleet-documents"))
+
+
 def invoice_documents(spark, folder):
-    """Per-invoice XML documents of tracked time as ordered element rows."""
-    return documents.invoice_document_elements(read_table(spark, folder, "time_logs"), scale=2)
+    """The written XML document of every invoice, line by line."""
+    t = _reader(spark, folder)
+    elements = documents.invoice_document_elements(t("invoices"), t("line_items"), t("time_logs"), t("projects"))
+    return documents.write_documents(spark, elements, "invoice_id", fresh_folder(spark, "invoice-documents"))
 
 
 def driver_cars_json(spark, folder):

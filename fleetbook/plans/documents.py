@@ -3,11 +3,10 @@ JSON.
 
 A fleet or invoice document can hold millions of child elements (one car
 carries a tenth of all fill-ups), so it is never built as one value in one
-task. It is produced as *element rows*: one row per XML element, with the
-document key and an ordering key. Sorting by ``(document key, position,
-order...)`` gives the document text; ``write_documents`` writes each
-document's elements, range-partitioned and sorted, as ordered text part
-files, so a huge document is spread over many tasks. Totals are computed by
+task. It is made of *element rows*: one row per XML element, with the document
+key and an ordering key. ``write_documents`` numbers them into the lines of each
+document and writes all documents in order, so that a huge one is spread over
+many files and a small one is found by its key. Totals are computed by
 aggregation, never by collecting the children.
 """
 
@@ -15,12 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetbook.functions import money
 from fleetbook.functions.text import json_ready
+from fleetbook.operators.numbering import global_row_number
 from fleetbook.plans.hours import hours_column
+from fleetbook.runs import Run, latest
 from fleetbook.sources.export import attributes, xml_element
 
 # Element names and attribute names of the fleet document, in document order.
@@ -56,7 +57,7 @@ def _children(df: DataFrame, attrs, tag: str, car_driver: DataFrame, section: in
               id_col: str) -> DataFrame:
     j = df.join(car_driver, "car_id")
     sel = j.select("driver_id", "car_id", *[c for c, _ in attrs if c != "car_id"])
-    xml = xml_element(tag, attributes(sel.select(*[c for c, _ in attrs]), attrs))
+    xml = xml_element(tag, attributes(sel.select(*[c for c, _ in attrs]), attrs, breaks=True))
     return _element_rows(sel, F.col("driver_id"), BODY, F.col("car_id"), section,
                          F.col(id_col), xml)
 
@@ -68,13 +69,13 @@ def fleet_document_elements(drivers: DataFrame, cars: DataFrame, fill_ups: DataF
     car's fill-ups, oil changes, other services and tires by id."""
     drv = drivers.select(*[c for c, _ in DRIVER_ATTRS])
     d_open = _element_rows(drv, F.col("driver_id"), OPEN, F.lit(None), 0, F.lit(None),
-                           xml_element("driver", attributes(drv, DRIVER_ATTRS), empty=False))
+                           xml_element("driver", attributes(drv, DRIVER_ATTRS, breaks=True), empty=False))
     d_close = _element_rows(drv, F.col("driver_id"), CLOSE, F.lit(None), 0, F.lit(None),
                             F.lit("</driver>"))
     car_cols = cars.select("driver_id", *[c for c, _ in CAR_ATTRS])
     car_attr_df = car_cols.select(*[c for c, _ in CAR_ATTRS])
     c_open = _element_rows(car_cols, F.col("driver_id"), BODY, F.col("car_id"), 0, F.lit(None),
-                           xml_element("car", attributes(car_attr_df, CAR_ATTRS), empty=False))
+                           xml_element("car", attributes(car_attr_df, CAR_ATTRS, breaks=True), empty=False))
     c_close = _element_rows(car_cols, F.col("driver_id"), BODY, F.col("car_id"), 9, F.lit(None),
                             F.lit("</car>"))
     car_driver = cars.select("car_id", "driver_id")
@@ -100,14 +101,33 @@ def document_order() -> list[Column]:
             F.col("section"), F.col("item_id").asc_nulls_first()]
 
 
-def write_documents(elements: DataFrame, path: str) -> None:
-    """Write element rows as text, one folder per document, lines in
-    document order. Range partitioning on the full order splits a large
-    document over several tasks; its part files, in name order, continue
-    one another."""
-    order = document_order()
-    ordered = elements.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.select("doc_id", "xml").write.partitionBy("doc_id").text(path)
+def document_lines(elements: DataFrame, key: str) -> DataFrame:
+    """``(key, line_no, line)``: the lines of every document, numbered from 1.
+
+    All lines are numbered at once, in order of their documents, and count from
+    the first one of their document, so no document has to fit in one task."""
+    numbered = global_row_number(elements, document_order(), "_fb_n").select("doc_id", "_fb_n", "xml")
+    first = numbered.groupBy("doc_id").agg(F.min("_fb_n").alias("_fb_first"))
+    return numbered.join(first, "doc_id").select(
+        F.col("doc_id").alias(key), (F.col("_fb_n") - F.col("_fb_first") + 1).alias("line_no"), F.col("xml").alias("line"))
+
+
+def write_documents(spark: SparkSession, elements: DataFrame, key: str, out: str) -> DataFrame:
+    """Write the lines of all documents in order and publish them below ``out``.
+
+    Files hold ranges of the documents, so a reader that asks for one by its
+    key opens only the files that have it (see ``read_document``)."""
+    run = Run(spark, out)
+    lines = document_lines(elements, key)
+    run.write(lines.repartitionByRange(key, "line_no").sortWithinPartitions(key, "line_no"), "documents")
+    run.publish()
+    return run.read("documents")
+
+
+def read_document(spark: SparkSession, out: str, key: str, value: int) -> DataFrame:
+    """The lines of one written document, in order."""
+    lines = spark.read.parquet(latest(spark, out)["folder"] + "/documents")
+    return lines.where(F.col(key) == value).orderBy("line_no").select("line")
 
 
 def assemble_documents(elements: DataFrame) -> DataFrame:
@@ -122,46 +142,67 @@ def assemble_documents(elements: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- invoices
 
-TRACKED_ATTRS = [("time_log_id", "id"), ("date", "date"), ("hours", "hours"),
-                 ("project_id", "project"), ("hourly_rate", "project-rate"), ("cost", "cost")]
-
-
-def invoice_document_elements(time_logs: DataFrame, projects: DataFrame | None = None,
-                              scale: int = 0) -> DataFrame:
-    """Element rows of one ``<invoice>`` per invoice id of the time logs:
-    tracked time at the project's hourly rate (omitted when unknown) and the
-    always-present ``tracked-time-total``. Amounts print rounded to
-    ``scale`` places; totals round after summing."""
-    billed = time_logs.where(F.col("invoice_id").isNotNull()).withColumn("hours", hours_column())
-    if projects is not None:
-        billed = billed.join(projects.select("project_id", "hourly_rate"), "project_id", "left")
-    else:
-        billed = billed.withColumn("hourly_rate", F.lit(None).cast("double"))
-    billed = billed.withColumn("cost", F.col("hours") * F.col("hourly_rate"))
+# Element names and attribute names of the invoice document, in document order.
+INVOICE_ATTRS = [("invoice_id", "id"), ("notes", "notes"), ("invoice_date", "date-invoice"), ("due_date", "date-due"),
+                 ("terms_and_conditions", "terms-conditions"), ("invoice_number", "invoice-number")]
+CUSTOMER_ATTRS = [("customer_id", "id"), ("company_name", "name-company"), ("first_name", "name-first"),
+                  ("last_name", "name-last"), ("address1", "address1"), ("address2", "address2"), ("city", "city"),
+                  ("state", "state"), ("postal_code", "postal"), ("country", "country"),
+                  ("accounting_email", "email-accounting"), ("contract_email", "email"), ("phone", "phone"),
+                  ("customer_notes", "note")]
+TERMS_ATTRS = [("terms_id", "id"), ("terms_name", "name"), ("terms_details", "details")]
+LINE_TOTALS = [("extended", "extended-amount"), ("tax", "tax-amount"), ("total", "line-total")]
+LINE_ATTRS = [("line_item_id", "id"), ("description", "description"), ("quantity", "quantity"),
+              ("unit_price", "unit-price"), ("tax_rate", "tax-rate"), *LINE_TOTALS]
+TIME_TOTALS = [("hours", "hours"), ("cost", "cost")]
+TRACKED_ATTRS = [("time_log_id", "id"), ("date", "date"), ("hours", "hours"), ("project_name", "project"),
+                 ("hourly_rate", "project-rate"), ("cost", "cost")]
+
+
+def invoice_document_elements(invoices: DataFrame, lines: DataFrame, time_logs: DataFrame,
+                              projects: DataFrame, scale: int = 2) -> DataFrame:
+    """Element rows of one ``<invoice>`` per invoice: the customer, the terms,
+    the lines with their total, and the tracked time at the project's hourly
+    rate with its total. Both totals are there even without anything to add up.
+    Amounts are rounded to ``scale`` places, totals after they are summed."""
     amount = f"decimal(18,{scale})"
-    shown = billed.select("invoice_id", "time_log_id", "date",
-                          F.col("hours").cast(amount).alias("hours"), "project_id",
-                          F.col("hourly_rate").cast(amount).alias("hourly_rate"),
-                          F.col("cost").cast(amount).alias("cost"))
-    tracked = _element_rows(shown, F.col("invoice_id"), BODY, F.lit(5), 1, F.col("time_log_id"),
-                            xml_element("tracked-time",
-                                        attributes(shown.select(*[c for c, _ in TRACKED_ATTRS]),
-                                                   TRACKED_ATTRS)))
-    totals = billed.groupBy("invoice_id").agg(F.sum("hours").cast(amount).alias("hours"),
-                                              F.sum("cost").cast(amount).alias("cost"))
-    total_el = _element_rows(totals, F.col("invoice_id"), BODY, F.lit(6), 0, F.lit(None),
-                             xml_element("tracked-time-total",
-                                         attributes(totals.select("hours", "cost"))))
-    line_total = _element_rows(totals, F.col("invoice_id"), BODY, F.lit(4), 0, F.lit(None),
-                               F.lit("<line-item-total/>"))
-    heads = totals.select("invoice_id")
-    opened = _element_rows(heads, F.col("invoice_id"), OPEN, F.lit(None), 0, F.lit(None),
-                           F.concat(F.lit('<invoice id="'), F.col("invoice_id").cast("string"),
-                                    F.lit('">')))
-    closed = _element_rows(heads, F.col("invoice_id"), CLOSE, F.lit(None), 0, F.lit(None),
-                           F.lit("</invoice>"))
-    return (opened.unionByName(line_total).unionByName(tracked).unionByName(total_el)
-            .unionByName(closed))
+
+    def rounded(df: DataFrame, names) -> DataFrame:
+        return df.withColumns({c: F.col(c).cast(amount) for c, _ in names})
+
+    def elements(df: DataFrame, tag: str, attrs, group: int, item: Column) -> DataFrame:
+        text = xml_element(tag, attributes(df.select(*[c for c, _ in attrs]), attrs, breaks=True))
+        return _element_rows(df, F.col("invoice_id"), BODY, F.lit(group), 0, item, text)
+
+    none, known = F.lit(None), invoices.select("invoice_id")
+    extended = F.col("quantity") * F.col("unit_price")
+    goods = lines.join(known, "invoice_id").withColumns({
+        "extended": extended.cast("decimal(38,12)"), "tax": (extended * F.col("tax_rate")).cast("decimal(38,12)")})
+    goods = goods.withColumn("total", (F.col("extended") + F.coalesce("tax", F.lit(0))).cast("decimal(38,12)"))
+    time = (time_logs.join(known, "invoice_id").join(
+        projects.select("project_id", F.col("name").alias("project_name"), "hourly_rate"), "project_id", "left")
+        .withColumn("hours", hours_column().cast("decimal(20,10)"))
+        .withColumn("cost", (F.col("hours") * F.col("hourly_rate")).cast("decimal(38,12)")))
+
+    def totals(df: DataFrame, names) -> DataFrame:
+        sums = df.groupBy("invoice_id").agg(*[F.sum(c).alias(c) for c, _ in names])
+        return rounded(known.join(sums, "invoice_id", "left"), names)
+
+    head = invoices.select(*[c for c, _ in INVOICE_ATTRS])
+    parts = [
+        _element_rows(head, F.col("invoice_id"), OPEN, none, 0, none,
+                      xml_element("invoice", attributes(head, INVOICE_ATTRS, breaks=True), empty=False)),
+        elements(invoices, "customer", CUSTOMER_ATTRS, 1, none),
+        elements(invoices, "terms", TERMS_ATTRS, 2, none),
+        elements(rounded(goods, LINE_TOTALS), "line-item", LINE_ATTRS, 3, F.col("line_item_id")),
+        elements(totals(goods, LINE_TOTALS), "line-item-total", LINE_TOTALS, 4, none),
+        elements(rounded(time, TIME_TOTALS), "tracked-time", TRACKED_ATTRS, 5, F.col("time_log_id")),
+        elements(totals(time, TIME_TOTALS), "tracked-time-total", TIME_TOTALS, 6, none),
+        _element_rows(known, F.col("invoice_id"), CLOSE, none, 0, none, F.lit("</invoice>"))]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 # ---------------------------------------------------------------- JSON

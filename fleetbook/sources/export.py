@@ -54,16 +54,18 @@ def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFra
             .option("mode", "FAILFAST").json(path))
 
 
-def attributes(df: DataFrame, names: Sequence[tuple[str, str]] | None = None) -> F.Column:
+def attributes(df: DataFrame, names: Sequence[tuple[str, str]] | None = None,
+               breaks: bool = False) -> F.Column:
     """Space-separated ``name="value"`` pairs of the non-NULL columns, in
-    order; ``names`` maps columns to attribute names (default: the same)."""
+    order; ``names`` maps columns to attribute names (default: the same).
+    ``breaks`` escapes tabs and line breaks."""
     types = {f.name: f.dataType for f in df.schema.fields}
     pairs = names or [(c, c) for c in df.columns]
 
     def shown(c):
         # Only text can hold characters that need escaping.
         text = value_text(c, types[c])
-        return xml_escape(text) if isinstance(types[c], StringType) else text
+        return xml_escape(text, breaks) if isinstance(types[c], StringType) else text
     parts = [F.when(F.col(c).isNotNull(), F.concat(F.lit(f'{a}="'), shown(c), F.lit('"')))
              for c, a in pairs]
     return F.concat_ws(" ", *parts)

@@ -94,32 +94,61 @@ def test_documents_keep_childless_parents(spark):
     assert got[1]["cars"] == [{"car_id": 5, "make": "Varda", "model": "Orro", "year": 2001}]
 
 
-def test_fleet_document_is_well_formed(spark, sf0001):
+def parsed(lines, key):
+    """Every document as a parsed tree, from its lines in order."""
+    found = {}
+    for r in sorted(lines.collect(), key=lambda r: (r[key], r.line_no)):
+        found.setdefault(r[key], []).append(r.line)
+        assert r.line_no == len(found[r[key]])
+    return {k: ET.fromstring("".join(v)) for k, v in found.items()}
+
+
+def test_fleet_documents_parse_back(spark, sf0001, tmp_path):
+    def r(n):
+        return read_table(spark, sf0001, n)
+    out = str(tmp_path)
+    notes = "tab\t line\n <&> \"é\""
+    cars = r("cars").withColumn("notes", F.lit(notes))
+    extra = spark.createDataFrame([(999, "No Cars", None)], r("drivers").schema)
+    docs = parsed(documents.write_documents(spark, documents.fleet_document_elements(
+        r("drivers").unionByName(extra), cars, r("fill_ups"), r("oil_changes"), r("other_services"), r("tires")),
+        "driver_id", out), "driver_id")
+    assert len(docs) == r("drivers").count() + 1 and len(docs[999]) == 0
+    found = {int(c.get("id")): (int(d), c) for d, tree in docs.items() for c in tree}
+    assert {k: d for k, (d, _) in found.items()} == {c.car_id: c.driver_id for c in cars.collect()}
+    assert {c.get("notes") for _, c in found.values()} == {notes}
+    fills = {}
+    for f in r("fill_ups").orderBy("fill_up_id").collect():
+        fills.setdefault(f.car_id, []).append(str(f.fill_up_id))
+    assert {k: [e.get("id") for e in c.findall("fill-up")] for k, (_, c) in found.items()} == {
+        k: fills.get(k, []) for k in found}
+    alone = documents.read_document(spark, out, "driver_id", 1).collect()
+    assert ET.tostring(ET.fromstring("".join(r.line for r in alone))) == ET.tostring(docs[1])
+
+
+def test_invoice_documents_have_every_section(spark, sf0001, tmp_path):
     def r(n):
         return read_table(spark, sf0001, n)
-    el = documents.fleet_document_elements(r("drivers"), r("cars"), r("fill_ups"),
-                                           r("oil_changes"), r("other_services"), r("tires"))
-    docs = documents.assemble_documents(el).collect()
-    assert len(docs) == r("drivers").count()
-    for d in docs:
-        root = ET.fromstring(d.xml)
-        assert root.tag == "driver" and root.attrib["id"] == str(d.doc_id)
-    out = tempfile.mkdtemp(prefix="docs-")
-    documents.write_documents(el, out + "/fleet")
-    text = spark.read.text(out + "/fleet")
-    assert text.count() == el.count()
-
-
-def test_invoice_without_rate_has_totals(spark):
-    logs = spark.createDataFrame([(1, "2024-01-02", "09:00:00", None, None, "10:30:00", 7, 3)],
-                                 "time_log_id bigint, date string, start_time string, "
-                                 "start_break string, end_break string, end_time string, "
-                                 "invoice_id bigint, project_id bigint") \
-        .withColumn("date", F.col("date").cast("date"))
-    doc = documents.assemble_documents(documents.invoice_document_elements(logs, scale=1)).first()
-    root = ET.fromstring(doc.xml)
-    assert [c.tag for c in root] == ["line-item-total", "tracked-time", "tracked-time-total"]
-    assert root.find("tracked-time-total").attrib == {"hours": "1.5"}
+    docs = parsed(documents.write_documents(spark, documents.invoice_document_elements(
+        r("invoices"), r("line_items"), r("time_logs"), r("projects")), "invoice_id", str(tmp_path)), "invoice_id")
+    rows = {i.invoice_id: i for i in r("invoices").collect()}
+    assert set(docs) == set(rows)
+    lines, logs = {}, {}
+    for line in r("line_items").collect():
+        lines.setdefault(line.invoice_id, []).append(line)
+    for log in r("time_logs").collect():
+        logs.setdefault(log.invoice_id, []).append(log)
+    for k, tree in docs.items():
+        kinds = [e.tag for e in tree]
+        own, worked = lines.get(k, []), logs.get(k, [])
+        assert kinds == ["customer", "terms", *["line-item"] * len(own), "line-item-total",
+                         *["tracked-time"] * len(worked), "tracked-time-total"]
+        assert tree.find("customer").get("name-company") == rows[k].company_name
+        assert tree.find("terms").get("name") == rows[k].terms_name
+        total = sum(x.quantity * x.unit_price * (1 + (x.tax_rate or 0)) for x in own)
+        assert abs(float(tree.find("line-item-total").get("line-total", 0)) - float(total)) < 0.006
+        hours = sum(float(e.get("hours")) for e in tree.findall("tracked-time"))
+        assert abs(float(tree.find("tracked-time-total").get("hours", 0)) - hours) < 0.006 * (1 + len(worked))
 
 
 def test_export_rerun_reports_the_tables_of_now(spark, sf0001, tmp_path):
