@@ -146,7 +146,9 @@ def score_texts(docs: DataFrame, target: DataFrame, text: str = "text") -> DataF
     """
     spark = docs.sparkSession
     folder = fresh_folder(spark, "language-models")
-    model, unknown, total = _models(docs.select(text), target.select(text), folder)
+    # The target is read twice and may come from a join that moves whole texts, so it is written once.
+    target.select(text).write.parquet(f"{folder}/target")
+    model, unknown, total = _models(docs.select(text), spark.read.parquet(f"{folder}/target"), folder)
     frequent = F.col("n") >= F.when(F.col("pair"), total * _SENT_PAIR).otherwise(total * _SENT_WORD)
     sent = model.where(frequent).select("key", "value").orderBy("key").toArrow()
     rest = model.where(~frequent).select("key", "value")
