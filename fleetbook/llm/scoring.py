@@ -28,8 +28,8 @@ LEAST_COUNT = 5
 DISCOUNT = 0.75
 # Share of all words from which a word or a pair is sent to all tasks.
 _SENT_WORD, _SENT_PAIR = 2.0 ** -16, 2.0 ** -20
-# Words that a task adds up before it hands them on.
-_HELD = 300_000
+# Words that a task adds up before it hands them on, and rows handed on at once.
+_HELD, _ROWS = 2_000_000, 50_000
 _FILTER_BITS = 1 << 26
 
 
@@ -51,20 +51,22 @@ def _count(docs: DataFrame, target: DataFrame, parts: Callable[[np.ndarray], tup
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
-        def batch_of():
+        def rows():
             a, b = (np.concatenate([np.zeros(0, np.int64), *(h[k] for h in held)]) for k in (0, 1))
             _, first, n = np.unique(a << 1 ^ b, return_index=True, return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(a[first]), pa.array(b[first]), pa.array(n)],
-                                              names=["a", "b", "n"])
+            for start in range(0, len(first), _ROWS):
+                at = first[start:start + _ROWS]
+                yield pa.RecordBatch.from_arrays([pa.array(a[at]), pa.array(b[at]), pa.array(n[start:start + _ROWS])],
+                                                 names=["a", "b", "n"])
 
         for batch in batches:
             for text in batch.column(0):
                 held.append(parts(_words(text.as_py())))
                 size += len(held[-1][0])
                 if size >= _HELD:
-                    yield batch_of()
+                    yield from rows()
                     held, size = [], 0
-        yield batch_of()
+        yield from rows()
 
     all_, wanted = (d.mapInArrow(run, "a long, b long, n long") for d in (docs, target))
     none = F.lit(0).cast("long")
