@@ -260,9 +260,11 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     near-duplicates, and texts without a word are copies of each other. A NULL
     text is unknown, so it forms a class of its own. Repeated rows are copies.
     A key that repeats with different texts, or is NULL, still gets a row for
-    each, with the class of that row's text.
+    each, with the class of that row's text. Other columns are ignored.
     """
-    spark = docs.sparkSession
+    spark, named = docs.sparkSession, key
+    docs = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
+    key, text = "key", "text"
     folder = fresh_folder(spark, "near-duplicates")
 
     def written(name: str, rows: DataFrame) -> DataFrame:
@@ -287,7 +289,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     first = written("first", members.select("bucket", one.alias("a")).join(leaders, "bucket")
                     .where(near & (F.col("a.digest") != F.col("b.digest"))).select(*ends).distinct())
     shingles = written("shingles", _shingles_of(
-        docs.withColumnRenamed(key, "key") if key != "key" else docs, text,
+        docs, text,
         members.select("digest", "key").distinct()))
     links = written("links", _verified(first, shingles))
     # What a bucket's leader left apart is compared with all its other texts.
@@ -301,4 +303,4 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     smallest = classed.groupBy("part").agg(F.min("key").alias("class_id"))
     unknown = docs.where(F.col(text).isNull()).select(F.col(key).alias("key"), F.col(key).alias("class_id"))
     return (classed.join(smallest, "part").select("key", "class_id").unionByName(unknown)
-            .withColumnRenamed("key", key))
+            .withColumnRenamed("key", named))

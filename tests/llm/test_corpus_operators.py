@@ -337,3 +337,10 @@ def test_empty_tables(spark):
                    bpe.encode_texts(docs, RANKS), scoring.score_texts(docs, docs),
                    sharding.shard_rows(docs.selectExpr("doc_id", "1L AS size"), "doc_id", "size", 4)):
         assert result.count() == 0
+
+
+def test_near_duplicates_beside_a_column_named_key(spark):
+    text = sentence(random.Random(1), 60)
+    rows = [(1, text, "x"), (2, text + " more", "y"), (2, text + " more", "y"), (3, sentence(random.Random(2), 60), "x")]
+    got = neardup.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string, key string")).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 1), (2, 1), (2, 1), (3, 3)]
