@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from fleetbook.operators import scan
 from fleetbook.operators.integrity import cascade_delete, duplicate_keys, orphans
 from fleetbook.operators.merge import insert_new_groups, update_from_join
 from fleetbook.operators.numbering import global_row_number
@@ -81,3 +82,16 @@ def test_dense_rank_matches_window_on_a_hot_group(spark):
     w = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_first())
     want = df.select("id", F.dense_rank().over(w).cast("int").alias("r"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_null_groups_carry_over_between_tasks(spark):
+    rows = spark.range(0, 400).select(F.when(F.col("id") >= 100, F.lit(1)).alias("g"), F.col("id"))
+    old = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")      # keeps several tasks for a small table
+    try:
+        got = scan.running_sum(rows, ["g"], [F.col("id")], F.lit(1), "n").where("g IS NULL").collect()
+        last = scan.previous_row(rows, ["g"], [F.col("id")], ["id"]).where("g IS NULL").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", old)
+    assert all(r.n == r.id + 1 for r in got) and len(got) == 100
+    assert all(r.previous_id == (r.id - 1 if r.id else None) for r in last)
