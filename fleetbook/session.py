@@ -1,12 +1,16 @@
-"""Session helpers: where jobs keep checkpoints and the folders they write."""
+"""Session helpers: where jobs keep checkpoints and the folders they write, and how long."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
@@ -34,3 +38,27 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the checkpoint root for one run of a job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """(file system, path) of Hadoop, which knows every kind of folder that Spark does."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder for intermediate tables, removed at the end of the block.
+
+    Inside, Spark also frees the shuffle files of every query once it has run
+    (from Spark 4.1 on). Results that are read later must be written elsewhere.
+    """
+    folder = fresh_folder(spark, purpose)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield folder
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+        fs, path = hadoop_path(spark, folder)
+        fs.delete(path, True)
