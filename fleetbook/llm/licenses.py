@@ -19,43 +19,69 @@ from pyspark.sql import functions as F
 
 from fleetbook.session import fresh_folder
 
+def _gnu(work: str, mark: str, name: str, version: str) -> str:
+    """The usual header of the GNU licences; only a few words differ between them."""
+    return (f"This {work} is free software{mark} you can redistribute it and/or modify it under the terms of the GNU "
+            f"{name}General Public License as published by the Free Software Foundation{',' if mark == ':' else mark} "
+            f"either version {version} of the License, or (at your option) any later version.")
+
+
+# Licences that files name by their SPDX identifier alone; the older forms of the GNU ones follow.
+SPDX = ("0BSD", "AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0",
+        "CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-SA-4.0", "CC0-1.0", "EPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later",
+        "GPL-3.0-only", "GPL-3.0-or-later", "ISC", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only",
+        "LGPL-3.0-or-later", "MIT", "MPL-2.0", "Unlicense", "Zlib")
+_OLD = {"-only": "", "-or-later": "+"}
+
 # Usual notices, by SPDX identifier.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
                    "except in compliance with the License."),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are "
                      "permitted provided that the following conditions are met:"),
-    ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
                      "International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0-only"),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms "
-                         "of the GNU General Public License as published by the Free Software Foundation, either "
-                         "version 3 of the License, or (at your option) any later version."),
+    ("GPL-2.0-or-later", _gnu("program", ";", "", "2")),
+    ("GPL-3.0-or-later", _gnu("program", ":", "", "3")),
+    ("LGPL-2.1-or-later", _gnu("library", ";", "Lesser ", "2.1")),
+    ("LGPL-3.0-or-later", _gnu("program", ":", "Lesser ", "3")),
+    ("LGPL-3.0-or-later", _gnu("library", ":", "Lesser ", "3")),
+    ("AGPL-3.0-or-later", _gnu("program", ":", "Affero ", "3")),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all "
+            "copies."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction."),
-    ("MIT", "SPDX-License-Identifier: MIT"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("NONE", "All rights reserved."),
+    *((i, f"SPDX-License-Identifier: {i}") for i in SPDX),
+    *((i, f"SPDX-License-Identifier: {i.removesuffix(end)}{old}")
+      for i in SPDX for end, old in _OLD.items() if i.endswith(end)),
 )
+# The BSD licences begin alike. A text with the second condition, but without the third, is the shorter one.
+# White space and comment marks may stand between the words.
+_SECOND, _THIRD = (words.replace(" ", r"[\s/*#;%!-]+")
+                   for words in ("redistributions in binary form", "endorse or promote"))
 LEAST_COSINE = 0.7
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|copyright|notice)([._-].*)?$"
 # Words that ordinary text is full of; they weigh a tenth.
 COMMON = frozenset("a all and any are as at by can for following from in is it may not of on or that the this to "
                    "under use version with without work you".split())
+# Other words that are no sign of a notice by themselves, though they count in full.
+ORDINARY = frozenset("2 3 above appear code copies either fee file files form forms free general later library option "
+                     "person program public purpose software source terms your".split())
 # Marks that begin or end a line of a comment.
 _MARKS = r"^[\s/*#;%!<>\"'-]+|[\s/*#<>-]+$"
 # A wrapped notice has at least about this many characters in each line but the last.
 _WRAPPED = 30
-_TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
+_TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*\+?"
 
 
 def _vectors(notices: tuple[tuple[str, str], ...]) -> tuple[dict[str, float], list[dict[str, float]]]:
@@ -74,13 +100,13 @@ def _vectors(notices: tuple[tuple[str, str], ...]) -> tuple[dict[str, float], li
 def _telling(vectors: list[dict[str, float]]) -> set[str]:
     """Terms of which a text must have at least one to reach ``LEAST_COSINE``.
 
-    Of each notice terms are left out, common words first and then the
-    lightest, as long as those left out could not reach it by themselves.
+    Of each notice terms are left out, common and ordinary words first and then
+    the lightest, as long as those left out could not reach it by themselves.
     """
     telling = set()
     for v in vectors:
         left = 0.0
-        for term, x in sorted(v.items(), key=lambda i: (i[0] not in COMMON, i[1], i[0])):
+        for term, x in sorted(v.items(), key=lambda i: (i[0] not in COMMON, i[0] not in ORDINARY, i[1], i[0])):
             left += x * x
             if left >= LEAST_COSINE ** 2:
                 telling.add(term)
@@ -143,10 +169,12 @@ def scan_licenses(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTIC
     units = F.when(whole, F.array_append(texts, F.lower("text"))).otherwise(texts)
     longest = max((len(text) for _, text in notices), default=0)
     wrapped = _once(texts, lambda lines: _wrapped(lines, telling, longest))
+    shorter = F.lower("text").rlike(_SECOND) & ~F.lower("text").rlike(_THIRD)
     folder = fresh_folder(spark, "notices")
     # Most texts have no telling term at all.
-    files.where(F.col("path").isNotNull() & F.lower("text").rlike(telling)).select("path", F.explode(F.concat(
-        F.filter(units, lambda u: u.rlike(telling)), wrapped)).alias("unit")).write.parquet(folder)
+    files.where(F.col("path").isNotNull() & F.lower("text").rlike(telling)).select(
+        "path", shorter.alias("shorter"),
+        F.explode(F.concat(F.filter(units, lambda u: u.rlike(telling)), wrapped)).alias("unit")).write.parquet(folder)
     lines = spark.read.parquet(folder)  # few lines, used several times
     # Equal lines need one comparison, and a line that a third of the files have is one group.
     counted = lines.select("unit").distinct().select("unit", F.explode(F.regexp_extract_all(
@@ -160,7 +188,10 @@ def scan_licenses(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTIC
                .withColumn("cosine", F.round(F.col("product") / F.col("length"), 6))
                .where(F.col("cosine") >= LEAST_COSINE)
                .groupBy("unit").agg(F.min(F.struct((-F.col("cosine")).alias("order"), "license")).alias("best")))
-    own = lines.join(closest, "unit").groupBy("path").agg(F.min("best").alias("best")).select(
+    named = F.when(F.col("shorter") & (F.col("best.license") == "BSD-3-Clause"), "BSD-2-Clause").otherwise(
+        F.col("best.license"))
+    own = lines.join(closest, "unit").groupBy("path").agg(
+        F.min(F.struct("best.order", named.alias("license"))).alias("best")).select(
         "path", F.col("best.license").alias("own"), (-F.col("best.order")).alias("own_cosine"))
 
     granted = own.where(name.rlike(LICENSE_FILE)).groupBy(_parent(F.col("path")).alias("directory")).agg(
