@@ -32,7 +32,7 @@ _SPLIT_LATIN = re.compile(
     rf"| ?(?:[^\w{_SPACE}]|_)+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _NOT_LATIN = re.compile(r"[^\x00-\xb1\xb4-\xb8\xba\xbb\xbf-ɏ]")
 # Entries after which a cache starts anew; it only saves time.
-_CACHE = 600_000
+_CACHE = 200_000
 # Longest piece, in bytes, that the caches hold.
 _SHORT = 64
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetbook.session import fresh_folder
+from fleetbook.session import fresh_folder, scratch_folder
 
 # Lines under EDIT_WORDS are compared by characters, and those under EDIT_CHARS too only exactly.
 EDIT_WORDS = 8
@@ -110,13 +110,13 @@ def _may_match(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(values), value(column) == F.col("_value"), "left_semi")
 
 
-def _near_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
+def _near_lines(docs: DataFrame, places: DataFrame, folder: str) -> DataFrame:
     """``id`` of every distinct line that is within one word of an earlier one.
 
     ``docs`` has (key, _row, text) and ``places`` (id, place, keys) of all lines.
+    Intermediate tables go to ``folder``.
     """
     spark = docs.sparkSession
-    folder = fresh_folder(spark, "near-lines")
 
     def written(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
@@ -170,26 +170,27 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     text are one document and keep the same lines. A NULL key comes first.
     """
     spark = docs.sparkSession
-    folder = fresh_folder(spark, "lines")
+    result = fresh_folder(spark, "removed-lines")
     docs = docs.drop("n_lines", "n_removed").withColumn("_row", F.xxhash64(key, text))
     texts = docs.select(F.col(key).alias("key"), "_row", F.col(text).alias("text"))
     lines = _lines(texts)
-    (lines.select("id", F.struct("key", "_row", "at").alias("place"),
-                  F.when(F.col("n") >= EDIT_WORDS, _half_keys(F.col("line"), F.col("n"))).alias("keys"))
-     .write.parquet(f"{folder}/all"))
-    places = spark.read.parquet(f"{folder}/all")
-    near = _near_lines(texts, places)
-    # Where a repeated line stays: at its first place, or nowhere if it is near an earlier one.
-    copies = (places.groupBy("id").agg(F.min("place").alias("stays"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1").select("id", "stays"))
-    near.withColumn("near", F.lit(True)).join(copies, "id", "full").select(
-        "id", F.when(F.col("near").isNull(), F.col("stays")).alias("stays")).write.parquet(f"{folder}/repeated")
-    repeated = spark.read.parquet(f"{folder}/repeated")
-    (_may_match(places.select("id", "place"), "id", repeated.select("id")).join(repeated, "id")
-     .where(~F.col("place").eqNullSafe(F.col("stays")))
-     .groupBy(F.col("place._row").alias("_row")).agg(F.sort_array(F.collect_set("place.at")).alias("_gone"))
-     .write.parquet(f"{folder}/removed"))
-    removed = spark.read.parquet(f"{folder}/removed")
+    with scratch_folder(spark, "lines") as folder:
+        (lines.select("id", F.struct("key", "_row", "at").alias("place"),
+                      F.when(F.col("n") >= EDIT_WORDS, _half_keys(F.col("line"), F.col("n"))).alias("keys"))
+         .write.parquet(f"{folder}/all"))
+        places = spark.read.parquet(f"{folder}/all")
+        near = _near_lines(texts, places, folder)
+        # Where a repeated line stays: at its first place, or nowhere if it is near an earlier one.
+        copies = (places.groupBy("id").agg(F.min("place").alias("stays"), F.count(F.lit(1)).alias("n"))
+                  .where("n > 1").select("id", "stays"))
+        near.withColumn("near", F.lit(True)).join(copies, "id", "full").select(
+            "id", F.when(F.col("near").isNull(), F.col("stays")).alias("stays")).write.parquet(f"{folder}/repeated")
+        repeated = spark.read.parquet(f"{folder}/repeated")
+        (_may_match(places.select("id", "place"), "id", repeated.select("id")).join(repeated, "id")
+         .where(~F.col("place").eqNullSafe(F.col("stays")))
+         .groupBy(F.col("place._row").alias("_row")).agg(F.sort_array(F.collect_set("place.at")).alias("_gone"))
+         .write.parquet(result))
+    removed = spark.read.parquet(result)
     breaks = F.octet_length(text) - F.octet_length(F.replace(F.col(text), F.lit("\n"), F.lit("")))
 
     def kept(every: Column) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fleetbook.llm.texts import mix, shingle_hashes, word_hashes
 from fleetbook.operators.graph import star_components
-from fleetbook.session import fresh_folder
+from fleetbook.session import fresh_folder, scratch_folder
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -265,42 +265,42 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     spark, named = docs.sparkSession, key
     docs = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
     key, text = "key", "text"
-    folder = fresh_folder(spark, "near-duplicates")
-
-    def written(name: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    rows = written("sketches", _sketched(docs, key, text))
-    # One row for each different text; the rest of the work is on these.
-    codes = ["c0", "c1", "c2", "c3"]
-    texts = rows.groupBy("digest").agg(F.min("key").alias("key"), F.any_value("bands").alias("bands"),
-                                       *[F.max(c).alias(c) for c in codes])
-    spread = texts.select("digest", "key", *codes, F.explode("bands").alias("bucket"))
-    sizes = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = written("members", spread.join(sizes, "bucket"))
-    # A text that many others resemble shares more and larger buckets with them than these do with each other.
-    central = members.groupBy("digest").agg(F.sum("size").alias("score"))
-    members = written("scored", members.join(central, "digest"))
-    one = F.struct("digest", *codes)
-    leaders = members.groupBy("bucket").agg(F.max(F.struct("score", one.alias("one")))["one"].alias("b"))
-    near = _agreeing("a", "b") >= LEAST_AGREEING
-    ends = [F.least("a.digest", "b.digest").alias("src"), F.greatest("a.digest", "b.digest").alias("dst")]
-    first = written("first", members.select("bucket", one.alias("a")).join(leaders, "bucket")
-                    .where(near & (F.col("a.digest") != F.col("b.digest"))).select(*ends).distinct())
-    shingles = written("shingles", _shingles_of(
-        docs, text,
-        members.select("digest", "key").distinct()))
-    links = written("links", _verified(first, shingles))
-    # What a bucket's leader left apart is compared with all its other texts.
-    joined = star_components(links).withColumnRenamed("src", "digest").withColumnRenamed("dst", "part")
-    parted = written("parted", members.where("size > 2").join(joined, "digest", "left").select(
-        "bucket", "digest", F.coalesce("part", "digest").alias("part")))
-    links = links.unionByName(written("more-links", _linked_in_blocks(parted, shingles)))
-    joined = star_components(links).withColumnRenamed("src", "digest").withColumnRenamed("dst", "part")
-    classed = rows.select("key", "digest").join(joined, "digest", "left").select(
-        "key", F.coalesce("part", "digest").alias("part"))
-    smallest = classed.groupBy("part").agg(F.min("key").alias("class_id"))
-    unknown = docs.where(F.col(text).isNull()).select(F.col(key).alias("key"), F.col(key).alias("class_id"))
-    return (classed.join(smallest, "part").select("key", "class_id").unionByName(unknown)
-            .withColumnRenamed("key", named))
+    result = fresh_folder(spark, "near-duplicate-classes")
+    with scratch_folder(spark, "near-duplicates") as folder:
+        def written(name: str, rows: DataFrame) -> DataFrame:
+            rows.write.parquet(f"{folder}/{name}")
+            return spark.read.parquet(f"{folder}/{name}")
+
+        rows = written("sketches", _sketched(docs, key, text))
+        # One row for each different text; the rest of the work is on these.
+        codes = ["c0", "c1", "c2", "c3"]
+        texts = rows.groupBy("digest").agg(F.min("key").alias("key"), F.any_value("bands").alias("bands"),
+                                           *[F.max(c).alias(c) for c in codes])
+        spread = texts.select("digest", "key", *codes, F.explode("bands").alias("bucket"))
+        sizes = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+        members = written("members", spread.join(sizes, "bucket"))
+        # A text that many others resemble shares more and larger buckets with them than these do with each other.
+        central = members.groupBy("digest").agg(F.sum("size").alias("score"))
+        members = written("scored", members.join(central, "digest"))
+        one = F.struct("digest", *codes)
+        leaders = members.groupBy("bucket").agg(F.max(F.struct("score", one.alias("one")))["one"].alias("b"))
+        near = _agreeing("a", "b") >= LEAST_AGREEING
+        ends = [F.least("a.digest", "b.digest").alias("src"), F.greatest("a.digest", "b.digest").alias("dst")]
+        first = written("first", members.select("bucket", one.alias("a")).join(leaders, "bucket")
+                        .where(near & (F.col("a.digest") != F.col("b.digest"))).select(*ends).distinct())
+        shingles = written("shingles", _shingles_of(
+            docs, text,
+            members.select("digest", "key").distinct()))
+        links = written("links", _verified(first, shingles))
+        # What a bucket's leader left apart is compared with all its other texts.
+        joined = star_components(links).withColumnRenamed("src", "digest").withColumnRenamed("dst", "part")
+        parted = written("parted", members.where("size > 2").join(joined, "digest", "left").select(
+            "bucket", "digest", F.coalesce("part", "digest").alias("part")))
+        links = links.unionByName(written("more-links", _linked_in_blocks(parted, shingles)))
+        joined = star_components(links).withColumnRenamed("src", "digest").withColumnRenamed("dst", "part")
+        classed = rows.select("key", "digest").join(joined, "digest", "left").select(
+            "key", F.coalesce("part", "digest").alias("part"))
+        smallest = classed.groupBy("part").agg(F.min("key").alias("class_id"))
+        unknown = docs.where(F.col(text).isNull()).select(F.col(key).alias("key"), F.col(key).alias("class_id"))
+        classed.join(smallest, "part").select("key", "class_id").unionByName(unknown).write.parquet(result)
+    return spark.read.parquet(result).withColumnRenamed("key", named)

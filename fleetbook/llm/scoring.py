@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetbook.llm.texts import word_hashes
-from fleetbook.session import fresh_folder
+from fleetbook.session import fresh_folder, scratch_folder
 
 # Rarer words are one unknown word, and rarer pairs are backed off to single words.
 LEAST_COUNT = 5
@@ -147,48 +147,50 @@ def score_texts(docs: DataFrame, target: DataFrame, text: str = "text") -> DataF
     spread over the vocabulary. An input column of the new name is replaced.
     """
     spark = docs.sparkSession
-    folder = fresh_folder(spark, "language-models")
-    # The target is read twice and may come from a join that moves whole texts, so it is written once.
-    target.select(text).write.parquet(f"{folder}/target")
-    model, unknown, total = _models(docs.select(text), spark.read.parquet(f"{folder}/target"), folder)
-    frequent = F.col("n") >= F.when(F.col("pair"), total * _SENT_PAIR).otherwise(total * _SENT_WORD)
-    sent = model.where(frequent).select("key", "value").orderBy("key").toArrow()
-    rest = model.where(~frequent).select("key", "value")
-    shared = spark.sparkContext.broadcast((sent["key"].to_numpy(), sent["value"].to_numpy(), _filter(rest)))
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with what the frequent keys of a text add up to, and one for each other key."""
-        known, values, bits = shared.value
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                rows = []
-                for number, value in zip(*(c[start:start + 1000] for c in batch.columns)):
-                    words = _words(value.as_py())
-                    if not len(words):
-                        continue
-                    keys, n = np.unique(np.concatenate([words, ~words[-1:], words[:-1] << 1 ^ words[1:]]),
-                                        return_counts=True)
-                    share, own = n / len(words), 0.0
-                    if len(known):
-                        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-                        here = known[at] == keys
-                        own = float(share[here] @ values[at[here]])
-                        keys, share = keys[~here], share[~here]
-                    place = keys & (_FILTER_BITS - 1)
-                    likely = bits[place >> 6] >> (place & 63) & 1 == 1
-                    row = number.as_py()
-                    rows.append((np.full(likely.sum() + 1, row), np.append(keys[likely], row),
-                                 np.append(share[likely], 0.0), np.append(np.zeros(likely.sum()), own),
-                                 np.append(np.zeros(likely.sum(), np.int32), np.int32(1))))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)],
-                                                     names=["_text", "key", "share", "own", "copies"])
-
-    docs = docs.drop("ce_difference").withColumn("_text", F.xxhash64(text))
-    # Equal texts add up the same values, so the sum is divided by their number.
-    found = F.sum(F.col("own") + F.col("share") * F.coalesce("value", F.lit(0.0))) / F.sum("copies")
-    (docs.select("_text", F.col(text).cast("string")).mapInArrow(
-        look_up, "_text long, key long, share double, own double, copies int")
-     .join(rest, "key", "left").groupBy("_text").agg((found + unknown).alias("ce_difference"))
-     .write.parquet(f"{folder}/scores"))
-    return docs.join(spark.read.parquet(f"{folder}/scores"), "_text", "left").drop("_text")
+    scores = fresh_folder(spark, "scores")
+    with scratch_folder(spark, "language-models") as folder:
+        # The target is read twice and may come from a join that moves whole texts, so it is written once.
+        target.select(text).write.parquet(f"{folder}/target")
+        model, unknown, total = _models(docs.select(text), spark.read.parquet(f"{folder}/target"), folder)
+        frequent = F.col("n") >= F.when(F.col("pair"), total * _SENT_PAIR).otherwise(total * _SENT_WORD)
+        sent = model.where(frequent).select("key", "value").orderBy("key").toArrow()
+        rest = model.where(~frequent).select("key", "value")
+        shared = spark.sparkContext.broadcast((sent["key"].to_numpy(), sent["value"].to_numpy(), _filter(rest)))
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """A row with what the frequent keys of a text add up to, and one for each other key."""
+            known, values, bits = shared.value
+            for batch in batches:
+                for start in range(0, batch.num_rows, 1000):
+                    rows = []
+                    for number, value in zip(*(c[start:start + 1000] for c in batch.columns)):
+                        words = _words(value.as_py())
+                        if not len(words):
+                            continue
+                        keys, n = np.unique(np.concatenate([words, ~words[-1:], words[:-1] << 1 ^ words[1:]]),
+                                            return_counts=True)
+                        share, own = n / len(words), 0.0
+                        if len(known):
+                            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                            here = known[at] == keys
+                            own = float(share[here] @ values[at[here]])
+                            keys, share = keys[~here], share[~here]
+                        place = keys & (_FILTER_BITS - 1)
+                        likely = bits[place >> 6] >> (place & 63) & 1 == 1
+                        row = number.as_py()
+                        rows.append((np.full(likely.sum() + 1, row), np.append(keys[likely], row),
+                                     np.append(share[likely], 0.0), np.append(np.zeros(likely.sum()), own),
+                                     np.append(np.zeros(likely.sum(), np.int32), np.int32(1))))
+                    if rows:
+                        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)],
+                                                         names=["_text", "key", "share", "own", "copies"])
+
+        docs = docs.drop("ce_difference").withColumn("_text", F.xxhash64(text))
+        # Equal texts add up the same values, so the sum is divided by their number.
+        found = F.sum(F.col("own") + F.col("share") * F.coalesce("value", F.lit(0.0))) / F.sum("copies")
+        (docs.select("_text", F.col(text).cast("string")).mapInArrow(
+            look_up, "_text long, key long, share double, own double, copies int")
+         .join(rest, "key", "left").groupBy("_text").agg((found + unknown).alias("ce_difference"))
+         .write.parquet(scores))
+        shared.destroy()
+    return docs.join(spark.read.parquet(scores), "_text", "left").drop("_text")

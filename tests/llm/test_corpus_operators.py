@@ -344,3 +344,32 @@ def test_near_duplicates_beside_a_column_named_key(spark):
     rows = [(1, text, "x"), (2, text + " more", "y"), (2, text + " more", "y"), (3, sentence(random.Random(2), 60), "x")]
     got = neardup.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string, key string")).collect()
     assert sorted(tuple(r) for r in got) == [(1, 1), (2, 1), (2, 1), (3, 3)]
+
+
+def gnu_header(work, name, version):
+    return textwrap.fill(
+        f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU "
+        f"{name}General Public License as published by the Free Software Foundation; either version {version} of "
+        "the License, or (at your option) any later version.", 70, initial_indent=" * ", subsequent_indent=" * ")
+
+
+def test_licences_with_nearly_equal_notices_are_told_apart(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided "
+           "that the following conditions are met:\n\n1. Redistributions of source code must retain the notice.\n"
+           "2. Redistributions in binary\n   form must reproduce the notice.\n")
+    cases = {
+        "GPL-2.0-or-later": gnu_header("program", "", "2"), "GPL-3.0-or-later": gnu_header("program", "", "3"),
+        "LGPL-2.1-or-later": gnu_header("library", "Lesser ", "2.1"),
+        "LGPL-3.0-or-later": gnu_header("library", "Lesser ", "3"),
+        "AGPL-3.0-or-later": gnu_header("program", "Affero ", "3"), "BSD-2-Clause": bsd,
+        "BSD-3-Clause": bsd + "3. Its name may not be used to endorse or\n   promote products.\n",
+        "ISC": "// SPDX-License-Identifier: ISC", "GPL-2.0-only": "/* SPDX-License-Identifier: GPL-2.0 */",
+        "MPL-2.0": "# SPDX-License-Identifier: MPL-2.0\nimport os"}
+    rows = [(f"{name}/x.c", f"/*\n{text}\n */\nint main;") for name, text in cases.items()]
+    rows += [("old/x.c", "// SPDX-License-Identifier: GPL-2.0+"), ("other/x.c", "// SPDX-License-Identifier: Own-1.0"),
+             ("twice/x.c", rows[0][1]), ("twice/x.c", rows[0][1])]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert sorted((r.path, r.license) for r in got) == sorted(
+        [(f"{name}/x.c", name) for name in cases] + [("old/x.c", "GPL-2.0-or-later")]
+        + 2 * [("twice/x.c", "GPL-2.0-or-later")] + [("other/x.c", None)], key=str)
+    assert licenses.scan_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
