@@ -262,6 +262,7 @@ def post_time_periods(spark, folder):
 # missing transaction times: both fixed so that reruns agree.
 LOAN_ASOF = dt.datetime(2016, 6, 30, 0, 0, 0)
 LOAN_DEFAULT_NOW = dt.datetime(2017, 1, 1, 0, 0, 0)
+OPEN_ITEMS_ASOF = dt.datetime(2016, 12, 31, 0, 0, 0)
 
 
 def loan_running_balance(spark, folder):
@@ -274,6 +275,11 @@ def loan_balances_asof(spark, folder):
     return loans.loan_balances_asof(read_table(spark, folder, "loan_transactions"), LOAN_ASOF)
 
 
+def open_loan_items(spark, folder):
+    """What is still open of every loan transaction at a fixed instant, and for how long."""
+    return loans.open_loan_items(read_table(spark, folder, "loan_transactions"), OPEN_ITEMS_ASOF)
+
+
 def loan_monthly_statement(spark, folder):
     """Monthly opening, credits, debits and closing per loan account."""
     return loans.loan_monthly_statement(read_table(spark, folder, "loan_transactions"))

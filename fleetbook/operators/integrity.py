@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DecimalType, IntegerType, LongType, StringType,
                                TimestampNTZType)
 
+from fleetbook.session import checkpoint_root
 from fleetbook.tables import TableSpec
 
 _NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -98,33 +99,51 @@ def apply_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame
                              for c, d in defaults.items()})
 
 
-def cascade_delete(tables: Mapping[str, DataFrame], deleted: Mapping[str, DataFrame],
-                   edges: Sequence[tuple[str, str, str, str, bool]]):
-    """Remove rows reached from deleted parent keys along cascading foreign
-    keys, parents first; report rows that block a delete along the others.
+def _flag(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
+    """Set ``flag`` on the rows whose ``column`` is in the only column of ``keys``."""
+    found = keys.select(F.col(keys.columns[0]).alias("_fb_key")).distinct()
+    return (rows.join(found, rows[column] == found["_fb_key"], "left")
+            .withColumn(flag, F.col(flag) | F.col("_fb_key").isNotNull()).drop("_fb_key"))
 
-    ``edges`` are ``(child, column, parent, parent_column, cascades)`` in
-    parent-before-child order; ``deleted`` maps a table to the deleted rows.
-    Returns ``(tables after the delete, blockers)`` where blockers has
-    ``(table_name, column, key, rows)``.
+
+def cascade_delete(tables: Mapping[str, DataFrame], deleted: Mapping[str, Column],
+                   edges: Sequence[tuple[str, str, str, str, bool]]) -> tuple[dict[str, DataFrame], DataFrame | None]:
+    """Delete rows with all that hangs on them, unless rows that stay need them.
+
+    ``deleted`` maps a table to the condition of the rows to delete; NULL is
+    false. ``edges`` are ``(child, column, parent, parent_column, cascades)``,
+    a table's own parents before its children. A delete that reaches a row
+    which a staying row names along a key that doesn't cascade is undone as a
+    whole: its parents and children stay. That can block others, so the check
+    repeats until none is blocked.
+
+    Returns the tables after the delete and the blockers ``(table_name, column,
+    key, rows)``: how many staying rows name a key that was to be deleted.
     """
-    gone = {name: df for name, df in deleted.items()}
-    out = dict(tables)
-    blockers = []
-    for child, column, parent, parent_column, cascades in edges:
-        if parent not in gone:
-            continue
-        keys = gone[parent].select(F.col(parent_column).alias(column)).distinct()
-        hit = out[child].join(keys, column, "left_semi")
-        if cascades:
-            out[child] = out[child].join(keys, column, "left_anti")
-            gone[child] = hit if child not in gone else gone[child].unionByName(hit)
-        else:
-            blockers.append(hit.groupBy(F.col(column).alias("key"))
-                            .agg(F.count(F.lit(1)).alias("rows"))
-                            .select(F.lit(child).alias("table_name"),
-                                    F.lit(column).alias("column"), "key", "rows"))
-    report = None
-    for b in blockers:
-        report = b if report is None else report.unionByName(b)
-    return out, report
+    never = F.lit(False)
+    state = {name: rows.withColumn("_fb_root", F.coalesce(deleted.get(name, never), never))
+             for name, rows in tables.items()}
+    gone, held, report = F.col("_fb_gone"), F.col("_fb_held"), None
+    while True:
+        state = {name: rows.withColumns({"_fb_gone": F.col("_fb_root"), "_fb_held": never})
+                 for name, rows in state.items()}
+        for child, column, parent, parent_column, cascades in edges:
+            if cascades:
+                state[child] = _flag(state[child], column, state[parent].where(gone).select(parent_column), "_fb_gone")
+        for child, column, parent, parent_column, cascades in reversed(edges):
+            stays = gone & held if cascades else ~gone | held
+            state[parent] = _flag(state[parent], parent_column, state[child].where(stays).select(column), "_fb_held")
+        if any(not edge[4] for edge in edges):
+            checkpoint_root(next(iter(state.values())).sparkSession)
+            state = {name: rows.checkpoint() for name, rows in state.items()}
+        for child, column, parent, parent_column, cascades in edges:
+            if not cascades:
+                wanted = state[parent].where(gone).select(F.col(parent_column).alias("key")).distinct()
+                found = (state[child].where(~gone | held).select(F.col(column).alias("key")).join(wanted, "key")
+                         .groupBy("key").agg(F.count(F.lit(1)).alias("rows"))
+                         .select(F.lit(child).alias("table_name"), F.lit(column).alias("column"), "key", "rows"))
+                report = found if report is None else report.unionByName(found)
+        undone = F.col("_fb_root") & held
+        if report is None or all(rows.where(undone).isEmpty() for rows in state.values()):
+            return {name: rows.where(~gone).select(tables[name].columns) for name, rows in state.items()}, report
+        state = {name: rows.withColumn("_fb_root", F.col("_fb_root") & ~held) for name, rows in state.items()}

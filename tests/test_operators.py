@@ -33,16 +33,30 @@ def test_insert_new_groups_and_update(spark):
     assert {r.id: r.hid for r in linked.collect()} == {1: 5, 2: 6, 3: 6, 4: 5, 6: 7}
 
 
-def test_cascade_and_blockers(spark):
-    users = spark.createDataFrame([(1,), (2,)], "uid long")
-    roles = spark.createDataFrame([(1, "r"), (2, "s")], "uid long, role string")
-    notes = spark.createDataFrame([(10, 1), (11, 2)], "nid long, uid long")
-    deleted = {"users": users.where("uid = 1")}
-    tables, blockers = cascade_delete(
-        {"users": users, "roles": roles, "notes": notes}, deleted,
-        [("roles", "uid", "users", "uid", True), ("notes", "uid", "users", "uid", False)])
-    assert [r.uid for r in tables["roles"].collect()] == [2]
-    assert [(r.table_name, r.key, r.rows) for r in blockers.collect()] == [("notes", 1, 1)]
+def test_cascading_delete_is_undone_where_a_staying_row_blocks_it(spark):
+    users = spark.createDataFrame([(1,), (2,), (3,), (4,)], "uid long")
+    teams = spark.createDataFrame([(10, 1), (20, 2), (30, 3), (40, None)], "tid long, uid long")
+    posts = spark.createDataFrame([(100, 10), (200, 20), (300, 30), (301, 30)], "pid long, tid long")
+    # Note 7 stays and needs post 200, which hangs on user 2; note 8 goes with user 3.
+    notes = spark.createDataFrame([(7, 200, 4), (8, 300, 3), (9, None, None)], "nid long, pid long, uid long")
+    edges = [("teams", "uid", "users", "uid", True), ("posts", "tid", "teams", "tid", True),
+             ("notes", "uid", "users", "uid", True), ("notes", "pid", "posts", "pid", False)]
+    tables = {"users": users, "teams": teams, "posts": posts, "notes": notes}
+    left, blockers = cascade_delete(tables, {"users": F.col("uid") <= 3}, edges)
+    assert {name: sorted(r[0] for r in rows.collect()) for name, rows in left.items()} == {
+        "users": [2, 4], "teams": [20, 40], "posts": [200], "notes": [7, 9]}
+    assert [tuple(r) for r in blockers.collect()] == [("notes", "pid", 200, 1)]
+    assert all(left[name].columns == tables[name].columns for name in tables)
+
+
+def test_an_undone_delete_can_block_another(spark):
+    a = spark.createDataFrame([(1,), (2,)], "id long")
+    b = spark.createDataFrame([(5, 1)], "id long, a long")
+    c = spark.createDataFrame([(9, 5)], "id long, b long")
+    edges = [("b", "a", "a", "id", False), ("c", "b", "b", "id", False)]
+    left, blockers = cascade_delete({"a": a, "b": b, "c": c}, {"a": F.lit(True), "b": F.lit(True)}, edges)
+    assert {name: sorted(r.id for r in rows.collect()) for name, rows in left.items()} == {"a": [1], "b": [5], "c": [9]}
+    assert {(r.table_name, r.key) for r in blockers.collect()} == {("c", 5), ("b", 1)}
 
 
 def test_duplicates_orphans_overrides(spark):

@@ -37,6 +37,8 @@ CASES = {
     "loan_running_balance": loans.LOAN_RUNNING_BALANCE_SQL,
     "loan_balances_asof": loans.LOAN_BALANCES_ASOF_SQL_TEMPLATE.format(
         asof=jobs.LOAN_ASOF.isoformat(sep=" ")),
+    "open_loan_items": loans.OPEN_LOAN_ITEMS_SQL_TEMPLATE.format(
+        asof=jobs.OPEN_ITEMS_ASOF.isoformat(sep=" ")),
     "loan_monthly_statement": loans.LOAN_MONTHLY_STATEMENT_SQL,
     "fill_loan_defaults": loans.FILL_LOAN_DEFAULTS_SQL_TEMPLATE.format(
         now=jobs.LOAN_DEFAULT_NOW.isoformat(sep=" ")),
