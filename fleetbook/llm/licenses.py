@@ -100,13 +100,15 @@ def _vectors(notices: tuple[tuple[str, str], ...]) -> tuple[dict[str, float], li
 def _telling(vectors: list[dict[str, float]]) -> set[str]:
     """Terms of which a text must have at least one to reach ``LEAST_COSINE``.
 
-    Of each notice terms are left out, common and ordinary words first and then
-    the lightest, as long as those left out could not reach it by themselves.
+    Of each notice terms are left out, common words first, then numbers, other
+    ordinary words and the lightest of the rest, as long as those left out could
+    not reach it by themselves.
     """
     telling = set()
     for v in vectors:
         left = 0.0
-        for term, x in sorted(v.items(), key=lambda i: (i[0] not in COMMON, i[0] not in ORDINARY, i[1], i[0])):
+        for term, x in sorted(v.items(), key=lambda i: (
+                i[0] not in COMMON, not i[0].isdigit(), i[0] not in ORDINARY, i[1], i[0])):
             left += x * x
             if left >= LEAST_COSINE ** 2:
                 telling.add(term)
