@@ -13,22 +13,23 @@ from fleetbook.plans.costs import cost_ledger
 from fleetbook.plans.loans import account_currency, net_amount
 from fleetbook.runs import mark, marks
 from fleetbook.sources.snapshot import conformed_snapshot
-from fleetbook.tables import CARS, SNAPSHOT_FILES
+from fleetbook.tables import CARS, SNAPSHOT_FILES, read_table
 
 BATCH = "batch_id"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema,
                  files_per_batch: int | None = None, table_dirs: bool = False) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder``: the file
-    ``name.parquet``, or with ``table_dirs`` every part file of the ``name/``
-    directory, where new files keep arriving."""
+    """Stream the Parquet files of table ``name`` in ``folder``: ``name.parquet``,
+    a file or a directory of part files, or with ``table_dirs`` the directory
+    ``name``. New part files may keep arriving in a directory."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if table_dirs:
         return reader.parquet(f"{folder.rstrip('/')}/{name}")
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    # A stream takes a single file only from a pattern; this one matches nothing else.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}")
 
 
 def _batch_writer(out: str, outputs):
@@ -116,7 +117,7 @@ def stream_fill_up_ingest(spark: SparkSession, source: str, cars: DataFrame, out
 def _schema_of(spark: SparkSession, folder: str, name: str, table_dirs: bool = False):
     if table_dirs:
         return spark.read.parquet(f"{folder.rstrip('/')}/{name}").schema
-    return spark.read.option("pathGlobFilter", f"{name}.parquet").parquet(folder).schema
+    return read_table(spark, folder, name).schema
 
 
 # ---------------------------------------------------------------- loan balances

@@ -98,3 +98,21 @@ def test_snapshot_validation_stream(spark, sf0001):
     assert same(got, want)
     staged = streams.read_batches(spark, out, "staging")
     assert staged.count() == want.where("valid").count()
+
+
+def as_directory(spark, folder, name, row):
+    """Write a row, twice, as ``name.parquet``, a directory of part files, and another table beside it."""
+    for _ in range(2):
+        spark.sql(f"SELECT {row}").write.mode("append").parquet(f"{folder}/{name}.parquet")
+    spark.range(3).write.mode("ignore").parquet(f"{folder}/other.parquet")
+
+
+FILL_UP = ("1L AS fill_up_id, 7L AS car_id, TIMESTAMP_NTZ'2020-01-02' AS date, 'A' AS station, 10.0 AS gallons, "
+           "2.5 AS cost_per_gallon, 300.0 AS tank_miles, 900.0 AS total_miles")
+
+
+def test_fill_ups_stream_from_a_directory_of_files(spark):
+    folder, out = (tempfile.mkdtemp(prefix="stream-") for _ in range(2))
+    as_directory(spark, folder, "fill_ups", FILL_UP)
+    got = streams.stream_fill_up_ingest(spark, folder, spark.sql("SELECT 7L AS car_id"), out)
+    assert [(r.fill_up_id, r.extended_cost, r.miles_per_gallon) for r in got.collect()] == [(1, 25, 30)]
