@@ -4,6 +4,7 @@ give the same final result as the batch jobs."""
 import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -116,3 +117,13 @@ def test_fill_ups_stream_from_a_directory_of_files(spark):
     as_directory(spark, folder, "fill_ups", FILL_UP)
     got = streams.stream_fill_up_ingest(spark, folder, spark.sql("SELECT 7L AS car_id"), out)
     assert [(r.fill_up_id, r.extended_cost, r.miles_per_gallon) for r in got.collect()] == [(1, 25, 30)]
+
+
+def test_loans_stream_from_a_directory_of_files(spark):
+    folder, out = (tempfile.mkdtemp(prefix="stream-") for _ in range(2))
+    as_directory(spark, folder, "loan_transactions",
+                 "5L AS transaction_id, 3L AS customer_id, 9.5 AS credit, 2.0 AS debit, "
+                 "TIMESTAMP_NTZ'2020-01-02' AS date_time, ' eur' AS currency")
+    got = streams.stream_loan_balances(spark, folder, out).collect()
+    assert [(r.customer_id, r.currency, r.balance, r.transactions, r.last_transaction_id) for r in got] == [
+        (3, "EUR", Decimal("7.5"), 1, 5)]
