@@ -127,3 +127,19 @@ def test_loans_stream_from_a_directory_of_files(spark):
     got = streams.stream_loan_balances(spark, folder, out).collect()
     assert [(r.customer_id, r.currency, r.balance, r.transactions, r.last_transaction_id) for r in got] == [
         (3, "EUR", Decimal("7.5"), 1, 5)]
+
+
+def test_costs_stream_from_directories_of_files(spark):
+    folder, out = (tempfile.mkdtemp(prefix="stream-") for _ in range(2))
+    of_car = "7L AS car_id, TIMESTAMP_NTZ'2020-01-02' AS date, 10.0 AS miles, 0.0 AS tax_rate"
+    for name, row in {
+        "fill_ups": FILL_UP,
+        "car_payments": f"1L AS payment_id, 'payment' AS kind, 100.0 AS amount, {of_car}",
+        "oil_changes": f"1L AS oil_change_id, 10.0 AS change_miles, 20.0 AS oil_cost, 5.0 AS filter_cost, "
+                       f"0.0 AS labor_cost, 0.0 AS other_cost, {of_car}",
+        "other_services": f"1L AS other_service_id, 30.0 AS cost, 0.0 AS rate, {of_car}",
+        "tires": f"1L AS tire_id, 50.0 AS cost, 4 AS quantity, {of_car}",
+    }.items():
+        as_directory(spark, folder, name, row)
+    got = streams.stream_monthly_car_costs(spark, folder, out).collect()
+    assert [(r.car_id, r.year, r.month, r.amount, r.entries) for r in got] == [(7, 2020, 1, 380, 5)]
