@@ -143,3 +143,11 @@ def test_costs_stream_from_directories_of_files(spark):
         as_directory(spark, folder, name, row)
     got = streams.stream_monthly_car_costs(spark, folder, out).collect()
     assert [(r.car_id, r.year, r.month, r.amount, r.entries) for r in got] == [(7, 2020, 1, 380, 5)]
+
+
+def test_snapshot_objects_stream_from_a_directory_of_files(spark):
+    folder, out = (tempfile.mkdtemp(prefix="stream-") for _ in range(2))
+    as_directory(spark, folder, "snapshot_records",
+                 "'[Vehicles].[Cars].json' AS file_name, 1L AS line_no, '{\"CarID\": 4}' AS record")
+    got = streams.stream_snapshot_validation(spark, folder, out).collect()
+    assert [(r.line_no, r.valid) for r in got] == [(1, False)]
