@@ -246,6 +246,18 @@ def test_quality_counts_and_bands(spark):
     assert not got[90].base_failed and got[93].base_failed
 
 
+def test_random_characters_of_any_script_are_told_from_text(spark):
+    rnd = random.Random(26)
+    words = ["".join(chr(0x4E00 + rnd.randrange(400)) for _ in range(2)) for _ in range(60)]
+    texts = [" ".join(rnd.choices(words, k=150)) for _ in range(60)]
+    # Made up for the test: the same text with every character moved by a random multiple of eight.
+    junk = "".join(c if c == " " else chr(ord(c) + 8 * rnd.randrange(1, 2000)) for c in texts[0])
+    rows = [(i, t, "zh") for i, t in enumerate([*texts, junk])]
+    got = {r.doc_id: r for r in quality.judge(spark.createDataFrame(rows, DOCS + ", lang string")).collect()}
+    assert all(got[i].kept for i in range(60))
+    assert not got[60].base_failed and not got[60].kept
+
+
 def test_kneser_ney_sums_to_one():
     grams = np.concatenate(list(quality._ngrams("the cat sat on the mat, the dog did not")))
     model = quality.KneserNey(*np.unique(grams, return_counts=True))
