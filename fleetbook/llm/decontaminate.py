@@ -2,8 +2,8 @@
 
 Overlapping passages of every document and the benchmark's items are TF-IDF
 vectors over the benchmark's words. A randomised singular value decomposition,
-summed up by Spark over passages of the corpus, gives a latent space in which
-passages near an item are candidates. A candidate counts when it has most of
+summed up by Spark over all passages of the corpus, gives a latent space in
+which passages near an item are candidates. A candidate counts when it has most of
 the item's words in the same order and, where words were changed, the item's
 answer too.
 """
@@ -24,8 +24,8 @@ from fleetbook.session import fresh_folder, scratch_folder
 # A passage is two steps long, so that an item of up to a step lies whole in one.
 STEP = 48
 RANK = 256
-# The latent space is fitted on about this many distinct passages, chosen by hash; all are searched.
-FIT_PASSAGES = 100_000
+# Random sums of all passages, with signs, from which the latent space is worked out.
+SUMS = 4 * RANK
 CANDIDATE_COSINE = 0.35
 # Weight of a word that every text and every item has; a rare word weighs about ten.
 LEAST_WEIGHT = 0.1
@@ -129,95 +129,102 @@ def _read_texts(docs: DataFrame, key: str, text: str, items: Items, folder: str)
     return docs.sparkSession.read.parquet(folder)
 
 
-def _frequencies(texts: DataFrame, items: Items) -> tuple[np.ndarray, int, int]:
-    """In how many distinct texts each vocabulary word occurs, the number of these texts and of their steps."""
+def _frequencies(texts: DataFrame, items: Items) -> tuple[np.ndarray, int]:
+    """In how many distinct texts each vocabulary word occurs, and the number of these texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, texts, steps = np.zeros(len(items.vocabulary), np.int64), 0, 0
+        seen, texts = np.zeros(len(items.vocabulary), np.int64), 0
         for batch in batches:
-            for terms, counts in zip(*batch.columns):
+            for terms in batch.column(0):
                 once = np.zeros(len(seen), bool)
                 once[np.frombuffer(terms.as_py(), items.kind)] = True
                 seen += once
-                texts, steps = texts + 1, steps + len(counts.as_py())
+                texts += 1
         term = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array([-2, -1, *term], pa.int64()),
-                                          pa.array([steps, texts, *seen[term]], pa.int64())], names=["term", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array([-1, *term], pa.int64()),
+                                          pa.array([texts, *seen[term]], pa.int64())], names=["term", "n"])
 
     found = (texts.select("terms", "counts").distinct().mapInArrow(run, "term long, n long")
              .groupBy("term").agg(F.sum("n").alias("n"))).toArrow()
     counts = dict(zip(found["term"].to_pylist(), found["n"].to_pylist()))
-    return (np.array([counts.get(k, 0) for k in range(len(items.vocabulary))]),
-            counts.get(-1, 0), counts.get(-2, 0))
+    return np.array([counts.get(k, 0) for k in range(len(items.vocabulary))]), counts.get(-1, 0)
 
 
-def _latent_space(texts: DataFrame, items: Items, steps: int, folder: str) -> np.ndarray:
-    """The leading right singular vectors of the passages' and items' TF-IDF matrix."""
-    spark = texts.sparkSession
-    share = int(min(1.0, FIT_PASSAGES / max(1, steps)) * (1 << 30))
+def _write_passages(texts: DataFrame, items: Items, folder: str) -> DataFrame:
+    """(terms) of every distinct passage; those with the same words, in any order, are one."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                rows = []
+                for value in zip(*batch.slice(start, 1000).columns):
+                    terms, counts = _arrays(value, items)
+                    found, first = items.steps(counts)
+                    ends = np.append(first, len(terms))
+                    last = np.arange(len(found)) + 1
+                    last[:-1] += found[1:] == found[:-1] + 1
+                    rows += [np.sort(terms[i:k]).tobytes() for i, k in zip(first.tolist(), ends[last].tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["terms"])
+
+    texts.select("terms", "counts").distinct().mapInArrow(run, "terms binary").distinct().write.parquet(folder)
+    return texts.sparkSession.read.parquet(folder)
+
+
+def _random_sums(passages: DataFrame, items: Items) -> tuple[np.ndarray, int]:
+    """``SUMS`` rows that each add up a part of the passages' vectors with random signs, and the number of passages.
 
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Every passage is in one row. The rows span nearly the same leading directions as all passages do.
+    """
+    size = len(items.vocabulary)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = np.zeros(SUMS * size, np.float32), 0
         for batch in batches:
-            rows = []
-            for value in zip(*batch.columns):
-                terms, counts = _arrays(value, items)
-                found, first = items.steps(counts)
-                if not len(found):
-                    continue
-                # Passages with the same words, in any order, are one.
-                mark = mix(_pairs_of_steps(found, np.add.reduceat(mix(terms.astype(np.uint64)), first)))
-                ends = np.append(first, len(terms))
-                for k in np.flatnonzero(mark >> np.uint64(34) < share):
-                    more = k + 1 < len(found) and found[k + 1] == found[k] + 1
-                    rows.append(np.sort(terms[ends[k]:ends[k + 1 + more]]).astype("<i4").tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["terms"])
-
-    texts.select("terms", "counts").mapInArrow(passages, "terms binary").distinct().write.parquet(folder)
-    stored = spark.read.parquet(folder)
-    rank = min(RANK, len(items.vocabulary))
+            for start in range(0, batch.num_rows, 5000):
+                parts = batch.column(0)[start:start + 5000].to_pylist()
+                term = np.frombuffer(b"".join(parts), items.kind).astype(np.int64)
+                length = np.array([len(p) for p in parts]) // items.kind.itemsize
+                first = np.cumsum(length) - length
+                mark = mix(np.add.reduceat(mix(term.astype(np.uint64)), first), 1)
+                norm = np.sqrt(np.add.reduceat(items.idf[term] ** 2, first))
+                sign = np.where(mark >> np.uint64(63), 1, -1) / norm
+                row = (mark % np.uint64(SUMS)).astype(np.int64)
+                np.add.at(total, np.repeat(row * size, length) + term,
+                          (np.repeat(sign, length) * items.idf[term]).astype(np.float32))
+                n += len(parts)
+        total = total.reshape(SUMS, size)
+        for k in range(SUMS):
+            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([total[k].tobytes()]),
+                                              pa.array([n if k == 0 else 0], pa.int64())], names=["row", "part", "n"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        n = 0
+        for batch in batches:
+            for k, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[k] = sums.get(k, 0) + np.frombuffer(part.as_py(), "<f4")
+            n += sum(batch.column(2).to_pylist())
+        for i, (k, row) in enumerate(sums.items()):
+            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([row.tobytes()]),
+                                              pa.array([n if i == 0 else 0], pa.int64())], names=["row", "part", "n"])
+
+    kind = "row int, part binary, n long"
+    found = passages.mapInArrow(add, kind).repartition("row").mapInArrow(add_up, kind).toArrow()
+    out = np.zeros((SUMS, size), np.float32)
+    for k, part in zip(found["row"].to_pylist(), found["part"]):
+        out[k] = np.frombuffer(part.as_py(), "<f4")
+    return out, sum(found["n"].to_pylist())
+
+
+def _latent_space(texts: DataFrame, items: Items, folder: str) -> np.ndarray:
+    """The leading right singular vectors of the TF-IDF matrix of all distinct passages and the items."""
+    sums, passages = _random_sums(_write_passages(texts, items, folder), items)
     own = items.vectors()
-    # The items weigh as much as the chosen passages, so that the space represents them.
-    balance = min(steps, FIT_PASSAGES) / max(1, len(own))
-
-    def gram(dense: np.ndarray) -> np.ndarray:
-        """Transposed matrix times matrix times ``dense``, summed in blocks of terms."""
-        sent = spark.sparkContext.broadcast(dense)
-
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(sent.value)
-            for batch in batches:
-                for start in range(0, batch.num_rows, 1000):
-                    parts = [np.frombuffer(t.as_py(), "<i4") for t in batch.column(0)[start:start + 1000]]
-                    row, term = np.repeat(np.arange(len(parts)), [len(t) for t in parts]), np.concatenate(parts)
-                    length = np.sqrt(np.bincount(row, items.idf[term] ** 2)).astype(np.float32)
-                    weight = (items.idf[term] / length[row])[:, None]
-                    first = np.flatnonzero(np.diff(row, prepend=-1))
-                    product = np.add.reduceat(sent.value[term] * weight, first)
-                    np.add.at(total, term, product[row] * weight)
-            for k in range(0, len(total), 500):
-                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([total[k:k + 500].tobytes()])],
-                                                 names=["block", "part"])
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums: dict[int, np.ndarray] = {}
-            for batch in batches:
-                for k, part in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    sums[k] = sums.get(k, 0) + np.frombuffer(part.as_py(), "<f4")
-            yield pa.RecordBatch.from_arrays([pa.array(sums.keys(), pa.int32()),
-                                              pa.array([s.tobytes() for s in sums.values()], pa.binary())],
-                                             names=["block", "part"])
-
-        kind = "block int, part binary"
-        blocks = stored.mapInArrow(multiply, kind).repartition("block").mapInArrow(add_up, kind).toArrow()
-        sent.destroy()
-        out = np.zeros_like(dense)
-        for k, part in zip(blocks["block"].to_pylist(), blocks["part"].to_pylist()):
-            out[k:k + 500] = np.frombuffer(part, "<f4").reshape(-1, dense.shape[1])
-        return out + np.float32(balance) * (own.T @ (own @ dense))
-
-    start = np.random.default_rng(1).standard_normal((len(items.vocabulary), rank)).astype(np.float32)
-    basis = np.linalg.qr(gram(start))[0]
-    _, turn = np.linalg.eigh(basis.T @ gram(basis))
-    return np.ascontiguousarray(basis @ turn)
+    # The items weigh as much as the passages, so that the space represents them.
+    balance = np.float32(max(1, passages) / max(1, len(own)))
+    rank = min(RANK, len(items.vocabulary))
+    basis = np.random.default_rng(1).standard_normal((len(items.vocabulary), rank)).astype(np.float32)
+    for _ in range(4):  # each turn brings the basis closer to the leading vectors
+        basis = np.linalg.qr(sums.T @ (sums @ basis) + balance * (own.T @ (own @ basis)))[0]
+    return np.ascontiguousarray(basis)
 
 
 def _search(texts: DataFrame, items: Items, space: np.ndarray, result: str) -> None:
@@ -240,8 +247,14 @@ def _search(texts: DataFrame, items: Items, space: np.ndarray, result: str) -> N
                     end = first[start + 1001] if start + 1001 < len(first) else len(words)
                     sums = np.add.reduceat(space[words[begin[0]:end]], begin - begin[0])
                     near = _unit(_pairs_of_steps(some, sums)) @ latent.T
-                    for passage, k in np.argwhere(near >= CANDIDATE_COSINE):
+                    candidates = np.argwhere(near >= CANDIDATE_COSINE)
+                    if len(candidates):
+                        present = np.zeros(len(items.vocabulary), bool)
+                        present[words] = True
+                    for passage, k in candidates:
                         _, item, answer = items.items[k]
+                        if np.count_nonzero(present[item]) < PARAPHRASED * len(item):
+                            continue  # too few of its words to match in any order
                         # The rest of the item may stand in the steps around.
                         around = -(-len(item) // STEP)
                         low, high = some[passage] - around, some[passage] + 1 + around
@@ -288,9 +301,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
             found.append(f"{result}/{k}")
             with scratch_folder(spark, "benchmark") as folder:
                 texts = _read_texts(docs, key, text, items, f"{folder}/texts")
-                frequency, n, steps = _frequencies(texts, items)
+                frequency, n = _frequencies(texts, items)
                 items.weigh(frequency, n)
-                space = _latent_space(texts, items, steps, f"{folder}/passages")
+                space = _latent_space(texts, items, f"{folder}/passages")
                 _search(texts, items, space, found[-1])
     if not found:
         return docs.select(key, F.lit(0).cast("long").alias("item_id"), F.lit(0.0).alias("overlap")).where("false")

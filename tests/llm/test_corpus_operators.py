@@ -220,8 +220,7 @@ def test_items_are_found_in_a_table_of_three(spark):
     assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).collect()} == {(2, 1), (3, 0)}
 
 
-def test_latent_space_is_fitted_on_single_passages(spark, monkeypatch):
-    monkeypatch.setattr(decontaminate, "FIT_PASSAGES", 100)
+def test_latent_space_is_fitted_on_single_passages(spark):
     rnd = random.Random(17)
     words = sentence(rnd, 40).split()
     items = decontaminate.Items([(1, " ".join(words), "")])
@@ -229,10 +228,10 @@ def test_latent_space_is_fitted_on_single_passages(spark, monkeypatch):
     read = spark.createDataFrame([(i, *map(bytearray, items.read(text))) for i in range(3)],
                                  "key long, terms binary, counts binary")
     folder = fresh_folder(spark, "passages")
-    decontaminate._latent_space(read, items, 400, folder)
-    # A part of the text's 400 passages, and each once although the text is there three times.
+    decontaminate._latent_space(read, items, folder)
+    # All of the text's 400 passages, and each once although the text is there three times.
     chosen = spark.read.parquet(folder)
-    assert 50 < chosen.count() < 150 and chosen.distinct().count() == chosen.count()
+    assert chosen.count() == 400 and chosen.distinct().count() == chosen.count()
 
 
 def test_quality_counts_and_bands(spark):
