@@ -4,11 +4,13 @@ All texts, dialogues and licence notices here are made up for the tests.
 """
 
 import collections
+import contextlib
 import hashlib
 import itertools
 import os
 import random
 import textwrap
+import threading
 
 import numpy as np
 import pytest
@@ -331,6 +333,48 @@ def test_scores_equal_a_model_of_all_words_from_five_on(spark):
         assert got[i] == pytest.approx(expected), i
 
 
+def test_word_pairs_take_little_disk(spark):
+    rnd = random.Random(17)
+    words = list(set(sentence(rnd, 3000).split()))
+    table = spark.createDataFrame([(i, " ".join(rnd.choices(words, k=1000))) for i in range(300)], DOCS).cache()
+    table.count()
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def used():
+        found = 0
+        for name in (os.path.join(top, n) for f in folders for top, _, names in os.walk(f) for n in names
+                     if n.startswith("shuffle_")):
+            with contextlib.suppress(FileNotFoundError):  # freed meanwhile
+                found += os.path.getsize(name)
+        return found
+
+    before, sizes, done = used(), [], threading.Event()
+
+    def watch():
+        while not done.wait(0.02):
+            sizes.append(used())
+
+    watcher = threading.Thread(target=watch)
+    watcher.start()
+    try:
+        assert scoring.score_texts(table, table.where("doc_id < 9")).count() == 300
+    finally:
+        done.set()
+        watcher.join()
+        table.unpersist()
+    assert max(sizes) - before < 12 * 300 * 1000  # bytes for each pair of words; nearly all pairs differ
+
+
+def test_shortened_pairs_are_restored():
+    rnd = np.random.default_rng(5)
+    words = rnd.integers(-1 << 63, 1 << 63, 50)
+    a, b = rnd.choice(words, (2, 900))
+    for common in (np.sort(words[:30]), words[:0]):
+        short = scoring._shortened(common, a, b)
+        assert (short[1] == 0).sum() == (np.isin(a, common) & np.isin(b, common)).sum()
+        assert all((x == y).all() for x, y in zip(scoring._restored(common, *short), (a, b)))
+
+
 def test_licences_are_found_and_inherited(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "print(1)"), ("a/b/COPYING.txt",
             "This work is licensed under the GNU General Public License, version 3."), ("a/y.py", None),
